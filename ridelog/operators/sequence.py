@@ -54,3 +54,19 @@ def offset_gaps(coords: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
             .select("topic", "partition",
                     (F.col("a") + 1).alias("gap_start"), (F.col("b") - 1).alias("gap_end"))
             .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1))
+
+
+def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                block_cols: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows up to and including this one,
+    per group in order; computed per bounded block plus earlier blocks' totals."""
+    totals = df.groupBy(*group_cols, *block_cols).agg(F.sum(value).alias("_t"))
+    w_blocks = (Window.partitionBy(*group_cols).orderBy(*block_cols)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    bases = totals.withColumn("_base", F.coalesce(F.sum("_t").over(w_blocks), F.lit(0))).drop("_t")
+    w_rows = (Window.partitionBy(*group_cols, *block_cols).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = df.withColumn("_in", F.sum(value).over(w_rows))
+    return (inner.join(bases, [*group_cols, *block_cols])
+            .withColumn(out, (F.col("_base") + F.col("_in")).cast("bigint"))
+            .drop("_base", "_in", *[c for c in block_cols if c.startswith("_")]))

@@ -77,3 +77,14 @@ def _count():
 
 
 _counter = _count()
+
+
+def ship_by_value(*modules) -> None:
+    """Send the code of these modules with each Python UDF.
+
+    Python tasks then need only PySpark on the executors, not this package.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
