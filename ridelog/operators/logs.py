@@ -186,3 +186,35 @@ def run_counts(log: DataFrame, run: str) -> DataFrame:
     recs = distinct_records(log.select(*COORDINATE, "headers"))
     return (recs.groupBy(run_of().alias("run")).agg(F.count(F.lit(1)).alias("records"))
             .withColumn("kept", F.coalesce(F.col("run") == F.lit(run), F.lit(False))))
+
+
+def stream_fingerprint(log: DataFrame, block: int = 4096) -> DataFrame:
+    """Order-sensitive SHA-256 digest per (topic, partition).
+
+    Each record contributes SHA-256(key, 0x00, value, newline). Digests are
+    chained in offset order inside blocks of ``block`` offsets, block digests
+    inside super-blocks, and super-block digests per partition, so no level
+    gathers more than a bounded list except the last (partition records /
+    block^2 entries). Equal streams give equal digests; a changed, missing,
+    extra or reordered record changes the digest.
+    """
+    recs = distinct_records(log.select(*COORDINATE, "key", "value"))
+    line = F.concat(F.coalesce(F.col("key"), F.lit(b"")), F.unhex(F.lit("00")),
+                    F.coalesce(F.col("value"), F.lit(b"")), F.unhex(F.lit("0A")))
+    h = recs.select("topic", "partition", "offset", F.sha2(line, 256).alias("h"),
+                    F.floor(F.col("offset") / block).alias("b1"))
+
+    def chain(df, group, order):
+        return df.groupBy(*group).agg(
+            F.sort_array(F.collect_list(F.struct(order, "h"))).alias("_l"),
+            F.count(F.lit(1)).alias("_n")).select(
+            *group, F.sha2(F.concat_ws("", F.transform("_l", lambda x: x["h"])), 256).alias("h"),
+            "_n")
+
+    l1 = chain(h, ["topic", "partition", "b1"], "offset").withColumn(
+        "b2", F.floor(F.col("b1") / block))
+    counts = h.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+    l2 = chain(l1, ["topic", "partition", "b2"], "b1")
+    top = chain(l2, ["topic", "partition"], "b2").drop("_n")
+    return top.join(counts, ["topic", "partition"]).select(
+        "topic", "partition", "records", F.col("h").alias("digest"))

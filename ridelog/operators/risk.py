@@ -175,3 +175,13 @@ def latest_score_asof(events: DataFrame, scores: DataFrame) -> DataFrame:
                   & (F.col("_until").isNull() | (F.col("event_time") < F.col("_until"))))
            .select("event_id", "score", "scored_at", "model_version"))
     return events.select("event_id", "account_id", "event_time").join(hit, "event_id", "left")
+
+
+def apply_model(df: DataFrame, model, version: str, output: str = "score") -> DataFrame:
+    """Apply a formula (a function DataFrame -> Column) or a fitted MLlib
+    model at any stage, and stamp the model version on every row."""
+    if callable(model) and not hasattr(model, "transform"):
+        scored = df.withColumn(output, model(df))
+    else:
+        scored = model.transform(df).withColumn(output, vector_to_array("probability")[1])
+    return scored.withColumn("model_version", F.lit(version))

@@ -43,3 +43,28 @@ def latest_score_enrich(spark: SparkSession, tables: str) -> DataFrame:
 
 def takeover_risk(spark: SparkSession, tables: str) -> DataFrame:
     return risk.takeover_risk(activity(spark, tables))
+
+
+def model_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """Versioned scores at two stages: a fare formula over each trip's latest
+    estimates, and the takeover rules over security events."""
+    from ridelog.operators import estimates as E
+    est = read_table(spark, tables, "trip_estimates").dropDuplicates()
+    latest = est.groupBy("trip_id", "result_type").agg(
+        F.max_by("estimate_value", F.struct("calculated_at", "model_version")).alias("v"))
+    pairs = latest.groupBy("trip_id").agg(
+        F.max(F.when(F.col("result_type") == "duration", F.col("v"))).alias("seconds"),
+        F.max(F.when(F.col("result_type") == "distance", F.col("v"))).alias("miles")).where(
+        F.col("seconds").isNotNull() & F.col("miles").isNotNull())
+    pm = E.PricingModel()
+
+    def fare(df):
+        return F.lit(pm.base) + df["miles"] * pm.distance_rate + df["seconds"] * pm.time_rate
+
+    priced = risk.apply_model(pairs, fare, pm.version).select(
+        F.lit("trip_metrics").alias("stage"), F.col("trip_id").alias("subject_id"),
+        "score", "model_version")
+    takeover = risk.takeover_risk(activity(spark, tables)).select(
+        F.lit("security_event").alias("stage"), F.col("event_id").cast("string").alias("subject_id"),
+        "score", F.lit("takeover-rules-v1").alias("model_version"))
+    return priced.unionByName(takeover)

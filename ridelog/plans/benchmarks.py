@@ -133,3 +133,13 @@ def variability_report(rows: DataFrame, required: tuple[str, ...] = M.STRATEGIES
 
 def run_variability_report(spark: SparkSession, tables: str) -> DataFrame:
     return variability_report(_measurements(spark, tables))
+
+
+def metrics_csv_sink(spark: SparkSession, tables: str, size: int = 500,
+                     path: str | None = None) -> DataFrame:
+    """Write the delivery-log batches as a ten-column CSV and read it back."""
+    from ridelog.session import scratch_path
+    from ridelog.sources.metrics_csv import read_written_csv, write_metrics_csv
+    path = path or scratch_path(spark, "measurements-csv")
+    write_metrics_csv(batch_throughput(spark, tables, size), path)
+    return read_written_csv(spark, path)

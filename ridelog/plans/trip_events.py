@@ -204,3 +204,21 @@ def expected_key_semi_join(spark: SparkSession, tables: str) -> DataFrame:
     log = distinct_records(_log(spark, tables, TRIP_TOPIC).select(*COORDINATE, "key"))
     kept, _ = trips.split_by_expected_keys(log, expected_keys(spark, tables))
     return kept
+
+
+def stream_fingerprint(spark: SparkSession, tables: str) -> DataFrame:
+    """Order-sensitive digest per partition of the trip log."""
+    return logs.stream_fingerprint(_log(spark, tables))
+
+
+def write_trip_ingest(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Ingest job: one pass writes valid events and quarantined records
+    (coordinate + errors) as one dataset partitioned by outcome, then
+    returns valid and invalid counts per partition read from it."""
+    v = validated(spark, tables).withColumn(
+        "outcome", F.when(F.col("valid"), "valid").otherwise("quarantine"))
+    v.drop("headers").write.mode("overwrite").partitionBy("outcome").parquet(out)
+    written = spark.read.parquet(out)
+    return written.groupBy("topic", "partition").agg(
+        F.count_if(F.col("outcome") == "valid").alias("valid"),
+        F.count_if(F.col("outcome") == "quarantine").alias("invalid"))
