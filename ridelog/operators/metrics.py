@@ -91,7 +91,8 @@ def run_summary(rows: DataFrame) -> DataFrame:
         F.sum("batch_delivered").cast("bigint").alias("delivered"),
         F.sum("batch_failed").cast("bigint").alias("failed"),
         F.sum("remaining_after_flush").cast("bigint").alias("remaining_sum"),
-        F.max_by("remaining_after_flush", "batch_index").alias("last_remaining"),
+        F.max_by("remaining_after_flush", F.struct("batch_index", "remaining_after_flush"))
+        .alias("last_remaining"),
         F.coalesce((F.coalesce(F.sum("batch_failed"), F.lit(0)) == 0)
                    & (F.coalesce(F.sum("remaining_after_flush"), F.lit(0)) == 0),
                    F.lit(False)).alias("complete"),

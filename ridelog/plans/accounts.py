@@ -68,3 +68,51 @@ def model_scoring(spark: SparkSession, tables: str) -> DataFrame:
         F.lit("security_event").alias("stage"), F.col("event_id").cast("string").alias("subject_id"),
         "score", F.lit("takeover-rules-v1").alias("model_version"))
     return priced.unionByName(takeover)
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
+
+DISTINCT_ACTIVITY = "SELECT DISTINCT * FROM account_activity"
+
+SESSIONS_SQL = f"""
+WITH a AS ({DISTINCT_ACTIVITY}),
+l AS (SELECT *, lag(event_time) OVER (PARTITION BY account_id ORDER BY event_time, event_id) AS prev FROM a),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY account_id ORDER BY event_time, event_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM l)
+SELECT account_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE event_type = 'failed_login') AS failed_logins
+FROM s GROUP BY account_id, sid
+"""
+
+LATE_DROPS_SQL = f"""
+WITH a AS ({DISTINCT_ACTIVITY}),
+w AS (SELECT *, max(event_time) OVER (ORDER BY arrival_seq
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 1 HOUR AS mark FROM a)
+SELECT date_trunc('hour', event_time) AS hour, count(*) FILTER (WHERE event_time >= mark) AS counted,
+       count(*) FILTER (WHERE event_time < mark) AS dropped
+FROM w GROUP BY ALL
+"""
+
+TAKEOVER_SQL = f"""
+WITH a AS ({DISTINCT_ACTIVITY}),
+s AS (SELECT * FROM a WHERE event_type IN ('password_change', 'email_change', 'payout', 'mfa_reset')),
+f AS (SELECT s.event_id, count(x.event_id) AS fails FROM s LEFT JOIN a x
+        ON x.account_id = s.account_id AND x.event_type = 'failed_login'
+       AND x.event_time >= s.event_time - INTERVAL 1 HOUR AND x.event_time <= s.event_time
+      GROUP BY s.event_id),
+dv AS (SELECT account_id, device_id, min(event_time) AS first_at FROM a WHERE device_id IS NOT NULL GROUP BY ALL),
+ct AS (SELECT account_id, ip_country, min(event_time) AS first_at FROM a GROUP BY ALL),
+r AS (SELECT s.event_id, s.account_id, s.event_time, f.fails >= 3 AS r1,
+             coalesce(dv.first_at >= s.event_time - INTERVAL 1 HOUR, false) AS r2,
+             coalesce(ct.first_at >= s.event_time - INTERVAL 1 HOUR, false) AS r3
+      FROM s JOIN f USING (event_id)
+      LEFT JOIN dv ON dv.account_id = s.account_id AND dv.device_id = s.device_id
+      LEFT JOIN ct ON ct.account_id = s.account_id AND ct.ip_country = s.ip_country)
+SELECT event_id, account_id, CAST(round(0.4 * r1::INT + 0.3 * r2::INT + 0.3 * r3::INT, 10) AS DOUBLE) AS score,
+       list_filter([CASE WHEN r1 THEN 'failed_logins' END, CASE WHEN r2 THEN 'new_device' END,
+                    CASE WHEN r3 THEN 'new_country' END], lambda x: x IS NOT NULL) AS reasons,
+       event_time AS evidence_time
+FROM r
+"""

@@ -177,3 +177,54 @@ def union_runs(spark: SparkSession, tables: str) -> DataFrame:
     cols = ["topic", "partition", "offset", "key", "value"]
     return (_trip_log(spark, tables).select(F.lit("trip_log").alias("source"), *cols)
             .unionByName(_framed(spark, tables).select(F.lit("framed_log").alias("source"), *cols)))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
+
+BOTH_LOG_COORDINATES = """SELECT DISTINCT topic, "partition", "offset" FROM (
+  SELECT topic, "partition", "offset" FROM trip_log
+  UNION ALL SELECT topic, "partition", "offset" FROM framed_log)"""
+
+FRAME_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM framed_log WHERE value IS NOT NULL),
+h AS (SELECT topic, octet_length(value) < 5 AS short, octet_length(value) AS n,
+             CAST(('0x' || substring(hex(value), 1, 2)) AS INTEGER) AS b0,
+             CAST(('0x' || substring(hex(value), 3, 8)) AS BIGINT) AS sid FROM r)
+SELECT topic, short, CASE WHEN short THEN NULL WHEN b0 > 127 THEN b0 - 256 ELSE b0 END AS magic_byte,
+       CASE WHEN short THEN NULL ELSE sid END AS schema_id, count(*) AS records,
+       sum(CASE WHEN short THEN 0 ELSE n - 5 END) AS body_bytes
+FROM h GROUP BY ALL
+"""
+
+PARTITION_LOAD_SQL = f"""
+WITH p AS (SELECT topic, "partition", count(*) AS records FROM ({BOTH_LOG_COORDINATES}) GROUP BY ALL)
+SELECT topic, "partition", records, records / avg(records) OVER (PARTITION BY topic) AS load_ratio FROM p
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM (
+    SELECT topic, "partition", "offset" FROM trip_log
+    UNION ALL SELECT topic, "partition", "offset" FROM framed_log) GROUP BY ALL),
+pos AS (
+  SELECT group_id, topic, "partition", next_offset AS position FROM group_progress
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                             ORDER BY committed_at DESC, next_offset DESC) = 1),
+gt AS (SELECT DISTINCT group_id, topic FROM group_progress)
+SELECT gt.group_id, gt.topic, ends."partition", ends.log_end_offset, pos.position AS committed_offset,
+       ends.log_end_offset - coalesce(pos.position, 0) AS lag
+FROM gt JOIN ends USING (topic)
+LEFT JOIN pos ON pos.group_id = gt.group_id AND pos.topic = gt.topic AND pos."partition" = ends."partition"
+"""
+
+OFFSET_GAPS_SQL = f"""
+WITH c AS ({BOTH_LOG_COORDINATES}),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM c)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+UNION_RUNS_SQL = """
+SELECT 'trip_log' AS source, topic, "partition", "offset", key, value FROM trip_log
+UNION ALL SELECT 'framed_log', topic, "partition", "offset", key, value FROM framed_log
+"""

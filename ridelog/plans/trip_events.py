@@ -222,3 +222,149 @@ def write_trip_ingest(spark: SparkSession, tables: str, out: str) -> DataFrame:
     return written.groupBy("topic", "partition").agg(
         F.count_if(F.col("outcome") == "valid").alias("valid"),
         F.count_if(F.col("outcome") == "quarantine").alias("invalid"))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
+
+DISTINCT_TRIP_RECORDS = """SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
+  FROM trip_log"""
+
+LATEST_PER_KEY_SQL = f"""
+WITH k AS (SELECT * FROM ({DISTINCT_TRIP_RECORDS}) WHERE key IS NOT NULL),
+p AS (SELECT * FROM k QUALIFY row_number() OVER (
+        PARTITION BY topic, key, "partition" ORDER BY "offset" DESC) = 1),
+l AS (SELECT * FROM p QUALIFY row_number() OVER (
+        PARTITION BY topic, key ORDER BY "timestamp" DESC, "partition" DESC) = 1)
+SELECT topic, key, "partition", "offset", value, "timestamp" FROM l WHERE value IS NOT NULL
+"""
+
+FIRST_PER_KEY_SQL = f"""
+WITH r AS (SELECT * FROM ({DISTINCT_TRIP_RECORDS}) WHERE topic = 'trip-events' AND key IS NOT NULL)
+SELECT key, "partition", "offset", value, count(*) OVER (PARTITION BY key) - 1 AS skipped
+FROM r QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition", "offset") = 1
+"""
+
+PARTITION_POSITION_SQL = """
+WITH c AS (SELECT DISTINCT topic, "partition", "offset" FROM trip_log)
+SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS position
+FROM c
+"""
+
+UNEXPECTED_TOPICS_SQL = "SELECT DISTINCT topic FROM trip_log WHERE topic <> 'trip-events'"
+
+KEY_AFFINITY_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM trip_log WHERE key IS NOT NULL)
+SELECT topic, key, list_sort(list(DISTINCT "partition")) AS partitions, count(*) AS records
+FROM r GROUP BY topic, key HAVING count(DISTINCT "partition") >= 2
+"""
+
+REDELIVERY_SQL = """
+WITH r AS (SELECT topic, key, sha256(value) AS value_sha256, "partition", "offset"
+           FROM trip_log WHERE value IS NOT NULL)
+SELECT topic, key, value_sha256,
+       count(DISTINCT ("partition", "offset")) AS copies,
+       count(*) - count(DISTINCT ("partition", "offset")) AS landed_twice,
+       arg_min("partition", ("partition", "offset")) AS first_partition,
+       arg_min("offset", ("partition", "offset")) AS first_offset
+FROM r GROUP BY topic, key, value_sha256 HAVING count(*) >= 2
+"""
+
+COMMIT_POSITIONS_SQL = """
+SELECT 'trip-ingest' AS group_id, topic, "partition", max("offset") + 1 AS next_offset
+FROM trip_log WHERE topic = 'trip-events' GROUP BY topic, "partition"
+"""
+
+# The strict trip contract, restated in DuckDB's JSON functions.
+VALID_TRIP_EVENTS_SQL = f"""
+WITH r AS (SELECT * FROM ({DISTINCT_TRIP_RECORDS}) WHERE topic = 'trip-events'),
+t AS (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM r),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                     THEN txt END AS doc FROM t),
+f AS (
+  SELECT *, json_keys(doc) AS ks,
+         json_type(doc, '$.trip_id') AS t_trip, json_extract_string(doc, '$.trip_id') AS trip_id,
+         json_type(doc, '$.event_type') AS t_type, json_extract_string(doc, '$.event_type') AS event_type,
+         json_type(doc, '$.rider_id') AS t_rider, json_extract_string(doc, '$.rider_id') AS rider_id,
+         json_type(doc, '$.event_time') AS t_time, json_extract_string(doc, '$.event_time') AS time_text,
+         json_type(doc, '$.zone') AS t_zone, json_extract_string(doc, '$.zone') AS zone,
+         json_type(doc, '$.driver_id') AS t_driver, json_extract_string(doc, '$.driver_id') AS driver_id,
+         json_type(doc, '$.fare') AS t_fare, TRY_CAST(json_extract(doc, '$.fare') AS DOUBLE) AS fare
+  FROM j WHERE doc IS NOT NULL),
+v AS (
+  SELECT *, coalesce(t_driver, 'NULL') = 'NULL' AS no_driver, coalesce(t_fare, 'NULL') = 'NULL' AS no_fare
+  FROM f
+  WHERE len(ks) = len(list_distinct(ks))
+    AND list_sort(list_distinct(ks)) = list_sort(list_intersect(ks, ['trip_id', 'event_type', 'rider_id',
+        'event_time', 'zone', 'driver_id', 'fare']))
+    AND t_trip = 'VARCHAR' AND regexp_full_match(trip_id, 'trip_[0-9]{{10}}')
+    AND t_type = 'VARCHAR' AND event_type IN ('trip_requested', 'driver_matched', 'trip_started', 'trip_completed')
+    AND t_rider = 'VARCHAR' AND regexp_full_match(rider_id, 'rider_[0-9]{{8}}')
+    AND t_time = 'VARCHAR'
+    AND regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+    AND TRY_CAST(time_text AS TIMESTAMPTZ) IS NOT NULL
+    AND t_zone = 'VARCHAR' AND zone IN ('north', 'south', 'west')
+    AND (coalesce(t_driver, 'NULL') = 'NULL' OR (t_driver = 'VARCHAR' AND regexp_full_match(driver_id, 'driver_[0-9]{{7}}')))
+    AND (coalesce(t_fare, 'NULL') = 'NULL' OR (t_fare IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND fare >= 0 AND NOT isnan(fare))))
+SELECT topic, "partition", "offset", "timestamp" AS record_timestamp, trip_id, event_type, rider_id,
+       CAST(time_text AS TIMESTAMPTZ) AS event_time, zone,
+       CASE WHEN no_driver THEN NULL ELSE driver_id END AS driver_id,
+       CASE WHEN no_fare THEN NULL ELSE fare END AS fare
+FROM v
+WHERE CASE WHEN event_type = 'trip_requested' THEN no_driver AND no_fare
+           WHEN event_type = 'trip_completed' THEN NOT no_driver AND NOT no_fare
+           ELSE NOT no_driver AND no_fare END
+"""
+
+FAIL_FAST_SQL = f"""
+WITH a AS (SELECT DISTINCT "partition", "offset" FROM trip_log WHERE topic = 'trip-events'),
+v AS ({VALID_TRIP_EVENTS_SQL}),
+b AS (SELECT "partition", "offset" FROM a ANTI JOIN v USING ("partition", "offset"))
+SELECT a."partition", min(b."offset") AS first_invalid_offset,
+       coalesce(min(b."offset"), max(a."offset") + 1) AS committed_next_offset
+FROM a LEFT JOIN b ON a."partition" = b."partition" AND a."offset" = b."offset"
+GROUP BY a."partition"
+"""
+
+INPUT_PROFILE_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL})
+SELECT topic, count(*) AS events, arg_min(trip_id, ("partition", "offset")) AS first_trip_id,
+       arg_max(trip_id, ("partition", "offset")) AS last_trip_id, min(event_time) AS first_event_time
+FROM v GROUP BY topic
+"""
+
+CALENDAR_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL})
+SELECT "partition", "offset", strftime(event_time, '%Y-%m-%d') AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour, strftime(event_time, '%A') AS weekday
+FROM v
+"""
+
+TRIP_FUNNEL_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_TRIP_EVENTS_SQL}) WHERE trip_id <> 'trip_0000000000'),
+req AS (SELECT trip_id, arg_min((strftime(event_time, '%Y-%m-%d'), zone), (event_time, "partition", "offset")) AS o
+        FROM v WHERE event_type = 'trip_requested' GROUP BY trip_id),
+st AS (SELECT trip_id, bool_or(event_type = 'driver_matched') AS m, bool_or(event_type = 'trip_started') AS s,
+              bool_or(event_type = 'trip_completed') AS c FROM v GROUP BY trip_id)
+SELECT o[1] AS event_date, o[2] AS zone, count(*) AS requested, count(*) FILTER (WHERE m) AS matched,
+       count(*) FILTER (WHERE s) AS started, count(*) FILTER (WHERE c) AS completed,
+       count(*) FILTER (WHERE c) / count(*) AS completion_rate
+FROM req JOIN st USING (trip_id) GROUP BY ALL
+"""
+
+TRIP_STATE_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL})
+SELECT trip_id, w.t AS last_event_type, w.z AS zone, w.d AS driver_id, w.f AS fare,
+       last_event_time, first_event_time, events
+FROM (SELECT trip_id, arg_max({{'t': event_type, 'z': zone, 'd': driver_id, 'f': fare}},
+                              (event_time, "partition", "offset")) AS w,
+             max(event_time) AS last_event_time, min(event_time) AS first_event_time, count(*) AS events
+      FROM v GROUP BY trip_id)
+"""
+
+ARRIVAL_LAG_SQL = f"""
+WITH v AS (SELECT *, (epoch_us(record_timestamp) - epoch_us(event_time)) / 1e6 AS lag
+           FROM ({VALID_TRIP_EVENTS_SQL}))
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS events, max(lag) AS max_lag_seconds,
+       avg(lag) AS mean_lag_seconds, count(*) FILTER (WHERE lag > 600) AS late
+FROM v GROUP BY ALL
+"""
