@@ -118,23 +118,22 @@ def _field_checks(rule: FieldRule, t: Column, raw: Column) -> tuple[list[Column]
 _RAW_TYPE = {"string": "string", "time": "string", "number": "double", "integer": "bigint"}
 
 
-def apply_strict(df: DataFrame, text: Column, contract: JsonContract,
-                 null_input: Column | None = None, utf8_ok: Column | None = None,
-                 whole_location: str = "value", prefix: str = "") -> DataFrame:
-    """Add one typed column per field plus ``_whole_error`` and ``_field_errors``.
+_STAGE_CACHE: dict = {}
 
-    Whole-record failures, in order: null input (missing), bad UTF-8, not one
-    JSON object. When one fires, field errors are empty and fields are null.
-    The work is staged in projections so that the document is parsed once and
-    each field's type is read once.
+
+def _stages(contract: JsonContract, whole_location: str, prefix: str):
+    """Column expressions of the contract, built once per Spark context.
+
+    Building them costs thousands of JVM calls; they hold only column names,
+    so one set serves every DataFrame checked against the same contract.
     """
-    keep = df.columns
-    null_c = null_input if null_input is not None else F.lit(False)
-    utf8_c = utf8_ok if utf8_ok is not None else F.lit(True)
-    stage1 = df.select(*keep, text.alias("_text"), null_c.alias("_null"), utf8_c.alias("_utf8"))
-    stage1 = stage1.select(*keep, "_null", "_utf8",
-                           F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_v"),
-                           F.when(F.col("_utf8"), F.json_object_keys("_text")).alias("_keys"))
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    key = (id(sc), contract, whole_location, prefix)
+    if key in _STAGE_CACHE:
+        return _STAGE_CACHE[key]
+    parse = [F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_v"),
+             F.when(F.col("_utf8"), F.json_object_keys("_text")).alias("_keys")]
     typed_cols = []
     for rule in contract.fields:
         got = F.try_variant_get(F.col("_v"), _path(rule.name), "variant")
@@ -143,11 +142,11 @@ def apply_strict(df: DataFrame, text: Column, contract: JsonContract,
                           .alias(f"_r_{rule.name}"))
     is_object = (F.col("_v").isNotNull() & F.col("_keys").isNotNull()
                  & F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
-    stage2 = stage1.select(*keep, "_null", "_utf8", "_keys",
-                           F.coalesce(is_object, F.lit(False)).alias("_obj"), *typed_cols)
+    obj = F.coalesce(is_object, F.lit(False)).alias("_obj")
     whole = (F.when(F.col("_null"), violation(whole_location, "missing", "record value is null"))
              .when(~F.col("_utf8"), violation(whole_location, "bad_utf8", "value is not valid UTF-8"))
-             .when(~F.col("_obj"), violation(whole_location, "bad_json", "value is not one JSON object")))
+             .when(~F.col("_obj"), violation(whole_location, "bad_json", "value is not one JSON object"))
+             ).alias("_whole_error")
     checks: list[Column] = []
     values = []
     for rule in contract.fields:
@@ -160,9 +159,31 @@ def apply_strict(df: DataFrame, text: Column, contract: JsonContract,
         field_errors = F.concat(field_errors, F.transform(
             F.coalesce(extras, F.array().cast("array<string>")),
             lambda k: violation(k, "extra_forbidden", "extra field not permitted")))
-    stage3 = stage2.select(*keep, whole.alias("_whole_error"), field_errors.alias("_fe"), *values)
     ok = F.col("_whole_error").isNull()
-    return stage3.select(
-        *keep, "_whole_error",
-        F.when(ok, F.col("_fe")).otherwise(empty_errors()).alias("_field_errors"),
-        *[F.when(ok, F.col(prefix + r.name)).alias(prefix + r.name) for r in contract.fields])
+    final = [F.when(ok, F.col("_fe")).otherwise(empty_errors()).alias("_field_errors"),
+             *[F.when(ok, F.col(prefix + r.name)).alias(prefix + r.name) for r in contract.fields]]
+    built = (parse, typed_cols, obj, whole, field_errors.alias("_fe"), values, final)
+    _STAGE_CACHE[key] = built
+    return built
+
+
+def apply_strict(df: DataFrame, text: Column, contract: JsonContract,
+                 null_input: Column | None = None, utf8_ok: Column | None = None,
+                 whole_location: str = "value", prefix: str = "") -> DataFrame:
+    """Add one typed column per field plus ``_whole_error`` and ``_field_errors``.
+
+    Whole-record failures, in order: null input (missing), bad UTF-8, not one
+    JSON object. When one fires, field errors are empty and fields are null.
+    The work is staged in projections so that the document is parsed once and
+    each field's type is read once.
+    """
+    keep = df.columns
+    null_c = null_input if null_input is not None else F.lit(False)
+    utf8_c = utf8_ok if utf8_ok is not None else F.lit(True)
+    parse, typed_cols, obj, whole, field_errors, values, final = _stages(
+        contract, whole_location, prefix)
+    stage1 = df.select(*keep, text.alias("_text"), null_c.alias("_null"), utf8_c.alias("_utf8"))
+    stage1 = stage1.select(*keep, "_null", "_utf8", *parse)
+    stage2 = stage1.select(*keep, "_null", "_utf8", "_keys", obj, *typed_cols)
+    stage3 = stage2.select(*keep, whole, field_errors, *values)
+    return stage3.select(*keep, "_whole_error", *final)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.rules import empty_errors, violation
 from ridelog.functions.strict_json import FieldRule, JsonContract, apply_strict
-from ridelog.sources.log import distinct_records, last_header
+from ridelog.sources.log import COORDINATE, distinct_records, last_header
 
 # Allowed values of the trip contract.
 EVENT_TYPES = ("trip_requested", "driver_matched", "trip_started", "trip_completed")
@@ -77,23 +77,36 @@ def lifecycle_error(event_type: Column, driver_id: Column, fare: Column) -> Colu
     )
 
 
+_TRIP_CACHE: dict = {}
+
+
+def _trip_stage(contract: JsonContract):
+    from pyspark import SparkContext
+    key = (id(SparkContext._active_spark_context), contract)
+    if key not in _TRIP_CACHE:
+        life = lifecycle_error(F.col("event_type"), F.col("driver_id"), F.col("fare"))
+        errors = (
+            F.when(F.col("_whole_error").isNotNull(), F.array(F.col("_whole_error")))
+            .when(F.size("_field_errors") > 0, F.col("_field_errors"))
+            .otherwise(F.coalesce(F.array_compact(F.array(life)), empty_errors()))
+        ).alias("errors")
+        valid = F.size("errors") == 0
+        names = [f.name for f in contract.fields]
+        final = [F.when(valid, F.col(n)).alias(n) for n in names] + ["errors", valid.alias("valid")]
+        _TRIP_CACHE[key] = (errors, final)
+    return _TRIP_CACHE[key]
+
+
 def check_trip_payload(df: DataFrame, text: Column, null_input: Column, utf8_ok: Column,
                        contract: JsonContract | None = None) -> DataFrame:
     """Add typed trip fields, ``errors`` and ``valid`` to rows carrying JSON text."""
     contract = contract or trip_contract()
     checked = apply_strict(df, text, contract, null_input=null_input, utf8_ok=utf8_ok)
-    life = lifecycle_error(F.col("event_type"), F.col("driver_id"), F.col("fare"))
-    errors = (
-        F.when(F.col("_whole_error").isNotNull(), F.array(F.col("_whole_error")))
-        .when(F.size("_field_errors") > 0, F.col("_field_errors"))
-        .otherwise(F.coalesce(F.array_compact(F.array(life)), empty_errors()))
-    )
+    errors, final = _trip_stage(contract)
     names = [f.name for f in contract.fields]
     keep = [c for c in checked.columns if c not in ("_whole_error", "_field_errors", *names)]
-    staged = checked.select(*keep, *names, errors.alias("errors"))
-    valid = F.size("errors") == 0
-    return staged.select(*keep, *[F.when(valid, F.col(n)).alias(n) for n in names],
-                         "errors", valid.alias("valid"))
+    staged = checked.select(*keep, *names, errors)
+    return staged.select(*keep, *final)
 
 
 def validate_trip_log(log: DataFrame, topic: str | None = "trip-events",
@@ -107,7 +120,13 @@ def validate_trip_log(log: DataFrame, topic: str | None = "trip-events",
     """
     if topic is not None:
         log = log.where(F.col("topic") == topic)
-    records = log.select("topic", "partition", "offset", "key", "value", "timestamp", "headers")
+    # Hash-partition by coordinate once: the contract then runs in parallel,
+    # and the copy-collapsing aggregate below reuses this partitioning. The
+    # explicit count (the session's shuffle partitions) keeps adaptive
+    # execution from merging this CPU-heavy stage into a few tasks.
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = log.select("topic", "partition", "offset", "key", "value", "timestamp",
+                         "headers").repartition(parts, *COORDINATE)
     text = F.col("value").cast("string")
     checked = check_trip_payload(records, text, F.col("value").isNull(),
                                  F.is_valid_utf8(text), contract)
