@@ -228,3 +228,11 @@ UNION_RUNS_SQL = """
 SELECT 'trip_log' AS source, topic, "partition", "offset", key, value FROM trip_log
 UNION ALL SELECT 'framed_log', topic, "partition", "offset", key, value FROM framed_log
 """
+
+
+def order_metric_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Order metrics as keyed records framed with the registered metric schema."""
+    from ridelog.streaming.processors import publish_metrics
+    metric_def = FR.registry_definition(
+        _schemas(spark, tables, "order-metrics-value"), METRIC_SCHEMA_ID)
+    return publish_metrics(order_metrics_job(spark, tables), metric_def, METRIC_SCHEMA_ID)

@@ -368,3 +368,9 @@ SELECT date_trunc('hour', event_time) AS hour, count(*) AS events, max(lag) AS m
        avg(lag) AS mean_lag_seconds, count(*) FILTER (WHERE lag > 600) AS late
 FROM v GROUP BY ALL
 """
+
+
+def trip_ingest_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Run the ingest job into a fresh folder and return its per-partition counts."""
+    from ridelog.session import scratch_path
+    return write_trip_ingest(spark, tables, out or scratch_path(spark, "trip-ingest"))
