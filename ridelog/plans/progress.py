@@ -48,50 +48,58 @@ def log_publish(spark: SparkSession, tables: str, partitions: int = 12,
     return append_to_log(spark, records, folder, topic, partitions)
 
 
-def _passes(spark: SparkSession, tables: str, first_share: float = 2 / 3) -> DataFrame:
-    """Distinct coordinates with their position and pass: the first two
-    thirds of each partition's offsets are pass ``first``, the rest ``resume``."""
-    seq = logs.partition_sequence(_trip_log(spark, tables))
-    n = seq.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n"))
-    return (seq.join(n, ["topic", "partition"])
-            .withColumn("pass", F.when(F.col("position") < F.floor(F.col("_n") * first_share),
-                                       "first").otherwise("resume"))
-            .drop("_n"))
+def _first_pass(spark: SparkSession, tables: str, topic: str | None = None,
+                first_share: float = 2 / 3) -> DataFrame:
+    """Coordinates of a group's first pass: the first two thirds of each
+    partition's distinct offsets, with their position."""
+    seq = logs.partition_sequence(_trip_log(spark, tables, topic))
+    n = seq.groupBy("topic", "partition").agg(
+        F.floor(F.count(F.lit(1)) * first_share).alias("_cut"))
+    return seq.join(F.broadcast(n), ["topic", "partition"]).where(
+        F.col("position") < F.col("_cut")).drop("_cut")
 
 
 def resume_disjoint(spark: SparkSession, tables: str, fail: bool = False) -> DataFrame:
     """Coordinates read by both the first and the resumed pass (none expected).
 
-    The resumed pass reads from the positions the first pass committed.
+    The first pass commits its largest offset + 1 per partition; the resumed
+    pass is a fresh read of the log from those committed offsets.
     """
-    p = _passes(spark, tables)
-    first = p.where(F.col("pass") == "first").select(*COORDINATE)
-    committed = first.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    resumed = (p.select(*COORDINATE).join(committed, ["topic", "partition"], "left")
-               .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+    first = _first_pass(spark, tables).select(*COORDINATE)
+    committed = first.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position"))
+    resumed = (_trip_log(spark, tables).select(*COORDINATE)
+               .join(F.broadcast(committed), ["topic", "partition"], "left")
+               .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                .select(*COORDINATE))
-    both = first.intersect(resumed)
+    both = first.join(resumed, COORDINATE, "left_semi")
     if fail and both.take(1):
         raise RuntimeError("first and resumed passes overlap")
     return both
 
 
 def replay_equality(spark: SparkSession, tables: str, topic: str = "trip-events") -> DataFrame:
-    """Per partition: does a replay from the start, for as many records as
-    the first pass, repeat the first pass's coordinates in order?"""
-    p = _passes(spark, tables).where(F.col("topic") == topic)
-    first = p.where(F.col("pass") == "first").select("partition", "position", "offset")
-    counts = first.groupBy("partition").agg(F.count(F.lit(1)).alias("first_records"))
-    replay = (p.join(counts, "partition").where(F.col("position") < F.col("first_records"))
-              .select("partition", "position", "offset"))
-    rcount = replay.groupBy("partition").agg(F.count(F.lit(1)).alias("replay_records"))
-    diff = (first.exceptAll(replay).unionByName(replay.exceptAll(first))
-            .groupBy("partition").agg(F.count(F.lit(1)).alias("_diff")))
-    parts = p.select("partition").distinct()
-    return (parts.join(counts, "partition", "left").join(rcount, "partition", "left")
-            .join(diff, "partition", "left").fillna(0, ["first_records", "replay_records"])
+    """Per partition: does a replay from the start, under another group, for
+    as many records as the first pass, repeat the first pass in order?
+
+    The replay is an independent read and numbering of the log; the two
+    sequences are compared position by position.
+    """
+    first = _first_pass(spark, tables, topic).select(
+        "partition", "position", F.col("offset").alias("_a"))
+    counts = first.groupBy("partition").agg(F.count(F.lit(1)).alias("_n"))
+    replay = (logs.partition_sequence(_trip_log(spark, tables, topic))
+              .join(F.broadcast(counts), "partition")
+              .where(F.col("position") < F.col("_n"))
+              .select("partition", "position", F.col("offset").alias("_b")))
+    cmp = first.join(replay, ["partition", "position"], "full")
+    parts = _trip_log(spark, tables, topic).select("partition").distinct()
+    per = cmp.groupBy("partition").agg(
+        F.count("_a").alias("first_records"), F.count("_b").alias("replay_records"),
+        F.count_if(F.col("_a").isNull() | F.col("_b").isNull() | (F.col("_a") != F.col("_b")))
+        .alias("_diff"))
+    return (parts.join(per, "partition", "left").fillna(0, ["first_records", "replay_records", "_diff"])
             .select("partition", "first_records", "replay_records",
-                    (F.coalesce(F.col("_diff"), F.lit(0)) == 0).alias("equal")))
+                    (F.col("_diff") == 0).alias("equal")))
 
 
 def order_metrics_resume(spark: SparkSession, tables: str, passes: int = 3,
