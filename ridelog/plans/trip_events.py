@@ -213,10 +213,15 @@ def stream_fingerprint(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_trip_ingest(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Ingest job: one pass writes valid events and quarantined records
-    (coordinate + errors) as one dataset partitioned by outcome, then
+    (coordinate, errors, trace id and dead-letter category) as one dataset
+    partitioned by outcome, then
     returns valid and invalid counts per partition read from it."""
-    v = validated(spark, tables).withColumn(
-        "outcome", F.when(F.col("valid"), "valid").otherwise("quarantine"))
+    from ridelog.operators.trip_contract import error_category
+    from ridelog.sources.log import last_header
+    v = validated(spark, tables).select(
+        "*", F.when(F.col("valid"), "valid").otherwise("quarantine").alias("outcome"),
+        last_header("trace-id").alias("trace_id"),
+        F.when(~F.col("valid"), error_category(F.col("errors"))).alias("category"))
     v.drop("headers").write.mode("overwrite").partitionBy("outcome").parquet(out)
     written = spark.read.parquet(out)
     return written.groupBy("topic", "partition").agg(

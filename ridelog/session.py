@@ -88,3 +88,10 @@ def ship_by_value(*modules) -> None:
 
     for m in modules:
         cloudpickle.register_pickle_by_value(m)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.hashing import sha256_mod
 from ridelog.operators.sequence import dense_positions
+from ridelog.session import path_exists
 from ridelog.sources.log import ENVELOPE
 
 
 def _existing_ends(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], "partition int, _end bigint")
     log = spark.read.schema(ENVELOPE).parquet(folder).where(F.col("topic") == topic)
     return log.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))

@@ -21,6 +21,7 @@ from ridelog.operators.orders import order_errors, order_metric
 from ridelog.operators.sequence import dense_positions
 from ridelog.operators.trip_contract import validate_trip_log
 from ridelog.sources.log import COORDINATE, distinct_records, read_log_stream
+from ridelog.session import path_exists
 from ridelog.streaming.runner import run_available
 
 PROGRESS_SCHEMA = StructType([
@@ -33,12 +34,10 @@ METRIC_FIELDS = ["source_topic", "source_partition", "source_offset", "source_re
 
 
 def read_progress(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-    except Exception as exc:  # an empty folder has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], PROGRESS_SCHEMA)
-        raise
+    """Committed progress rows; empty before the first commit."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
 
 
 def append_progress(processed: DataFrame, group_id: str, path: str, member: str = "ridelog") -> None:

@@ -176,3 +176,33 @@ def test_key_agreement_and_run_filter(spark):
     assert agree == {0: True, 1: False, 2: False}
     runs = {r["run"]: (r["records"], r["kept"]) for r in logs.run_counts(df.union(df), "b").collect()}
     assert runs == {"b": (2, True), None: (2, False)}
+
+
+def test_report_needs_enough_runs(spark, tables):
+    rows = spark.read.parquet(f"{tables}/batch_measurements.parquet")
+    assert benchmarks.variability_report(rows).count() == 0
+    with pytest.raises(RuntimeError):
+        benchmarks.variability_report(rows, fail=True)
+    full = benchmarks.run_variability_report(spark, tables_dir("sf0.1"))
+    pooled = full.where(F.col("run_id").isNull()).collect()
+    assert {r["strategy"] for r in pooled} == {"async", "sync_style"}
+    assert all(r["speedup"] is not None and r["run_rate_cv_pct"] is not None for r in pooled)
+
+
+def test_fare_pipeline_prices_from_the_middle_table(spark, tables):
+    from ridelog.plans import fares
+    out = tempfile.mkdtemp(prefix="ridelog-fares-")
+    priced = fares.fare_pipeline(spark, tables, out)
+    assert priced.count() == spark.read.parquet(f"{out}/metrics").count() > 0
+    assert sorted(map(tuple, priced.collect())) == sorted(map(tuple, fares.fare_pricing_stream(spark, tables).collect()))
+
+
+def test_ingest_writes_one_dataset_by_outcome(spark, tables):
+    out = tempfile.mkdtemp(prefix="ridelog-ingest-") + "/t"
+    counts = trip_events.write_trip_ingest(spark, tables, out)
+    written = spark.read.parquet(out)
+    assert written.where("outcome = 'valid'").count() == trip_events.trip_event_ingest(spark, tables).count()
+    dead = written.where("outcome = 'quarantine'").select("offset", "partition", "category")
+    assert dead.count() == trip_events.dead_letter_split(spark, tables).count()
+    assert dead.where(F.col("category").isNull()).count() == 0
+    assert counts.agg(F.sum("valid") + F.sum("invalid")).first()[0] == written.count()

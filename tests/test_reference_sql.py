@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridelog.plans import accounts, benchmarks, fares, framed, trip_events
+from ridelog.plans import accounts, benchmarks, fares, framed, requests, trip_events
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -49,7 +49,9 @@ CASES = [
     ("contract_geo_trip", fares.contract_geo_trip, fares.GEO_TRIP_SQL),
     ("session_window", accounts.session_window, accounts.SESSIONS_SQL),
     ("late_data_policy", accounts.late_data_policy, accounts.LATE_DROPS_SQL),
-    ("takeover_risk", accounts.takeover_risk, accounts.TAKEOVER_SQL)
+    ("takeover_risk", accounts.takeover_risk, accounts.TAKEOVER_SQL),
+    ("request_ingest", requests.request_ingest, requests.REQUEST_RECEIPTS_SQL),
+    ("sequence_coverage", requests.sequence_coverage, requests.RUN_COVERAGE_SQL),
 ]
 
 
