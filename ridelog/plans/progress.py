@@ -172,3 +172,30 @@ def assignment_overlap_audit(spark: SparkSession, tables: str) -> DataFrame:
     from ridelog.operators.assignments import overlapping_assignments
     use_utc(spark)
     return overlapping_assignments(read_table(spark, tables, "member_assignments"))
+
+
+def stream_order_processor(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Stream the order topic through decode, validation and derivation,
+    writing framed metric records and then the group's progress; returns
+    the published metrics (replayed batches collapsed by source_record_id)."""
+    use_utc(spark)
+    out = out or scratch_path(spark, "order-stream")
+    reg = read_table(spark, tables, "schema_registry")
+    schemas = FR.registry_schemas(reg, framed_plans.ORDERS_SUBJECT)
+    metric_def = FR.registry_definition(FR.registry_schemas(reg, "order-metrics-value"),
+                                        framed_plans.METRIC_SCHEMA_ID)
+    processors.order_metrics_stream(spark, f"{tables.rstrip('/')}/framed_log.parquet", schemas,
+                                    metric_def, out)
+    return processors.read_metrics(spark, out)
+
+
+def stream_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Merge each micro-batch of valid trip events into the trip-state table;
+    a replayed batch changes nothing. Returns the current table."""
+    use_utc(spark)
+    out = out or scratch_path(spark, "trip-state-stream")
+    table = TripStateTable(spark, f"{out}/state")
+    events = windows.valid_event_stream(spark, f"{tables.rstrip('/')}/trip_log.parquet")
+    from ridelog.streaming.runner import run_available
+    run_available(events, f"{out}/_checkpoint", lambda df, _batch_id: table.merge(df))
+    return table.read()
