@@ -137,3 +137,12 @@ SELECT g.run_id, numbers, n_rows - numbers AS repeats, coalesce(m.missing, []) A
        n_rows = numbers AND len(coalesce(m.missing, [])) = 0 AS complete
 FROM g LEFT JOIN m USING (run_id)
 """
+
+RUN_LINES_SQL = """
+WITH l AS (SELECT line_id, regexp_replace(body, '^[\\s\\x{FEFF}]+|\\s+$', '', 'g') AS b FROM request_lines),
+j AS (SELECT line_id, b FROM l WHERE json_valid(b) AND json_type(b) = 'OBJECT'
+        AND len(json_keys(b)) = len(list_distinct(json_keys(b))))
+SELECT line_id, CASE WHEN json_type(b, '$.sequence_number') IN ('BIGINT', 'UBIGINT')
+                     THEN TRY_CAST(json_extract(b, '$.sequence_number') AS INTEGER) END AS sequence_number
+FROM j WHERE json_type(b, '$.run_id') = 'VARCHAR' AND json_extract_string(b, '$.run_id') = 'run-000-00001'
+"""

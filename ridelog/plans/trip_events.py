@@ -379,3 +379,75 @@ def trip_ingest_counts(spark: SparkSession, tables: str, out: str | None = None)
     """Run the ingest job into a fresh folder and return its per-partition counts."""
     from ridelog.session import scratch_path
     return write_trip_ingest(spark, tables, out or scratch_path(spark, "trip-ingest"))
+
+
+def sha256_mod_sql(hex_digest: str, n: str) -> str:
+    """DuckDB expression: a 64-hex-digit SHA-256 digest mod n, folded in eight
+    32-bit pieces (r = (r * 2^32 + piece) mod n)."""
+    r = "0"
+    for i in range(8):
+        piece = f"CAST(('0x' || substr({hex_digest}, {8 * i + 1}, 8)) AS UBIGINT)"
+        r = f"(({r}) * 4294967296 + {piece}) % ({n})"
+    return f"CAST({r} AS INTEGER)"
+
+
+JSON_OBJECT_TEXT = """CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+  AND len(json_keys(txt)) = len(list_distinct(json_keys(txt))) THEN txt END"""
+
+KEY_AGREEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM trip_log WHERE topic = 'trip-events'),
+t AS (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM r),
+j AS (SELECT *, {JSON_OBJECT_TEXT} AS doc FROM t)
+SELECT topic, "partition", "offset", key, json_extract_string(doc, '$.trip_id') AS trip_id,
+       coalesce(key = encode(json_extract_string(doc, '$.trip_id')), false) AS agrees
+FROM j WHERE json_type(doc, '$.trip_id') = 'VARCHAR'
+"""
+
+UTC_TEXT_SQL = f"""
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM trip_log WHERE topic = 'trip-events'),
+t AS (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM r),
+j AS (SELECT "partition", "offset", {JSON_OBJECT_TEXT} AS doc FROM t),
+e AS (SELECT "partition", "offset", json_extract_string(doc, '$.event_time') AS event_time_text FROM j
+      WHERE json_type(doc, '$.event_time') = 'VARCHAR'),
+p AS (SELECT *, TRY_CAST(event_time_text AS TIMESTAMPTZ) AS ts FROM e
+      WHERE regexp_full_match(event_time_text,
+        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})'))
+SELECT "partition", "offset", event_time_text,
+       CASE WHEN epoch_ms(ts) % 1000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%SZ')
+            ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') END AS utc_text
+FROM p WHERE ts IS NOT NULL
+"""
+
+EXPECTED_KEY_RECORDS_SQL = """
+WITH l AS (SELECT regexp_replace(body, '^[\\s\\x{FEFF}]+|\\s+$', '', 'g') AS b FROM request_lines),
+k AS (SELECT DISTINCT encode('trip_' || substr(json_extract_string(b, '$.request_id'), 9)) AS key FROM l
+      WHERE json_valid(b) AND json_type(b) = 'OBJECT' AND len(json_keys(b)) = len(list_distinct(json_keys(b)))
+        AND json_type(b, '$.request_id') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(b, '$.request_id'), 'request_[0-9]{10}'))
+SELECT DISTINCT t.topic, t."partition", t."offset", t.key
+FROM trip_log t SEMI JOIN k ON t.key = k.key WHERE t.topic = 'trip-events'
+"""
+
+RUN_LABELS_SQL = """
+WITH h AS (SELECT unnest(headers) AS h FROM trip_log),
+l AS (SELECT DISTINCT try(decode(h.value)) AS label FROM h WHERE h.key = 'run-id')
+SELECT label, coalesce(nullif(regexp_replace(regexp_replace(label, '[^A-Za-z0-9._-]+', '-', 'g'),
+                                             '^-+|-+$', '', 'g'), ''), 'unnamed') AS identifier
+FROM l WHERE label IS NOT NULL
+"""
+
+RUN_HEADER_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", headers FROM trip_log),
+x AS (SELECT list_filter(headers, lambda h: h.key = 'run-id') AS hs FROM r),
+y AS (SELECT CASE WHEN len(hs) > 0 AND hs[-1].value IS NOT NULL THEN try(decode(hs[-1].value)) END AS run
+      FROM x)
+SELECT run, count(*) AS records, coalesce(run = 'run-000-0', false) AS kept FROM y GROUP BY run
+"""
+
+KEY_BUCKETS_SQL = f"""
+WITH k AS (SELECT DISTINCT key FROM trip_log WHERE topic = 'trip-events' AND key IS NOT NULL),
+h AS (SELECT key, sha256(key) AS d FROM k)
+SELECT key, {sha256_mod_sql('d', '12')} AS bucket_old, {sha256_mod_sql('d', '16')} AS bucket_new,
+       {sha256_mod_sql('d', '12')} <> {sha256_mod_sql('d', '16')} AS moved
+FROM h
+"""

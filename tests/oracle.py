@@ -69,7 +69,9 @@ def assert_same(df, con, sql, cols=None, places=3):
     got = rows_of(df, cols, 12)
     want = sql_rows(con, sql, cols, 12)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    key = lambda r: repr(tuple(_norm(x, places) for x in r))
+    def key(r):
+        return repr(tuple(_norm(x, places) for x in r))
+
     got, want = sorted(got, key=key), sorted(want, key=key)
     for a, b in zip(got, want):
         assert _close(a, b), f"Spark {a} != SQL {b}"

@@ -114,7 +114,9 @@ def test_fingerprint_tells_streams_apart(spark):
         rows = [(b"k%d" % i, v, "t", 0, i, T0, 0, []) for i, v in enumerate(values)]
         return spark.createDataFrame(rows, ENVELOPE)
     a = [b"x", b"y", b"z"] * 50
-    digest = lambda vals: logs.stream_fingerprint(log(vals), block=4).first()["digest"]
+    def digest(vals):
+        return logs.stream_fingerprint(log(vals), block=4).first()["digest"]
+
     same = digest(a)
     assert digest(list(a)) == same
     assert digest(a[:-1] + [b"w"]) != same

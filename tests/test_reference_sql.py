@@ -52,6 +52,14 @@ CASES = [
     ("takeover_risk", accounts.takeover_risk, accounts.TAKEOVER_SQL),
     ("request_ingest", requests.request_ingest, requests.REQUEST_RECEIPTS_SQL),
     ("sequence_coverage", requests.sequence_coverage, requests.RUN_COVERAGE_SQL),
+    ("key_value_agreement", trip_events.key_value_agreement, trip_events.KEY_AGREEMENT_SQL),
+    ("utc_normalize", trip_events.utc_normalize, trip_events.UTC_TEXT_SQL),
+    ("expected_key_semi_join", trip_events.expected_key_semi_join, trip_events.EXPECTED_KEY_RECORDS_SQL),
+    ("normalize_identifiers", trip_events.normalize_identifiers, trip_events.RUN_LABELS_SQL),
+    ("header_run_filter", trip_events.header_run_filter, trip_events.RUN_HEADER_COUNTS_SQL),
+    ("key_partition_route", trip_events.key_partition_route, trip_events.KEY_BUCKETS_SQL),
+    ("payload_run_filter", requests.payload_run_filter, requests.RUN_LINES_SQL),
+    ("salted_route", fares.salted_route, fares.SALTED_ROUTES_SQL),
 ]
 
 
