@@ -236,3 +236,15 @@ def order_metric_records(spark: SparkSession, tables: str) -> DataFrame:
     metric_def = FR.registry_definition(
         _schemas(spark, tables, "order-metrics-value"), METRIC_SCHEMA_ID)
     return publish_metrics(order_metrics_job(spark, tables), metric_def, METRIC_SCHEMA_ID)
+
+VALUE_KINDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM (
+  SELECT topic, "partition", "offset", value FROM trip_log
+  UNION ALL SELECT topic, "partition", "offset", value FROM framed_log)),
+t AS (SELECT topic, value, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM r),
+k AS (SELECT topic, CASE WHEN value IS NULL THEN 'null'
+                         WHEN txt IS NOT NULL AND json_valid(txt) THEN 'json'
+                         WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00' THEN 'framed'
+                         ELSE 'unreadable' END AS kind FROM t)
+SELECT topic, kind, count(*) AS records FROM k GROUP BY ALL
+"""

@@ -451,3 +451,15 @@ SELECT key, {sha256_mod_sql('d', '12')} AS bucket_old, {sha256_mod_sql('d', '16'
        {sha256_mod_sql('d', '12')} <> {sha256_mod_sql('d', '16')} AS moved
 FROM h
 """
+
+OUT_OF_ORDER_TRIPS_SQL = f"""
+WITH v AS (SELECT trip_id, "partition", "offset",
+                  CASE event_type WHEN 'trip_requested' THEN 1 WHEN 'driver_matched' THEN 2
+                                  WHEN 'trip_started' THEN 3 WHEN 'trip_completed' THEN 4 END AS r
+           FROM ({VALID_TRIP_EVENTS_SQL})),
+m AS (SELECT *, max(r) OVER (PARTITION BY trip_id ORDER BY "partition", "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM v),
+f AS (SELECT DISTINCT trip_id FROM m WHERE before > r)
+SELECT trip_id, list(r ORDER BY "partition", "offset") AS stored_ranks FROM v SEMI JOIN f USING (trip_id)
+GROUP BY trip_id
+"""

@@ -60,6 +60,8 @@ CASES = [
     ("key_partition_route", trip_events.key_partition_route, trip_events.KEY_BUCKETS_SQL),
     ("payload_run_filter", requests.payload_run_filter, requests.RUN_LINES_SQL),
     ("salted_route", fares.salted_route, fares.SALTED_ROUTES_SQL),
+    ("format_mismatch_audit", framed.format_mismatch_audit, framed.VALUE_KINDS_SQL),
+    ("lifecycle_order_audit", trip_events.lifecycle_order_audit, trip_events.OUT_OF_ORDER_TRIPS_SQL),
 ]
 
 
