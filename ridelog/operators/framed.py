@@ -144,8 +144,10 @@ def decode_bodies(records: DataFrame, schemas: dict[int, str], target: StructTyp
     staged = records.withColumn("schema_id", F.when(F.length(v) >= 5, sid)).withColumn(
         "_reason", reason)
     decodable = F.col("_reason").isNull()
+    # Rows that cannot decode reach the UDF as nulls and are skipped cheaply.
     staged = staged.withColumn(
-        "_d", F.when(decodable, decode_udf(F.col("schema_id"), F.expr(f"substring({value}, 6)"))))
+        "_d", F.when(decodable, decode_udf(F.when(decodable, F.col("schema_id")),
+                                           F.when(decodable, F.expr(f"substring({value}, 6)")))))
     out = staged.select(*records.columns, "schema_id", *_rebuild(target),
                         F.coalesce(F.col("_reason"),
                                    F.when(F.col("_d._bad"), F.lit("bad_body"))).alias("decode_error"))
