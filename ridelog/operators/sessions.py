@@ -52,7 +52,7 @@ def account_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def watermark_drops(events: DataFrame, arrival: str, time: str, delay_seconds: int = 3600,
-                    block: int = 1 << 16) -> DataFrame:
+                    block: int = 1 << 20) -> DataFrame:
     """Flag ``dropped``: rows whose time is below the watermark at arrival,
     where the watermark is the largest time seen so far (in arrival order)
     minus ``delay_seconds``."""

@@ -12,31 +12,40 @@ from ridelog.streaming.runner import read_upserted, run_available, upsert_batche
 
 
 def valid_event_stream(spark: SparkSession, log_path: str, topic: str = "trip-events",
-                       copy_delay: str = "1 day") -> DataFrame:
+                       copy_delay: str = "1 day", lateness: str | None = None) -> DataFrame:
     """Valid trip events from a landed log read as a stream.
 
-    Landed copies share coordinate and record timestamp, so de-duplication
-    keys on both with a watermark on the record timestamp: its state expires
-    once the log moves ``copy_delay`` past a record.
+    Landed copies share coordinate, record timestamp and event time, so
+    de-duplication keys on them under a watermark: on the record timestamp
+    (state expires ``copy_delay`` after a record), or, when ``lateness`` is
+    given, on event time, which also bounds downstream window state.
     """
     raw = read_log_stream(spark, log_path, topic).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "headers")
     text = F.col("value").cast("string")
-    checked = check_trip_payload(raw, text, F.col("value").isNull(), F.is_valid_utf8(text))
-    deduped = (checked.drop("value").withWatermark("timestamp", copy_delay)
-               .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    checked = check_trip_payload(raw, text, F.col("value").isNull(), F.is_valid_utf8(text)).drop("value")
+    if lateness:
+        deduped = (checked.where("valid").withWatermark("event_time", lateness)
+                   .dropDuplicates(["topic", "partition", "offset", "timestamp", "event_time"]))
+    else:
+        deduped = (checked.withWatermark("timestamp", copy_delay)
+                   .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
     return deduped.where("valid").withColumnRenamed("timestamp", "record_timestamp")
 
 
 def requests_per_window(spark: SparkSession, log_path: str, size: str = "15 minutes",
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, lateness: str | None = None) -> DataFrame:
     """Trip requests and distinct riders per zone in tumbling windows.
 
     The stream keeps one count per (window, zone, rider) in update mode;
-    distinct riders are counted when the upserted table is read.
+    distinct riders are counted when the upserted table is read. With
+    ``lateness`` an event-time watermark bounds the window state of a
+    long-running stream (rows later than that are dropped); without it every
+    row counts and window state is kept.
     """
     use_utc(spark)
-    ev = valid_event_stream(spark, log_path).where(F.col("event_type") == "trip_requested")
+    ev = valid_event_stream(spark, log_path, lateness=lateness).where(
+        F.col("event_type") == "trip_requested")
     agg = ev.groupBy(F.window("event_time", size).alias("w"), "zone", "rider_id").agg(
         F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "zone", "rider_id", "n")
@@ -48,10 +57,13 @@ def requests_per_window(spark: SparkSession, log_path: str, size: str = "15 minu
 
 
 def completions_per_sliding_window(spark: SparkSession, log_path: str, size: str = "1 hour",
-                                   step: str = "15 minutes", out: str | None = None) -> DataFrame:
-    """Completed trips and fare totals per zone over sliding windows."""
+                                   step: str = "15 minutes", out: str | None = None,
+                                   lateness: str | None = None) -> DataFrame:
+    """Completed trips and fare totals per zone over sliding windows
+    (``lateness`` as in :func:`requests_per_window`)."""
     use_utc(spark)
-    ev = valid_event_stream(spark, log_path).where(F.col("event_type") == "trip_completed")
+    ev = valid_event_stream(spark, log_path, lateness=lateness).where(
+        F.col("event_type") == "trip_completed")
     agg = ev.groupBy(F.window("event_time", size, step).alias("w"), "zone").agg(
         F.count(F.lit(1)).alias("completions"), F.sum("fare").alias("fare_total")).select(
         F.col("w.start").alias("window_start"), "zone", "completions", "fare_total")
