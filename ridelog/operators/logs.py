@@ -7,6 +7,7 @@ hot partition is pre-aggregated on every executor before any shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.hashing import sha256_mod
@@ -137,6 +138,35 @@ def partition_load(coords: DataFrame) -> DataFrame:
             .withColumn("load_ratio", F.col("records") / F.col("_mean")).drop("_mean"))
 
 
+def partition_skew_by_hour(records: DataFrame) -> DataFrame:
+    """Per (topic, hour of record timestamp, partition): records, the
+    partition's share of the topic's records in that hour, its load against
+    the mean load of the partitions present that hour, distinct keys, and
+    the hottest key with its count and share of the partition-hour.
+
+    ``records`` holds one row per coordinate with ``key`` and ``timestamp``.
+    Both levels are aggregates with map-side combining, so a key holding a
+    third of all rows is pre-reduced on every executor; the windows run over
+    the small (topic, hour, partition) table only. The hottest key is the
+    most frequent one, ties to the smallest key bytes, a null key first.
+    """
+    per_key = records.groupBy(
+        "topic", F.date_trunc("hour", "timestamp").alias("hour"), "partition", "key").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_part = per_key.groupBy("topic", "hour", "partition").agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("keys"),
+        F.min_by(F.struct(F.col("key"), F.col("_n")),
+                 F.struct(-F.col("_n"), F.col("key").isNotNull(), F.col("key"))).alias("_top"))
+    hour = Window.partitionBy("topic", "hour")
+    return per_part.select(
+        "topic", "hour", "partition", "records",
+        (F.col("records") / F.sum("records").over(hour)).alias("share"),
+        (F.col("records") / F.avg("records").over(hour)).alias("load_ratio"),
+        "keys", F.col("_top.key").alias("top_key"), F.col("_top._n").alias("top_key_records"),
+        (F.col("_top._n") / F.col("records")).alias("top_key_share"))
+
+
 def key_affinity(log: DataFrame) -> DataFrame:
     """Keys whose records lie on two or more partitions of a topic."""
     recs = log.where(F.col("key").isNotNull()).select(*COORDINATE, "key").dropDuplicates(COORDINATE)

@@ -109,10 +109,17 @@ def out_of_order_trips(events: DataFrame, stage_rank: dict[str, int]) -> DataFra
             .select("trip_id", F.transform("_r", lambda x: x["rank"]).alias("stored_ranks")))
 
 
-def funnel(events: DataFrame) -> DataFrame:
-    """Lifecycle funnel per request day and zone; trips without a request drop out."""
+def funnel(events: DataFrame, bucket: Column | None = None, bucket_name: str = "event_date") -> DataFrame:
+    """Lifecycle funnel per request bucket and zone; trips without a request drop out.
+
+    ``bucket`` is computed from ``event_time`` of the trip's first request
+    (default: its UTC date); a trip counts once per stage it reached. One
+    aggregate per trip (partially combined before the shuffle, so a hot trip
+    is pre-reduced on every executor), then one small aggregate per bucket.
+    """
+    bucket = utc_date(F.col("event_time")) if bucket is None else bucket
     is_req = F.col("event_type") == "trip_requested"
-    first_req = F.min_by(F.struct(utc_date(F.col("event_time")).alias("d"), F.col("zone").alias("z")),
+    first_req = F.min_by(F.struct(bucket.alias("d"), F.col("zone").alias("z")),
                          F.when(is_req, F.struct("event_time", "partition", "offset")))
     per_trip = events.groupBy("trip_id").agg(
         F.max(is_req.cast("int")).alias("req"),
@@ -121,7 +128,7 @@ def funnel(events: DataFrame) -> DataFrame:
         F.max((F.col("event_type") == "trip_started").cast("int")).alias("sta"),
         F.max((F.col("event_type") == "trip_completed").cast("int")).alias("com"),
     ).where(F.col("req") == 1)
-    return (per_trip.groupBy(F.col("origin.d").alias("event_date"), F.col("origin.z").alias("zone"))
+    return (per_trip.groupBy(F.col("origin.d").alias(bucket_name), F.col("origin.z").alias("zone"))
             .agg(F.count(F.lit(1)).alias("requested"), F.sum("mat").cast("bigint").alias("matched"),
                  F.sum("sta").cast("bigint").alias("started"),
                  F.sum("com").cast("bigint").alias("completed"))

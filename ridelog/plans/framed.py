@@ -162,6 +162,14 @@ def hot_partitions(spark: SparkSession, tables: str) -> DataFrame:
     return logs.partition_load(coords)
 
 
+def partition_skew_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic and hour, each partition's share of records and its hottest
+    key, over distinct coordinates of both logs, to catch a hot key as it
+    appears."""
+    recs = _both_logs(spark, tables, [*COORDINATE, "key", "timestamp"]).dropDuplicates(COORDINATE)
+    return logs.partition_skew_by_hour(recs)
+
+
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     log = _both_logs(spark, tables, COORDINATE)
     return logs.consumer_lag(log, read_table(spark, tables, "group_progress"))
@@ -201,6 +209,20 @@ WITH p AS (SELECT topic, "partition", count(*) AS records FROM ({BOTH_LOG_COORDI
 SELECT topic, "partition", records, records / avg(records) OVER (PARTITION BY topic) AS load_ratio FROM p
 """
 
+PARTITION_SKEW_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM (
+             SELECT topic, "partition", "offset", key, "timestamp" FROM trip_log
+             UNION ALL SELECT topic, "partition", "offset", key, "timestamp" FROM framed_log)),
+k AS (SELECT topic, date_trunc('hour', "timestamp") AS hour, "partition", key, count(*) AS n FROM r GROUP BY ALL),
+p AS (SELECT topic, hour, "partition", sum(n) AS records, count(*) AS keys,
+             arg_min({'key': key, 'n': n}, (-n, key IS NOT NULL, key)) AS top
+      FROM k GROUP BY ALL)
+SELECT topic, hour, "partition", records, records / sum(records) OVER (PARTITION BY topic, hour) AS share,
+       records / avg(records) OVER (PARTITION BY topic, hour) AS load_ratio, keys,
+       top.key AS top_key, top.n AS top_key_records, top.n / records AS top_key_share
+FROM p
+"""
+
 CONSUMER_LAG_SQL = """
 WITH ends AS (
   SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM (

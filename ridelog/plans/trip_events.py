@@ -186,6 +186,17 @@ def trip_funnel(spark: SparkSession, tables: str, exclude_trip: str = CANARY_TRI
     return trips.funnel(ev)
 
 
+def trip_funnel_hourly(spark: SparkSession, tables: str, exclude_trip: str = CANARY_TRIP) -> DataFrame:
+    """Funnel per zone and UTC hour of the trip's request, with the share of
+    requests reaching each stage, to see where trips drop off through the day."""
+    ev = valid_events(validated(spark, tables)).where(F.col("trip_id") != exclude_trip)
+    f = trips.funnel(ev, F.date_trunc("hour", "event_time"), "request_hour")
+    return f.select("request_hour", "zone", "requested", "matched", "started", "completed",
+                    (F.col("matched") / F.col("requested")).alias("match_rate"),
+                    (F.col("started") / F.col("requested")).alias("start_rate"),
+                    "completion_rate")
+
+
 def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid trip requests per UTC hour and zone (batch view of the window jobs)."""
     ev = valid_events(validated(spark, tables)).where(F.col("event_type") == "trip_requested")
@@ -356,6 +367,20 @@ SELECT o[1] AS event_date, o[2] AS zone, count(*) AS requested, count(*) FILTER
 FROM req JOIN st USING (trip_id) GROUP BY ALL
 """
 
+HOURLY_FUNNEL_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_TRIP_EVENTS_SQL}) WHERE trip_id <> 'trip_0000000000'),
+req AS (SELECT trip_id, arg_min((date_trunc('hour', event_time), zone), (event_time, "partition", "offset")) AS o
+        FROM v WHERE event_type = 'trip_requested' GROUP BY trip_id),
+st AS (SELECT trip_id, bool_or(event_type = 'driver_matched') AS m, bool_or(event_type = 'trip_started') AS s,
+              bool_or(event_type = 'trip_completed') AS c FROM v GROUP BY trip_id),
+f AS (SELECT o[1] AS request_hour, o[2] AS zone, count(*) AS requested, count(*) FILTER (WHERE m) AS matched,
+             count(*) FILTER (WHERE s) AS started, count(*) FILTER (WHERE c) AS completed
+      FROM req JOIN st USING (trip_id) GROUP BY ALL)
+SELECT request_hour, zone, requested, matched, started, completed, matched / requested AS match_rate,
+       started / requested AS start_rate, completed / requested AS completion_rate
+FROM f
+"""
+
 TRIP_STATE_SQL = f"""
 WITH v AS ({VALID_TRIP_EVENTS_SQL})
 SELECT trip_id, w.t AS last_event_type, w.z AS zone, w.d AS driver_id, w.f AS fare,

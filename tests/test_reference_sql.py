@@ -62,6 +62,8 @@ CASES = [
     ("salted_route", fares.salted_route, fares.SALTED_ROUTES_SQL),
     ("format_mismatch_audit", framed.format_mismatch_audit, framed.VALUE_KINDS_SQL),
     ("lifecycle_order_audit", trip_events.lifecycle_order_audit, trip_events.OUT_OF_ORDER_TRIPS_SQL),
+    ("trip_funnel_hourly", trip_events.trip_funnel_hourly, trip_events.HOURLY_FUNNEL_SQL),
+    ("partition_skew_over_time", framed.partition_skew_over_time, framed.PARTITION_SKEW_SQL),
 ]
 
 
