@@ -10,6 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_TIMEOUT = 1800
 
+# Spark's built-in RocksDB state store keeps keyed stream state (dedup keys,
+# window counts, timers) off the JVM heap and checkpoints only changes, so
+# state can outgrow executor memory. A provider the cluster already set wins.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Choose the RocksDB state store for new streams unless a provider is set."""
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        for k, v in STATE_STORE_CONF.items():
+            spark.conf.set(k, v)
+
 
 def run_available(stream: DataFrame, checkpoint: str,
                   batch_fn: Callable[[DataFrame, int], None] | None = None,
@@ -21,6 +37,7 @@ def run_available(stream: DataFrame, checkpoint: str,
     receives the output. Progress lives in ``checkpoint``; a rerun with the
     same checkpoint continues after the last committed micro-batch.
     """
+    use_rocksdb_state(stream.sparkSession)
     w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         w = w.queryName(name)
