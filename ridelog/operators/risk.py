@@ -159,22 +159,36 @@ def takeover_risk(events: DataFrame, lookback_seconds: int = 3600, failed_min: i
                     reasons.alias("reasons"), F.col("event_time").alias("evidence_time"))
 
 
-def latest_score_asof(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each event with the latest score computed at or before its time.
-
-    Each score is valid from its scored_at until the account's next score, so
-    an equi-join on account plus an interval filter matches at most one score
-    per event (adaptive skew handling splits busy accounts).
+def latest_score_asof(events: DataFrame, scores: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Each event with the latest score computed at or before its time (nulls
+    when the account has none yet).
+
+    An as-of join without pairing rows: events and scores are unioned and cut
+    into (account, time block) groups. Inside a block a running last score
+    (scores sort before events at equal times) answers most events; a small
+    per-block summary carries the latest score of earlier blocks across block
+    boundaries. A busy account is thus ordered block by block, never in one
+    task, and no event is compared with every score of its account.
     """
-    w = Window.partitionBy("account_id").orderBy("scored_at")
-    spans = scores.select("account_id", "score", "scored_at", "model_version").withColumn(
-        "_until", F.lead("scored_at").over(w))
-    hit = (events.select("event_id", "account_id", "event_time")
-           .join(spans, "account_id")
-           .where((F.col("scored_at") <= F.col("event_time"))
-                  & (F.col("_until").isNull() | (F.col("event_time") < F.col("_until"))))
-           .select("event_id", "score", "scored_at", "model_version"))
-    return events.select("event_id", "account_id", "event_time").join(hit, "event_id", "left")
+    s_struct = F.struct("scored_at", "score", "model_version")
+    sc = scores.select("account_id", F.col("scored_at").alias("_t"), F.lit(0).alias("_kind"),
+                       F.lit(None).cast("bigint").alias("event_id"),
+                       F.lit(None).cast("timestamp").alias("event_time"), s_struct.alias("_s"))
+    ev = events.select("account_id", F.col("event_time").alias("_t"), F.lit(1).alias("_kind"),
+                       "event_id", "event_time",
+                       F.lit(None).cast(sc.schema["_s"].dataType).alias("_s"))
+    both = sc.unionByName(ev).withColumn("_blk", F.floor(F.unix_seconds("_t") / block_seconds))
+    w = (Window.partitionBy("account_id", "_blk").orderBy("_t", "_kind", "_s")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = both.withColumn("_in", F.last("_s", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    per_blk = both.groupBy("account_id", "_blk").agg(F.max("_s").alias("_top"))
+    wb = Window.partitionBy("account_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_blk.select("account_id", "_blk",
+                             F.last("_top", ignorenulls=True).over(wb).alias("_carry"))
+    hit = F.coalesce(F.col("_in"), F.col("_carry"))
+    return (running.join(carried, ["account_id", "_blk"])
+            .select("event_id", "account_id", "event_time", hit["score"].alias("score"),
+                    hit["scored_at"].alias("scored_at"), hit["model_version"].alias("model_version")))
 
 
 def apply_model(df: DataFrame, model, version: str, output: str = "score") -> DataFrame:
