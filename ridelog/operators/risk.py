@@ -25,7 +25,7 @@ SECURITY_EVENT_TYPES = ("password_change", "email_change", "payout", "mfa_reset"
 
 def route_risk(pings: DataFrame, stop_seconds: float = 120.0, jump_mps: float = 70.0,
                stop_weight: float = 0.6, jump_weight: float = 0.4,
-               version: str = "route-rules-v1") -> DataFrame:
+               version: str = "route-rules-v1", block_seconds: int = 3600) -> DataFrame:
     """Trips with long stops or position jumps in their GPS pings.
 
     A long stop is a run of consecutive zero-speed pings lasting at least
@@ -34,18 +34,35 @@ def route_risk(pings: DataFrame, stop_seconds: float = 120.0, jump_mps: float =
     """
     p = (pings.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates()
          .select("trip_id", "event_time", "lat", "lon", "speed_mps"))
-    w = Window.partitionBy("trip_id").orderBy("event_time", "lat", "lon", "speed_mps")
-    p = p.withColumn("_plat", F.lag("lat").over(w)).withColumn("_plon", F.lag("lon").over(w)) \
-         .withColumn("_pt", F.lag("event_time").over(w)).withColumn("_ps", F.lag("speed_mps").over(w))
-    dt = seconds_between(F.col("event_time"), F.col("_pt"))
-    dist = haversine_m(F.col("_plat"), F.col("_plon"), F.col("lat"), F.col("lon"))
-    jump = F.col("_pt").isNotNull() & F.when(dt > 0, dist / dt > jump_mps).otherwise(dist > 0)
+    # Pings are ordered per (trip, hour block), never a whole trip in one task;
+    # the last ping of the previous non-empty block is carried in from a small
+    # per-block summary. Null times (if any) form the earliest block.
+    order = ["event_time", "lat", "lon", "speed_mps"]
+    ping = F.struct(*order)
+    p = p.withColumn("_blk", F.coalesce(F.floor(F.unix_seconds("event_time") / block_seconds),
+                                        F.lit(-(1 << 62))))
+    w = Window.partitionBy("trip_id", "_blk").orderBy(*order)
+    wb = Window.partitionBy("trip_id").orderBy("_blk")
+    blocks = p.groupBy("trip_id", "_blk").agg(F.max(ping).alias("_last"))
+    blocks = blocks.withColumn("_prev_last", F.lag("_last").over(wb)).drop("_last")
+    p = p.withColumn("_prev_in", F.lag(ping).over(w)).join(blocks, ["trip_id", "_blk"])
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_last"))
+    dt = seconds_between(F.col("event_time"), prev["event_time"])
+    dist = haversine_m(prev["lat"], prev["lon"], F.col("lat"), F.col("lon"))
+    jump = prev.isNotNull() & F.when(dt > 0, dist / dt > jump_mps).otherwise(dist > 0)
     stopped = F.col("speed_mps") == 0
-    run_start = stopped & (F.col("_ps").isNull() | (F.col("_ps") != 0))
+    run_start = stopped & (prev["speed_mps"].isNull() | (prev["speed_mps"] != 0))
     p = p.withColumn("_jump", F.coalesce(jump, F.lit(False))).withColumn(
         "_stopped", F.coalesce(stopped, F.lit(False))).withColumn(
-        "_run", F.sum(F.coalesce(run_start, F.lit(False)).cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        "_start", F.when(F.coalesce(run_start, F.lit(False)), ping))
+    # A stop run is named by its first ping: the latest run start at or before
+    # a stopped ping, found in its block or carried from earlier blocks.
+    p = p.withColumn("_run_in", F.max("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    starts = p.groupBy("trip_id", "_blk").agg(F.max("_start").alias("_bs"))
+    starts = starts.withColumn("_carry", F.max("_bs").over(
+        wb.rowsBetween(Window.unboundedPreceding, -1))).drop("_bs")
+    p = p.join(starts, ["trip_id", "_blk"]).withColumn("_run", F.coalesce("_run_in", "_carry"))
     runs = (p.where("_stopped").groupBy("trip_id", "_run")
             .agg(F.min("event_time").alias("s"), F.max("event_time").alias("e"))
             .where(seconds_between(F.col("e"), F.col("s")) >= stop_seconds))
