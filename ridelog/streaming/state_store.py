@@ -52,19 +52,31 @@ class TripStateTable:
         return full.select(*STATE_COLUMNS)
 
     def merge(self, events: DataFrame) -> int:
-        """Merge valid trip events; returns the number of new coordinates."""
+        """Merge valid trip events; returns the number of new coordinates.
+
+        The new events are written once, as the next ledger version, and the
+        state is computed from those files: a durable cut of the lineage in
+        the shared folder instead of an executor cache, so a lost executor
+        costs a re-read, not a recomputation of the whole batch.
+        """
         events = events.select("topic", "partition", "offset", "trip_id", "event_type", "zone",
                                "driver_id", "fare", "event_time").dropDuplicates(COORDINATE)
         ledger_path = f"{self.path}/ledger"
         versions = self._versions()
         if versions:
-            ledger = (self.spark.read.option("basePath", ledger_path).parquet(f"{ledger_path}/v=*")
-                      .where(F.col("v") <= versions[-1]).select(*COORDINATE))
+            # Only committed versions: an orphan ledger version left by a
+            # crash is neither read nor in the way of its overwrite.
+            ledger = (self.spark.read.option("basePath", ledger_path)
+                      .parquet(*[f"{ledger_path}/v={v}" for v in versions]).select(*COORDINATE))
             events = events.join(ledger, COORDINATE, "left_anti")
-        events = events.cache()
+        nxt = (versions[-1] + 1) if versions else 1
+        # Ledger first, then state: a crash in between leaves a ledger version
+        # that readers ignore until its state version is complete (and the
+        # next merge overwrites it).
+        events.write.mode("overwrite").parquet(f"{ledger_path}/v={nxt}")
+        events = self.spark.read.parquet(f"{ledger_path}/v={nxt}")
         new = events.count()
         if new == 0:
-            events.unpersist()
             return 0
         win = F.struct("event_time", "partition", "offset")
         fresh = events.groupBy("trip_id").agg(
@@ -82,11 +94,6 @@ class TripStateTable:
                               "_p", "_o"), rank).alias("s"),
             F.min("first_event_time").alias("first_event_time"),
             F.sum("events").cast("bigint").alias("events"))
-        nxt = (versions[-1] + 1) if versions else 1
-        # Ledger first, then state: a crash in between leaves a ledger version
-        # that readers ignore until its state version is complete.
-        events.select(*COORDINATE).write.mode("overwrite").parquet(f"{ledger_path}/v={nxt}")
         merged.select("trip_id", "s.*", "first_event_time", "events").write.mode(
             "overwrite").parquet(f"{self.path}/state/v={nxt}")
-        events.unpersist()
         return new

@@ -92,6 +92,22 @@ def test_trip_state_merge_is_idempotent_and_order_free(spark, tables):
     assert got == sorted(map(tuple, want.select(cols).collect()), key=repr)
 
 
+def test_trip_state_merge_recovers_from_an_orphan_ledger_version(spark, tables):
+    ev = trip_events.trip_event_ingest(spark, tables)
+    want = trip_events.trip_state_upsert(spark, tables)
+    path = fresh("state-crash")
+    a = TripStateTable(spark, path)
+    halves = ev.randomSplit([0.5, 0.5], seed=5)
+    a.merge(halves[0])
+    # A merge that stopped after its ledger part: version 2 has no state yet.
+    halves[1].limit(20).select("topic", "partition", "offset").write.parquet(f"{path}/ledger/v=2")
+    assert a.merge(halves[1]) > 20
+    assert a.merge(ev) == 0
+    cols = want.columns
+    got = sorted(map(tuple, a.read().select(cols).collect()), key=repr)
+    assert got == sorted(map(tuple, want.select(cols).collect()), key=repr)
+
+
 def test_appending_twice_gives_copies_at_new_offsets(spark, tables):
     from ridelog.sources.publish import append_to_log
     recs = trip_events.json_publish(spark, tables).limit(50)
