@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.functions.timefmt import utc_date, utc_iso
+from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso
 
 JSON_FIELD_ORDER = ["trip_id", "event_type", "rider_id", "event_time", "zone", "driver_id", "fare"]
 
@@ -135,6 +135,33 @@ def funnel(events: DataFrame, bucket: Column | None = None, bucket_name: str = "
             .withColumn("completion_rate", F.col("completed") / F.col("requested")))
 
 
+def driver_utilization(events: DataFrame) -> DataFrame:
+    """Per driver and UTC hour of the match: trips matched, started and
+    completed, busy seconds from match to completion, and completed fares.
+
+    A trip's match is its earliest driver_matched event with a driver (ties
+    by partition and offset), its start and completion the earliest such
+    events; busy time counts only completions stored at or after the match.
+    One aggregate per trip, then one per (driver, hour): both combine
+    map-side, so a busy driver or trip is pre-reduced before any shuffle.
+    """
+    pos = F.struct("event_time", "partition", "offset")
+    is_match = (F.col("event_type") == "driver_matched") & F.col("driver_id").isNotNull()
+    is_done = F.col("event_type") == "trip_completed"
+    per_trip = events.groupBy("trip_id").agg(
+        F.min_by(F.struct("driver_id", "event_time"), F.when(is_match, pos)).alias("m"),
+        F.max((F.col("event_type") == "trip_started").cast("int")).alias("started"),
+        F.min_by(F.struct("event_time", "fare"), F.when(is_done, pos)).alias("c"),
+    ).where(F.col("m").isNotNull())
+    busy = seconds_between(F.col("c.event_time"), F.col("m.event_time"))
+    busy = F.when(busy >= 0, busy)
+    return (per_trip.groupBy(F.col("m.driver_id").alias("driver_id"),
+                             F.date_trunc("hour", F.col("m.event_time")).alias("match_hour"))
+            .agg(F.count(F.lit(1)).alias("matched"), F.sum("started").cast("bigint").alias("started"),
+                 F.count("c").alias("completed"), F.sum(busy).alias("busy_seconds"),
+                 F.avg(busy).alias("avg_busy_seconds"), F.sum("c.fare").alias("fare_total")))
+
+
 def trimmed_body(body: Column) -> Column:
     """Body text without surrounding white space and a leading byte-order mark."""
     return F.regexp_replace(body, r"^[\s\x{FEFF}]+|\s+$", "")

@@ -197,6 +197,12 @@ def trip_funnel_hourly(spark: SparkSession, tables: str, exclude_trip: str = CAN
                     "completion_rate")
 
 
+def driver_utilization(spark: SparkSession, tables: str) -> DataFrame:
+    """How drivers are used: per driver and match hour, trips matched,
+    started and completed, busy time from match to completion, and fares."""
+    return trips.driver_utilization(valid_events(validated(spark, tables)))
+
+
 def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid trip requests per UTC hour and zone (batch view of the window jobs)."""
     ev = valid_events(validated(spark, tables)).where(F.col("event_type") == "trip_requested")
@@ -381,6 +387,23 @@ SELECT request_hour, zone, requested, matched, started, completed, matched / req
 FROM f
 """
 
+DRIVER_UTILIZATION_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL}),
+t AS (SELECT trip_id,
+             arg_min({{'d': driver_id, 't': event_time}}, (event_time, "partition", "offset"))
+               FILTER (WHERE event_type = 'driver_matched' AND driver_id IS NOT NULL) AS m,
+             bool_or(event_type = 'trip_started') AS s,
+             arg_min({{'t': event_time, 'f': fare}}, (event_time, "partition", "offset"))
+               FILTER (WHERE event_type = 'trip_completed') AS c
+      FROM v GROUP BY trip_id),
+b AS (SELECT *, CASE WHEN epoch_us(c.t) >= epoch_us(m.t) THEN (epoch_us(c.t) - epoch_us(m.t)) / 1e6 END AS busy
+      FROM t WHERE m IS NOT NULL)
+SELECT m.d AS driver_id, date_trunc('hour', m.t) AS match_hour, count(*) AS matched,
+       count(*) FILTER (WHERE s) AS started, count(c) AS completed, sum(busy) AS busy_seconds,
+       avg(busy) AS avg_busy_seconds, sum(c.f) AS fare_total
+FROM b GROUP BY ALL
+"""
+
 TRIP_STATE_SQL = f"""
 WITH v AS ({VALID_TRIP_EVENTS_SQL})
 SELECT trip_id, w.t AS last_event_type, w.z AS zone, w.d AS driver_id, w.f AS fare,

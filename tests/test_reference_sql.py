@@ -63,6 +63,7 @@ CASES = [
     ("format_mismatch_audit", framed.format_mismatch_audit, framed.VALUE_KINDS_SQL),
     ("lifecycle_order_audit", trip_events.lifecycle_order_audit, trip_events.OUT_OF_ORDER_TRIPS_SQL),
     ("trip_funnel_hourly", trip_events.trip_funnel_hourly, trip_events.HOURLY_FUNNEL_SQL),
+    ("driver_utilization", trip_events.driver_utilization, trip_events.DRIVER_UTILIZATION_SQL),
     ("partition_skew_over_time", framed.partition_skew_over_time, framed.PARTITION_SKEW_SQL),
 ]
 
