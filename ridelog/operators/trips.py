@@ -162,6 +162,31 @@ def driver_utilization(events: DataFrame) -> DataFrame:
                  F.avg(busy).alias("avg_busy_seconds"), F.sum("c.fare").alias("fare_total")))
 
 
+def supply_gap(events: DataFrame, window: str = "15 minutes") -> DataFrame:
+    """Per zone and tumbling event-time window: trips requested and trips
+    matched to a driver, the unmatched difference and the match ratio.
+
+    Each trip counts once per stage, at its earliest event of that stage
+    (ties by partition and offset), in that event's zone and window. A
+    (trip, stage) aggregate first, then a (zone, window) aggregate; both
+    combine map-side.
+    """
+    pos = F.struct("event_time", "partition", "offset")
+    stage = (F.when(F.col("event_type") == "trip_requested", "requested")
+             .when((F.col("event_type") == "driver_matched") & F.col("driver_id").isNotNull(), "matched"))
+    first = (events.where(stage.isNotNull())
+             .groupBy("trip_id", stage.alias("stage"))
+             .agg(F.min_by(F.struct("zone", "event_time"), pos).alias("f")))
+    per = first.groupBy(F.col("f.zone").alias("zone"),
+                        F.window(F.col("f.event_time"), window).start.alias("window_start")).agg(
+        F.count_if(F.col("stage") == "requested").alias("requested"),
+        F.count_if(F.col("stage") == "matched").alias("matched"))
+    return per.select("zone", "window_start", "requested", "matched",
+                      (F.col("requested") - F.col("matched")).alias("unmatched"),
+                      F.when(F.col("requested") > 0, F.col("matched") / F.col("requested"))
+                      .alias("match_ratio"))
+
+
 def trimmed_body(body: Column) -> Column:
     """Body text without surrounding white space and a leading byte-order mark."""
     return F.regexp_replace(body, r"^[\s\x{FEFF}]+|\s+$", "")

@@ -203,6 +203,12 @@ def driver_utilization(spark: SparkSession, tables: str) -> DataFrame:
     return trips.driver_utilization(valid_events(validated(spark, tables)))
 
 
+def zone_supply_gap(spark: SparkSession, tables: str, window: str = "15 minutes") -> DataFrame:
+    """Under-served zones: per zone and 15-minute window, trips requested
+    against trips matched to a driver."""
+    return trips.supply_gap(valid_events(validated(spark, tables)), window)
+
+
 def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid trip requests per UTC hour and zone (batch view of the window jobs)."""
     ev = valid_events(validated(spark, tables)).where(F.col("event_type") == "trip_requested")
@@ -404,6 +410,21 @@ SELECT m.d AS driver_id, date_trunc('hour', m.t) AS match_hour, count(*) AS matc
 FROM b GROUP BY ALL
 """
 
+SUPPLY_GAP_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL}),
+f AS (SELECT trip_id, CASE WHEN event_type = 'trip_requested' THEN 'requested' ELSE 'matched' END AS stage,
+             arg_min({{'z': zone, 't': event_time}}, (event_time, "partition", "offset")) AS f
+      FROM v WHERE event_type = 'trip_requested' OR (event_type = 'driver_matched' AND driver_id IS NOT NULL)
+      GROUP BY ALL),
+p AS (SELECT f.z AS zone, time_bucket(INTERVAL 15 MINUTES, f.t) AS window_start,
+             count(*) FILTER (WHERE stage = 'requested') AS requested,
+             count(*) FILTER (WHERE stage = 'matched') AS matched
+      FROM f GROUP BY ALL)
+SELECT zone, window_start, requested, matched, requested - matched AS unmatched,
+       CASE WHEN requested > 0 THEN matched / requested END AS match_ratio
+FROM p
+"""
+
 TRIP_STATE_SQL = f"""
 WITH v AS ({VALID_TRIP_EVENTS_SQL})
 SELECT trip_id, w.t AS last_event_type, w.z AS zone, w.d AS driver_id, w.f AS fare,

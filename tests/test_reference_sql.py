@@ -64,6 +64,7 @@ CASES = [
     ("lifecycle_order_audit", trip_events.lifecycle_order_audit, trip_events.OUT_OF_ORDER_TRIPS_SQL),
     ("trip_funnel_hourly", trip_events.trip_funnel_hourly, trip_events.HOURLY_FUNNEL_SQL),
     ("driver_utilization", trip_events.driver_utilization, trip_events.DRIVER_UTILIZATION_SQL),
+    ("zone_supply_gap", trip_events.zone_supply_gap, trip_events.SUPPLY_GAP_SQL),
     ("partition_skew_over_time", framed.partition_skew_over_time, framed.PARTITION_SKEW_SQL),
 ]
 
