@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso
@@ -135,6 +135,20 @@ def funnel(events: DataFrame, bucket: Column | None = None, bucket_name: str = "
             .withColumn("completion_rate", F.col("completed") / F.col("requested")))
 
 
+def driver_trips(events: DataFrame) -> DataFrame:
+    """One row per matched trip: ``m`` (driver_id, event_time) of its earliest
+    driver_matched event with a driver, ``started`` (0/1) and ``c``
+    (event_time, fare) of its earliest completion, ties by partition and offset."""
+    pos = F.struct("event_time", "partition", "offset")
+    is_match = (F.col("event_type") == "driver_matched") & F.col("driver_id").isNotNull()
+    is_done = F.col("event_type") == "trip_completed"
+    return events.groupBy("trip_id").agg(
+        F.min_by(F.struct("driver_id", "event_time"), F.when(is_match, pos)).alias("m"),
+        F.max((F.col("event_type") == "trip_started").cast("int")).alias("started"),
+        F.min_by(F.struct("event_time", "fare"), F.when(is_done, pos)).alias("c"),
+    ).where(F.col("m").isNotNull())
+
+
 def driver_utilization(events: DataFrame) -> DataFrame:
     """Per driver and UTC hour of the match: trips matched, started and
     completed, busy seconds from match to completion, and completed fares.
@@ -145,14 +159,7 @@ def driver_utilization(events: DataFrame) -> DataFrame:
     One aggregate per trip, then one per (driver, hour): both combine
     map-side, so a busy driver or trip is pre-reduced before any shuffle.
     """
-    pos = F.struct("event_time", "partition", "offset")
-    is_match = (F.col("event_type") == "driver_matched") & F.col("driver_id").isNotNull()
-    is_done = F.col("event_type") == "trip_completed"
-    per_trip = events.groupBy("trip_id").agg(
-        F.min_by(F.struct("driver_id", "event_time"), F.when(is_match, pos)).alias("m"),
-        F.max((F.col("event_type") == "trip_started").cast("int")).alias("started"),
-        F.min_by(F.struct("event_time", "fare"), F.when(is_done, pos)).alias("c"),
-    ).where(F.col("m").isNotNull())
+    per_trip = driver_trips(events)
     busy = seconds_between(F.col("c.event_time"), F.col("m.event_time"))
     busy = F.when(busy >= 0, busy)
     return (per_trip.groupBy(F.col("m.driver_id").alias("driver_id"),
@@ -162,6 +169,35 @@ def driver_utilization(events: DataFrame) -> DataFrame:
                  F.avg(busy).alias("avg_busy_seconds"), F.sum("c.fare").alias("fare_total")))
 
 
+def driver_idle_gaps(events: DataFrame, block_seconds: int = 86400) -> DataFrame:
+    """Per driver: matched trips, and the idle time between a completion and
+    the driver's next match (trips in match order, ties by trip id). A gap
+    counts only when the previous trip completed at or before the next match.
+
+    Trips are ordered per (driver, day block); the last trip of the previous
+    non-empty block is carried in from a small per-block summary, so a very
+    busy driver is never ordered in one task.
+    """
+    t = driver_trips(events).select(
+        F.col("m.driver_id").alias("driver_id"), "trip_id",
+        F.col("m.event_time").alias("matched_at"), F.col("c.event_time").alias("completed_at"))
+    t = t.withColumn("_blk", F.floor(F.unix_seconds("matched_at") / block_seconds))
+    order = F.struct("matched_at", "trip_id")
+    w = Window.partitionBy("driver_id", "_blk").orderBy("matched_at", "trip_id")
+    wb = Window.partitionBy("driver_id").orderBy("_blk")
+    last = t.groupBy("driver_id", "_blk").agg(F.max_by(F.struct("completed_at"), order).alias("_l"))
+    last = last.withColumn("_carry", F.lag("_l").over(wb)).drop("_l")
+    t = t.withColumn("_prev_in", F.lag(F.struct("completed_at")).over(w)).join(
+        last, ["driver_id", "_blk"])
+    prev_done = F.coalesce(F.col("_prev_in"), F.col("_carry"))["completed_at"]
+    idle = seconds_between(F.col("matched_at"), prev_done)
+    t = t.withColumn("_idle", F.when(idle >= 0, idle))
+    return t.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count("_idle").alias("gaps"),
+        F.sum("_idle").alias("idle_seconds"), F.avg("_idle").alias("avg_idle_seconds"),
+        F.max("_idle").alias("max_idle_seconds"))
+
+
 def supply_gap(events: DataFrame, window: str = "15 minutes") -> DataFrame:
     """Per zone and tumbling event-time window: trips requested and trips
     matched to a driver, the unmatched difference and the match ratio.

@@ -209,6 +209,11 @@ def zone_supply_gap(spark: SparkSession, tables: str, window: str = "15 minutes"
     return trips.supply_gap(valid_events(validated(spark, tables)), window)
 
 
+def driver_idle_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """How long supply waits: per driver, time from a completion to the next match."""
+    return trips.driver_idle_gaps(valid_events(validated(spark, tables)))
+
+
 def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid trip requests per UTC hour and zone (batch view of the window jobs)."""
     ev = valid_events(validated(spark, tables)).where(F.col("event_type") == "trip_requested")
@@ -425,6 +430,24 @@ SELECT zone, window_start, requested, matched, requested - matched AS unmatched,
 FROM p
 """
 
+IDLE_GAPS_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL}),
+t AS (SELECT trip_id,
+             arg_min({{'d': driver_id, 't': event_time}}, (event_time, "partition", "offset"))
+               FILTER (WHERE event_type = 'driver_matched' AND driver_id IS NOT NULL) AS m,
+             arg_min(event_time, (event_time, "partition", "offset"))
+               FILTER (WHERE event_type = 'trip_completed') AS c
+      FROM v GROUP BY trip_id),
+g AS (SELECT m.d AS driver_id, m.t AS matched_at,
+             lag(c) OVER (PARTITION BY m.d ORDER BY m.t, trip_id) AS prev_done
+      FROM t WHERE m IS NOT NULL),
+i AS (SELECT driver_id, CASE WHEN prev_done <= matched_at
+                             THEN (epoch_us(matched_at) - epoch_us(prev_done)) / 1e6 END AS idle FROM g)
+SELECT driver_id, count(*) AS trips, count(idle) AS gaps, sum(idle) AS idle_seconds,
+       avg(idle) AS avg_idle_seconds, max(idle) AS max_idle_seconds
+FROM i GROUP BY driver_id
+"""
+
 TRIP_STATE_SQL = f"""
 WITH v AS ({VALID_TRIP_EVENTS_SQL})
 SELECT trip_id, w.t AS last_event_type, w.z AS zone, w.d AS driver_id, w.f AS fare,

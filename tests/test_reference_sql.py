@@ -2,6 +2,7 @@
 
 import pytest
 
+from ridelog.operators import trips as trip_ops
 from ridelog.plans import accounts, benchmarks, fares, framed, requests, trip_events
 from tests.oracle import assert_same, duck
 
@@ -65,6 +66,7 @@ CASES = [
     ("trip_funnel_hourly", trip_events.trip_funnel_hourly, trip_events.HOURLY_FUNNEL_SQL),
     ("driver_utilization", trip_events.driver_utilization, trip_events.DRIVER_UTILIZATION_SQL),
     ("zone_supply_gap", trip_events.zone_supply_gap, trip_events.SUPPLY_GAP_SQL),
+    ("driver_idle_gaps", trip_events.driver_idle_gaps, trip_events.IDLE_GAPS_SQL),
     ("partition_skew_over_time", framed.partition_skew_over_time, framed.PARTITION_SKEW_SQL),
 ]
 
@@ -83,3 +85,9 @@ def con(folder):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder, con, name, job, sql):
     assert_same(job(spark, folder), con, sql)
+
+
+def test_idle_gaps_in_small_blocks_match_reference_sql(spark, folder, con):
+    ev = trip_events.trip_event_ingest(spark, folder)
+    got = trip_ops.driver_idle_gaps(ev, block_seconds=600)
+    assert_same(got, con, trip_events.IDLE_GAPS_SQL)
