@@ -198,6 +198,26 @@ def driver_idle_gaps(events: DataFrame, block_seconds: int = 86400) -> DataFrame
         F.max("_idle").alias("max_idle_seconds"))
 
 
+def fare_trend(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per zone and UTC day of completion: completed trips, mean fare and
+    approximate median and 90th-percentile fare.
+
+    Each trip counts once, at its earliest completion with a fare (ties by
+    partition and offset). Percentiles use Spark's mergeable quantile sketch
+    (rank error at most n / ``accuracy``), so a busy zone is summarised by
+    partial aggregates instead of holding all its fares in one task.
+    """
+    pos = F.struct("event_time", "partition", "offset")
+    done = (F.col("event_type") == "trip_completed") & F.col("fare").isNotNull()
+    first = (events.where(done).groupBy("trip_id")
+             .agg(F.min_by(F.struct("zone", "event_time", "fare"), pos).alias("c")))
+    return first.groupBy(F.col("c.zone").alias("zone"),
+                         utc_date(F.col("c.event_time")).alias("completed_date")).agg(
+        F.count(F.lit(1)).alias("completed"), F.avg("c.fare").alias("fare_mean"),
+        F.percentile_approx("c.fare", 0.5, accuracy).alias("fare_median"),
+        F.percentile_approx("c.fare", 0.9, accuracy).alias("fare_p90"))
+
+
 def supply_gap(events: DataFrame, window: str = "15 minutes") -> DataFrame:
     """Per zone and tumbling event-time window: trips requested and trips
     matched to a driver, the unmatched difference and the match ratio.

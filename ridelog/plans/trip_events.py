@@ -214,6 +214,12 @@ def driver_idle_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return trips.driver_idle_gaps(valid_events(validated(spark, tables)))
 
 
+def zone_fare_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Pricing drift by area: per zone and day, completed trips with mean,
+    approximate median and 90th-percentile fare."""
+    return trips.fare_trend(valid_events(validated(spark, tables)))
+
+
 def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid trip requests per UTC hour and zone (batch view of the window jobs)."""
     ev = valid_events(validated(spark, tables)).where(F.col("event_type") == "trip_requested")

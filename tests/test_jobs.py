@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 import tempfile
 
 import pytest
@@ -208,3 +209,30 @@ def test_ingest_writes_one_dataset_by_outcome(spark, tables):
     assert dead.count() == trip_events.dead_letter_split(spark, tables).count()
     assert dead.where(F.col("category").isNull()).count() == 0
     assert counts.agg(F.sum("valid") + F.sum("invalid")).first()[0] == written.count()
+
+
+def test_fare_trend_percentiles_within_the_rank_bound(spark):
+    import duckdb
+    folder = tables_dir("sf0.1")
+    ev = trip_events.trip_event_ingest(spark, folder)
+    got = trip_events.zone_fare_trend(spark, folder).collect()
+    first = (ev.where((F.col("event_type") == "trip_completed") & F.col("fare").isNotNull())
+             .groupBy("trip_id").agg(F.min_by(F.struct("zone", "event_time", "fare"),
+                                              F.struct("event_time", "partition", "offset")).alias("c"))
+             .select("c.zone", F.date_format("c.event_time", "yyyy-MM-dd").alias("d"), "c.fare")
+             .toPandas())
+    con = duckdb.connect()
+    con.register("f", first)
+    assert len(got) == con.execute("SELECT count(DISTINCT (zone, d)) FROM f").fetchone()[0]
+    for r in got:
+        fares = sorted(x for (x,) in con.execute(
+            "SELECT fare FROM f WHERE zone = ? AND d = ?", [r["zone"], r["completed_date"]]).fetchall())
+        n = len(fares)
+        assert r["completed"] == n
+        assert abs(r["fare_mean"] - sum(fares) / n) < 1e-9
+        tol = math.ceil(n / 10000)
+        for p, v in ((0.5, r["fare_median"]), (0.9, r["fare_p90"])):
+            target = math.ceil(p * n)
+            below = sum(x < v for x in fares)
+            at_most = sum(x <= v for x in fares)
+            assert below - tol < target <= at_most + tol
