@@ -218,6 +218,36 @@ def fare_trend(events: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("c.fare", 0.9, accuracy).alias("fare_p90"))
 
 
+def repeat_riders(events: DataFrame, within_days: int = 7, block_seconds: int = 86400) -> DataFrame:
+    """Per zone and week (Monday start, UTC) of a request: requests, distinct
+    riders, riders with a later request within ``within_days`` days (any
+    zone), and their share.
+
+    Each trip counts once, at its earliest request event (ties by partition
+    and offset). A rider's requests are ordered per (rider, day block); the
+    first request of the next non-empty block is carried back from a small
+    per-block summary, so a very active rider is never ordered in one task.
+    """
+    pos = F.struct("event_time", "partition", "offset")
+    req = (events.where((F.col("event_type") == "trip_requested") & F.col("rider_id").isNotNull())
+           .groupBy("trip_id").agg(F.min_by(F.struct("rider_id", "zone", "event_time"), pos).alias("r"))
+           .select("trip_id", "r.rider_id", "r.zone", "r.event_time"))
+    req = req.withColumn("_blk", F.floor(F.unix_seconds("event_time") / block_seconds))
+    w = Window.partitionBy("rider_id", "_blk").orderBy("event_time", "trip_id")
+    wb = Window.partitionBy("rider_id").orderBy("_blk")
+    firsts = req.groupBy("rider_id", "_blk").agg(F.min("event_time").alias("_f"))
+    firsts = firsts.withColumn("_carry", F.lead("_f").over(wb)).drop("_f")
+    req = req.withColumn("_next_in", F.lead("event_time").over(w)).join(firsts, ["rider_id", "_blk"])
+    nxt = F.coalesce(F.col("_next_in"), F.col("_carry"))
+    again = F.coalesce(seconds_between(nxt, F.col("event_time")) <= within_days * 86400, F.lit(False))
+    per_rider = req.groupBy("zone", F.date_trunc("week", "event_time").alias("week_start"), "rider_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(again.cast("int")).alias("again"))
+    return (per_rider.groupBy("zone", "week_start")
+            .agg(F.sum("n").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("riders"),
+                 F.sum("again").cast("bigint").alias("repeat_riders"))
+            .withColumn("repeat_rate", F.col("repeat_riders") / F.col("riders")))
+
+
 def supply_gap(events: DataFrame, window: str = "15 minutes") -> DataFrame:
     """Per zone and tumbling event-time window: trips requested and trips
     matched to a driver, the unmatched difference and the match ratio.

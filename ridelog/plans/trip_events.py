@@ -220,6 +220,12 @@ def zone_fare_trend(spark: SparkSession, tables: str) -> DataFrame:
     return trips.fare_trend(valid_events(validated(spark, tables)))
 
 
+def rider_repeat_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention by area: per zone and week, the share of requesting riders
+    who request again within seven days."""
+    return trips.repeat_riders(valid_events(validated(spark, tables)))
+
+
 def hourly_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Valid trip requests per UTC hour and zone (batch view of the window jobs)."""
     ev = valid_events(validated(spark, tables)).where(F.col("event_type") == "trip_requested")
@@ -454,6 +460,20 @@ SELECT driver_id, count(*) AS trips, count(idle) AS gaps, sum(idle) AS idle_seco
 FROM i GROUP BY driver_id
 """
 
+REPEAT_RIDERS_SQL = f"""
+WITH v AS ({VALID_TRIP_EVENTS_SQL}),
+r AS (SELECT trip_id, arg_min({{'r': rider_id, 'z': zone, 't': event_time}}, (event_time, "partition", "offset")) AS x
+      FROM v WHERE event_type = 'trip_requested' AND rider_id IS NOT NULL GROUP BY trip_id),
+n AS (SELECT x.r AS rider_id, x.z AS zone, x.t AS t,
+             lead(x.t) OVER (PARTITION BY x.r ORDER BY x.t, trip_id) AS nt FROM r),
+p AS (SELECT zone, date_trunc('week', t) AS week_start, rider_id, count(*) AS n,
+             bool_or(nt IS NOT NULL AND epoch_us(nt) - epoch_us(t) <= 604800000000) AS again
+      FROM n GROUP BY ALL)
+SELECT zone, week_start, sum(n) AS requests, count(*) AS riders,
+       count(*) FILTER (WHERE again) AS repeat_riders, count(*) FILTER (WHERE again) / count(*) AS repeat_rate
+FROM p GROUP BY ALL
+"""
+
 TRIP_STATE_SQL = f"""
 WITH v AS ({VALID_TRIP_EVENTS_SQL})
 SELECT trip_id, w.t AS last_event_type, w.z AS zone, w.d AS driver_id, w.f AS fare,

@@ -67,6 +67,7 @@ CASES = [
     ("driver_utilization", trip_events.driver_utilization, trip_events.DRIVER_UTILIZATION_SQL),
     ("zone_supply_gap", trip_events.zone_supply_gap, trip_events.SUPPLY_GAP_SQL),
     ("driver_idle_gaps", trip_events.driver_idle_gaps, trip_events.IDLE_GAPS_SQL),
+    ("rider_repeat_rate", trip_events.rider_repeat_rate, trip_events.REPEAT_RIDERS_SQL),
     ("partition_skew_over_time", framed.partition_skew_over_time, framed.PARTITION_SKEW_SQL),
 ]
 
@@ -91,3 +92,9 @@ def test_idle_gaps_in_small_blocks_match_reference_sql(spark, folder, con):
     ev = trip_events.trip_event_ingest(spark, folder)
     got = trip_ops.driver_idle_gaps(ev, block_seconds=600)
     assert_same(got, con, trip_events.IDLE_GAPS_SQL)
+
+
+def test_repeat_riders_in_small_blocks_match_reference_sql(spark, folder, con):
+    ev = trip_events.trip_event_ingest(spark, folder)
+    got = trip_ops.repeat_riders(ev, block_seconds=900)
+    assert_same(got, con, trip_events.REPEAT_RIDERS_SQL)
