@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,33 +49,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and stream checkpoints.
 
     Uses the cluster's ``spark.checkpoint.dir`` when set. Only when it is unset
-    (a local session, as in tests) a fresh folder is made and registered.
+    (a local session, as in tests) a fresh folder on the session's default file
+    system is named and registered, so driver and executors see the same one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="ridelog-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    jvm = spark._jvm
+    fresh = jvm.org.apache.hadoop.fs.Path(f"/tmp/ridelog-{uuid.uuid4().hex}")
+    shared = fresh.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(fresh).toString()
+    spark.sparkContext.setCheckpointDir(shared)
+    spark.conf.set("spark.checkpoint.dir", shared)
+    return shared
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique sub-folder of the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+    """A sub-folder of the shared checkpoint folder that no other run can name."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def ship_by_value(*modules) -> None:
