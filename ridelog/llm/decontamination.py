@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -20,7 +19,7 @@ BLOCK_WORDS = 1_000_000
 #: Digits, small letters and all bytes outside ASCII make words; everything else parts them.
 _WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
-FOUND = "starts array<long>, ends array<long>, longest long, items array<string>"
+FOUND = "n_words long, starts array<long>, ends array<long>, longest long, items array<string>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -117,34 +116,38 @@ def _merged(starts, ends) -> tuple[list[int], list[int]]:
     return [int(s) for s, _ in out], [int(e) for _, e in out]
 
 
-def _scan(batches, block):
-    """One pass: add what this block of the benchmark has in common with each document."""
-    held = block.value
-    number = held["vocabulary"].get
-    for batch in batches:
-        ids, begins, at = [], [], 0
-        for text in batch["text"]:
-            words = words_of(text)
-            ids += [np.fromiter(map(number, words, repeat(0)), dtype=np.int32, count=len(words)), np.zeros(1, dtype=np.int32)]
-            begins.append(at)
-            at += len(words) + 1
-        begins = np.array(begins, dtype=np.int64)
-        batch["n_words"] = np.diff(np.r_[begins, at]) - 1
-        positions, suffixes = matches(np.concatenate(ids) if ids else np.empty(0, dtype=np.int32), held)
-        if len(positions):
-            starts, ends, owners = longest(positions, suffixes, held)
-            found = pd.DataFrame({"row": np.searchsorted(begins, starts, "right") - 1, "start": starts, "end": ends, "owner": owners})
-            columns = {c: batch[c].tolist() for c in ("starts", "ends", "longest", "items")}
-            for row, own in found.groupby("row"):
-                begin = int(begins[row])
-                columns["starts"][row], columns["ends"][row] = _merged([*columns["starts"][row], *(own["start"] - begin)],
-                                                                       [*columns["ends"][row], *(own["end"] - begin)])
-                columns["longest"][row] = max(columns["longest"][row], int((own["end"] - own["start"]).max()))
-                names = {held["names"][o] for o in own["owner"].unique()} - {None}
-                columns["items"][row] = sorted(names.union(columns["items"][row]))
-            for c, values in columns.items():
-                batch[c] = pd.Series(values, index=batch.index)
-        yield batch
+def scan_texts(texts: list[bytes], past: pd.DataFrame, block: dict) -> pd.DataFrame:
+    """Add what this block of the benchmark has in common with each text to what earlier blocks had."""
+    number = block["vocabulary"].get
+    ids, begins, at = [np.empty(0, dtype=np.int32)], [], 0
+    for text in texts:
+        words = words_of(text)
+        ids += [np.fromiter(map(number, words, repeat(0)), dtype=np.int32, count=len(words)), np.zeros(1, dtype=np.int32)]
+        begins.append(at)
+        at += len(words) + 1
+    begins = np.array(begins, dtype=np.int64)
+    columns = {c: past[c].tolist() for c in ("starts", "ends", "longest", "items")}
+    positions, suffixes = matches(np.concatenate(ids), block)
+    if len(positions):
+        starts, ends, owners = longest(positions, suffixes, block)
+        found = pd.DataFrame({"row": np.searchsorted(begins, starts, "right") - 1, "start": starts, "end": ends, "owner": owners})
+        for row, own in found.groupby("row"):
+            begin = int(begins[row])
+            columns["starts"][row], columns["ends"][row] = _merged([*columns["starts"][row], *(own["start"] - begin)],
+                                                                   [*columns["ends"][row], *(own["end"] - begin)])
+            columns["longest"][row] = max(columns["longest"][row], int((own["end"] - own["start"]).max()))
+            names = {block["names"][o] for o in own["owner"].unique()} - {None}
+            columns["items"][row] = sorted(names.union(columns["items"][row]))
+    return pd.DataFrame({"n_words": np.diff(np.r_[begins, at]) - 1, **columns})
+
+
+def scanner(block):
+    """One pass over the documents, as a function of the text and of what earlier passes found."""
+    @F.pandas_udf(FOUND)
+    def scan(texts: pd.Series, past: pd.DataFrame) -> pd.DataFrame:
+        return scan_texts(texts.tolist(), past, block.value)
+
+    return scan
 
 
 def _blocks(benchmark: DataFrame, window: int):
@@ -160,6 +163,19 @@ def _blocks(benchmark: DataFrame, window: int):
     yield test_block(held, window)
 
 
+def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` with a struct column ``_found``: what ``text`` shares with the benchmark."""
+    ship_by_value(common, sys.modules[__name__])
+    none = F.array().cast("array<long>")
+    found = docs.withColumn("_found", F.struct(
+        F.lit(0).cast("long").alias("n_words"), none.alias("starts"), none.alias("ends"),
+        F.lit(0).cast("long").alias("longest"), F.array().cast("array<string>").alias("items")))
+    for block in _blocks(benchmark, window):
+        scan = scanner(docs.sparkSession.sparkContext.broadcast(block))
+        found = found.withColumn("_found", scan(F.coalesce("text", F.lit("")).cast("binary"), "_found"))
+    return found
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Locate benchmark text in every document.
 
@@ -173,17 +189,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     Returns ``doc_id, n_words, starts, ends`` (word positions of matched spans), ``longest`` (words of the
     longest verbatim match) and ``items`` (ids as text, sorted).
     """
-    spark = docs.sparkSession
-    ship_by_value(common, sys.modules[__name__])
-    none = F.array().cast("array<long>")
-    found = docs.select(
-        F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-        F.lit(0).cast("long").alias("n_words"), none.alias("starts"), none.alias("ends"),
-        F.lit(0).cast("long").alias("longest"), F.array().cast("array<string>").alias("items"))
-    for block in _blocks(benchmark, window):
-        found = found.mapInPandas(partial(_scan, block=spark.sparkContext.broadcast(block)),
-                                  f"doc_id string, text binary, n_words long, {FOUND}")
-    return found.drop("text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return with_matches(texts, benchmark, window).select("doc_id", "_found.*")
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark text, with all their columns."""
+    return with_matches(docs, benchmark, window).where(F.size("_found.starts") == 0).drop("_found")
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
@@ -210,6 +210,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def distinct_documents(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One document of each near-duplicate group, the one with the least ``doc_id``, with all its columns.
+
+    Of rows that share a ``doc_id`` one stays. Rows without one stay, as nothing tells them apart.
+    """
+    groups = near_duplicates(docs, shingle, distance)
+    first = groups.where("doc_id = component_id").select("doc_id", F.lit(True).alias("_first")).distinct()
+    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
+    return (docs.join(first, "doc_id", "left").where("_first or doc_id is null")
+            .withColumn("_n", F.row_number().over(same_id)).where("_n = 1 or doc_id is null").select(*docs.columns))
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))

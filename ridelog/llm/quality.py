@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
@@ -151,12 +150,20 @@ def judge(text: bytes, model: dict, content_share: float = 0.5) -> tuple:
             failed, not failed and share >= content_share, share)
 
 
-def _judged(batches, model: dict):
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share"]
-    for batch in batches:
-        rows = pd.DataFrame([judge(text, model) for text in batch["text"]], columns=columns)
-        rows.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
-        yield rows
+JUDGED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+          "base_failed boolean, kept boolean, content_share double")
+
+
+def judgement(docs: DataFrame, labels: DataFrame) -> Column:
+    """The counts and the verdict on ``text`` as one struct column, with a labeller learnt from ``docs``."""
+    model = learn_lines(docs, labels)
+    names = [c.split()[0] for c in JUDGED.split(", ")]
+
+    @F.pandas_udf(JUDGED)
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([judge(text, model) for text in texts], columns=names)
+
+    return judged(F.coalesce("text", F.lit("")).cast("binary"))
 
 
 def _line_rows(batches):
@@ -191,11 +198,12 @@ def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept`` and
     ``content_share``.
     """
-    model = learn_lines(docs, labels)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInPandas(partial(_judged, model=model),
-                             "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                             "base_failed boolean, kept boolean, content_share double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), judgement(docs, labels).alias("_judged")).select("doc_id", "_judged.*")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with all their columns."""
+    return docs.where(judgement(docs, labels)["kept"])
 
 
 def judged_documents(spark: SparkSession, tables: str) -> DataFrame:

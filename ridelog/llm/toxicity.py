@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
@@ -131,16 +132,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> dict:
     return {"grams": grams, "weights": weights, "offset": offset}
 
 
-def _scored(batches, model: dict):
-    known, weights = _known(model["grams"]), model["weights"]
-    for batch in batches:
-        scores = []
-        for start in range(0, len(batch), 500):
-            texts = batch["text"].iloc[start:start + 500].tolist()
-            rows, features = text_grams(texts, known)
-            scores.append(sigmoid(np.bincount(rows, weights[features], len(texts)) + model["offset"]))
-        batch["score"] = np.concatenate(scores) if scores else np.empty(0)
-        yield batch.drop(columns="text")
+def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
+    """The toxicity score of ``text`` as a column, learnt from ``docs`` and ``labels``."""
+    model = learn_toxicity(docs, labels)
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known, weights = _known(model["grams"]), model["weights"]
+        for batch in batches:
+            scores = [np.empty(0)]
+            for start in range(0, len(batch), 500):
+                texts = batch.iloc[start:start + 500].tolist()
+                rows, features = text_grams(texts, known)
+                scores.append(sigmoid(np.bincount(rows, weights[features], len(texts)) + model["offset"]))
+            yield pd.Series(np.concatenate(scores))
+
+    return score(F.coalesce("text", F.lit("")).cast("binary"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -153,10 +160,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
 
     Returns ``doc_id, score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
     """
-    model = learn_toxicity(docs, labels)
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    scored = texts.mapInPandas(partial(_scored, model=model), "doc_id string, score double")
-    return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), toxicity(docs, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def civil_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score under ``threshold``, with all their columns."""
+    return docs.where(toxicity(docs, labels) < threshold)
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
