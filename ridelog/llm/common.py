@@ -57,6 +57,18 @@ def numbered(rows: DataFrame, group: str, order: list[str], position: str) -> Da
             .drop("_own", "_before", "_block"))
 
 
+def slices(texts: list, size: int = 1 << 22):
+    """Cut a batch into runs of texts of bounded total length: start and end of each; a longer text stands alone."""
+    start, held = 0, 0
+    for i, text in enumerate(texts):
+        if i > start and held + len(text) > size:
+            yield start, i
+            start, held = i, 0
+        held += len(text)
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def crc32(data: bytes) -> int:
     """Unsigned CRC-32."""
     return zlib.crc32(data)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
+from ridelog.llm.common import slices
 from ridelog.session import ship_by_value
 
 #: Test words that one pass over the documents looks for; a larger benchmark takes more passes.
@@ -145,7 +146,9 @@ def scanner(block):
     """One pass over the documents, as a function of the text and of what earlier passes found."""
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series, past: pd.DataFrame) -> pd.DataFrame:
-        return scan_texts(texts.tolist(), past, block.value)
+        every = texts.tolist()
+        parts = [scan_texts(every[a:b], past.iloc[a:b], block.value) for a, b in slices(every)]
+        return pd.concat(parts, ignore_index=True) if parts else scan_texts([], past, block.value)
 
     return scan
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
-from ridelog.llm.common import id_residue
+from ridelog.llm.common import id_residue, slices
 from ridelog.session import ship_by_value
 
 #: Labelled documents per language to learn from at most, characters of each, and in all.
@@ -21,8 +21,8 @@ SAMPLE_DOCUMENTS, SAMPLE_OF_EACH, SAMPLE_CHARS = 64, 1_000, 20_000
 SYMBOLS = 63
 #: Long texts are parsed in stretches, side by side; a stretch begins a new phrase.
 STRETCH = 1_024
-#: Characters parsed at a time.
-CHARS_AT_ONCE = 1 << 24
+#: Characters parsed at a time: a multiple of the stretch.
+PART_CHARS = 1 << 22
 
 
 def character_numbers(samples: list[str]) -> np.ndarray:
@@ -89,6 +89,16 @@ def parser_table(samples: dict[str, str]) -> dict:
 
 def phrase_counts(texts: list[str], model: dict) -> np.ndarray:
     """Phrases that each text falls into per language: the longest matches, one after the other."""
+    parts = [(row, text[at:at + PART_CHARS]) for row, text in enumerate(texts) for at in range(0, len(text), PART_CHARS)]
+    counts = np.zeros((len(model["languages"]), len(texts)))
+    for start, end in slices([part for _, part in parts], PART_CHARS):
+        found = _parse([part for _, part in parts[start:end]], model)
+        np.add.at(counts.T, [row for row, _ in parts[start:end]], found.T)
+    return counts
+
+
+def _parse(texts: list[str], model: dict) -> np.ndarray:
+    """Parse all texts side by side, one character of every stretch per step."""
     codes = model["numbers"][np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")].astype(np.int32)
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     stretches = -(-sizes // STRETCH)
@@ -106,17 +116,16 @@ def phrase_counts(texts: list[str], model: dict) -> np.ndarray:
         entry = table[state[:, :n] + codes[start[:n] + step]]
         phrases[:, :n] += entry & 1
         state[:, :n] = entry >> 1
-    return np.stack([np.bincount(owner, row, len(texts)) for row in phrases]) if len(phrases) else np.empty((0, len(texts)))
+    return np.array([np.bincount(owner, row, len(texts)) for row in phrases]).reshape(-1, len(texts))
 
 
 def _predicted(batches, model):
     held = model.value
     for batch in batches:
         texts = batch["text"].tolist()
-        ends = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
         languages, scores = [], []
-        for part in np.unique(ends):
-            own = [t.lower() for t, p in zip(texts, ends) if p == part]
+        for start, end in slices(texts):
+            own = [t.lower() for t in texts[start:end]]
             counts = phrase_counts(own, held)
             if not len(counts):
                 languages += ["und"] * len(own)

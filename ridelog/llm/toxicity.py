@@ -12,58 +12,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
-from ridelog.llm.common import id_residue, in_hash_order, sigmoid, stored
+from ridelog.llm.common import id_residue, in_hash_order, sigmoid, slices, stored
 from ridelog.session import ship_by_value
 
 #: N-gram lengths in bytes, and the bits of their hashes.
 GRAMS, HASH_BITS = (4, 5, 6), 22
 #: Labelled documents to learn from at most, and n-grams to keep.
 SAMPLE_DOCUMENTS, SAMPLE_GRAMS = 20_000, 8_192
+#: Bytes of text that are hashed at a time.
+PART_BYTES = 1 << 20
 _GAP = bytes(max(GRAMS))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ONE_SPACE = bytes(32 if b in common.SPACES or b in b".,;:!?\"'()" else b for b in range(256))
 
 
-def gram_hashes(texts: list[bytes]):
-    """For each n-gram length: the hash at every byte of all texts, and the text that the byte is in.
+def gram_hashes(parts: list[bytes]):
+    """For each n-gram length: the hashes in a run of text parts, and the part and place of each.
 
-    Zero bytes between texts are longer than any n-gram, so a text's hashes don't depend on its
-    neighbours.
+    Zero bytes between parts are longer than any n-gram; those that hold one are left out.
     """
-    parts = [b" " + text.lower().translate(_ONE_SPACE) + b" " + _GAP for text in texts]
-    ends = np.cumsum([len(p) for p in parts])
-    data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+    ends = np.cumsum([len(p) + len(_GAP) for p in parts])
+    data = np.frombuffer(_GAP.join([*parts, b""]), dtype=np.uint8)
     mixed = data.astype(np.uint64) + np.uint64(1)
     state = mixed
     for n in range(2, max(GRAMS) + 1):
         state = state[:-1] * _FACTOR + mixed[n - 1:]
         if n in GRAMS:
-            yield ((state ^ (state >> np.uint64(29))) * _FACTOR >> np.uint64(64 - HASH_BITS)).astype(np.int32), ends
+            at = np.flatnonzero((data[:1 - n] != 0) & (data[n - 1:] != 0))
+            hashes = (state ^ (state >> np.uint64(29))) * _FACTOR >> np.uint64(64 - HASH_BITS)
+            yield hashes.astype(np.int32)[at], at, ends
 
 
 def text_grams(texts: list[bytes], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of each text: rows and hashes, or with ``known`` (hash to feature, -1: none) features."""
-    if not texts:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    rows, grams = [], []
-    for hashes, ends in gram_hashes(texts):
-        if known is None:
-            at, own = np.arange(len(hashes)), hashes
-        else:
-            found = known[hashes]
-            at = np.flatnonzero(found >= 0)
-            own = found[at]
-        rows.append(np.searchsorted(ends, at, "right"))
-        grams.append(own)
-    pairs = np.unique(np.concatenate(rows).astype(np.int64) << 32 | np.concatenate(grams).astype(np.int64))
+    """Distinct n-grams of each text: rows and hashes, or with ``known`` (hash to feature, -1: none) features.
+
+    Long texts are cut into parts that overlap by less than the longest n-gram, and few parts are hashed
+    at a time.
+    """
+    parts, owners = [], []
+    for row, text in enumerate(texts):
+        text = b" " + text.lower().translate(_ONE_SPACE) + b" "
+        for at in range(0, len(text), PART_BYTES):
+            parts.append(text[at:at + PART_BYTES + max(GRAMS) - 1])
+            owners.append(row)
+    found = [np.empty(0, dtype=np.int64)]
+    for start, end in slices(parts, PART_BYTES):
+        own = np.array(owners[start:end])
+        for hashes, at, ends in gram_hashes(parts[start:end]):
+            if known is not None:
+                hashes = known[hashes]
+                at, hashes = at[hashes >= 0], hashes[hashes >= 0]
+            found.append(np.unique(own[np.searchsorted(ends, at, "right")] << 32 | hashes.astype(np.int64)))
+    pairs = np.unique(np.concatenate(found))
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _gram_counts(batches):
-    """Documents of each class that hold an n-gram, per batch of few documents."""
+    """Documents of each class that hold an n-gram, per slice of a batch."""
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.iloc[start:start + 500]
+        for start, end in slices(batch["text"].tolist()):
+            part = batch.iloc[start:end]
             rows, grams = text_grams(part["text"].tolist())
             toxic = part["toxic"].to_numpy()[rows] == 1
             found, place = np.unique(grams, return_inverse=True)
@@ -80,8 +88,8 @@ def _known(grams: np.ndarray) -> np.ndarray:
 def _feature_rows(batches, grams: np.ndarray):
     known = _known(grams)
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.iloc[start:start + 500]
+        for start, end in slices(batch["text"].tolist()):
+            part = batch.iloc[start:end]
             rows, features = text_grams(part["text"].tolist(), known)
             bounds = np.searchsorted(rows, np.arange(len(part) + 1))
             yield pd.DataFrame({"toxic": part["toxic"].to_numpy(), "features": [features[a:b] for a, b in zip(bounds, bounds[1:])]})
@@ -141,8 +149,9 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
         known, weights = _known(model["grams"]), model["weights"]
         for batch in batches:
             scores = [np.empty(0)]
-            for start in range(0, len(batch), 500):
-                texts = batch.iloc[start:start + 500].tolist()
+            every = batch.tolist()
+            for start, end in slices(every):
+                texts = every[start:end]
                 rows, features = text_grams(texts, known)
                 scores.append(sigmoid(np.bincount(rows, weights[features], len(texts)) + model["offset"]))
             yield pd.Series(np.concatenate(scores))
