@@ -78,9 +78,12 @@ def parser_table(samples: dict[str, str]) -> dict:
     for text in samples.values():
         codes = numbers[np.array([ord(c) for c in text], dtype=np.int64)].tolist() if text else []
         table = suffix_automaton(codes, SYMBOLS + 1)
-        root = np.where(table[0] < 0, 0, table[0])
+        # A character that the language lacks is a phrase of its own: it leads to an added state that only ends.
+        root = np.where(table[0] < 0, len(table), table[0])
+        table = np.vstack([table, np.full_like(table[:1], -1)])
         ended = table < 0
-        tables.append(((np.where(ended, root, table) + states) * (SYMBOLS + 1) * 2 + ended).astype(np.int32))
+        ended[0] = False
+        tables.append(((np.where(table < 0, root, table) + states) * (SYMBOLS + 1) * 2 + ended).astype(np.int32))
         roots.append(states * (SYMBOLS + 1))
         states += len(table)
     return {"languages": list(samples), "numbers": numbers, "roots": np.array(roots, dtype=np.int32),
