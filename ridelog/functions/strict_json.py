@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelog.functions.rules import empty_errors, collect_errors, fail_if, full_match, violation
 
 # Zoned ISO-8601 instant: date, T, time with optional fraction, then Z or an offset.
-ZONED_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
+ZONED_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})"
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,18 @@ def _path(name: str) -> str:
     return f"$['{name}']"
 
 
+def one_json(text: Column) -> Column:
+    """The variant value of text that is exactly one JSON value, else null.
+
+    Spark's parser ignores what follows a value. Text after it breaks at least one of an array and an
+    object built around the text, or gives the array a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def token_type(v: Column, name: str) -> Column:
     """JSON type of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
     OBJECT<..>, ARRAY<..>, VOID (an explicit null), or SQL null when absent."""
@@ -132,7 +144,7 @@ def _stages(contract: JsonContract, whole_location: str, prefix: str):
     key = (id(sc), contract, whole_location, prefix)
     if key in _STAGE_CACHE:
         return _STAGE_CACHE[key]
-    parse = [F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_v"),
+    parse = [F.when(F.col("_utf8"), one_json(F.col("_text"))).alias("_v"),
              F.when(F.col("_utf8"), F.json_object_keys("_text")).alias("_keys")]
     typed_cols = []
     for rule in contract.fields:

@@ -2,8 +2,7 @@
 then an Avro body written with that schema.
 
 Frame headers are parsed with Spark expressions. Each row's writer schema is
-looked up in the schema registry (a small table, collected once after a size
-check), and bodies are decoded in Arrow batches by a pandas UDF.
+looked up in the schema registry (metadata, read once per job), and bodies are decoded in Arrow batches by a pandas UDF.
 """
 
 from __future__ import annotations
@@ -18,11 +17,10 @@ from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType, In
                                LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from ridelog.functions.strict_json import one_json
 from ridelog.functions import avro
 from ridelog.session import ship_by_value
 
-MAX_REGISTRY_ROWS = 100_000
-
 
 def magic_byte(value: Column) -> Column:
     """First byte as a signed integer."""
@@ -58,20 +56,16 @@ def value_kind(value: Column) -> Column:
     """null, json (UTF-8 text that parses as one JSON value), framed (five or
     more bytes starting with byte 0) or unreadable, checked in that order."""
     text = value.cast("string")
-    is_json = F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull()
+    is_json = F.is_valid_utf8(text) & one_json(text).isNotNull()
     is_framed = (F.length(value) >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
     return (F.when(value.isNull(), "null").when(is_json, "json")
             .when(is_framed, "framed").otherwise("unreadable"))
 
 
 def registry_schemas(registry: DataFrame, subject: str) -> dict[int, str]:
-    """Schema definitions registered under ``subject``, by id (size-checked)."""
+    """Schema definitions registered under ``subject``, by id."""
     rows = registry.where(F.col("subject") == subject).select("schema_id", "definition")
-    n = rows.count()
-    if n > MAX_REGISTRY_ROWS:
-        raise RuntimeError(f"{n} schemas under {subject}; refusing to collect more than "
-                           f"{MAX_REGISTRY_ROWS}")
-    return {int(r["schema_id"]): r["definition"] for r in rows.collect()}
+    return {int(r["schema_id"]): r["definition"] for r in rows.toLocalIterator()}
 
 
 def _flat_name(path: tuple[str, ...]) -> str:
@@ -94,10 +88,25 @@ def _rebuild(struct: StructType, prefix=()) -> list[Column]:
         if isinstance(f.dataType, StructType):
             cols.append(F.struct(*_rebuild(f.dataType, prefix + (f.name,))).alias(f.name))
         else:
-            cols.append(F.col(f"_d.{_flat_name(prefix + (f.name,))}").alias(f.name))
+            name = _flat_name(prefix + (f.name,))
+            value = F.col(f"_d.{name}")
+            if isinstance(f.dataType, DoubleType):
+                value = F.when(F.col(f"_d.{name}__nan"), float("nan")).otherwise(value)
+            cols.append(value.alias(f.name))
     return cols
 
 
+#: The last millisecond that pandas times reach (year 2262).
+LAST_MILLISECOND = 9_223_372_036_854
+
+
+def _at(record, path: tuple[str, ...]):
+    """A nested field of a decoded record, or None."""
+    for part in path:
+        record = record.get(part) if isinstance(record, dict) else None
+    return record
+
+
 def decode_bodies(records: DataFrame, schemas: dict[int, str], target: StructType,
                   value: str = "value") -> DataFrame:
     """Decode framed values into ``target`` columns, resolving writer schemas by id.
@@ -109,8 +118,11 @@ def decode_bodies(records: DataFrame, schemas: dict[int, str], target: StructTyp
     ship_by_value(avro, sys.modules[__name__])
     parsed = {k: avro.parse_schema(v) for k, v in schemas.items()}
     leaves = _leaves(target)
+    # pandas turns NaN into null on the way back, so NaN travels as a flag of its own.
+    doubles = [_flat_name(p) for p, t in leaves if isinstance(t, DoubleType)]
     out_schema = StructType(
-        [StructField(_flat_name(p), t) for p, t in leaves] + [StructField("_bad", BooleanType())])
+        [StructField(_flat_name(p), t) for p, t in leaves] + [StructField("_bad", BooleanType())]
+        + [StructField(f"{name}__nan", BooleanType()) for name in doubles])
     timestamp_paths = {p for p, t in leaves if t.typeName() == "timestamp"}
 
     @F.pandas_udf(out_schema)
@@ -124,16 +136,19 @@ def decode_bodies(records: DataFrame, schemas: dict[int, str], target: StructTyp
                     rec = avro.decode(bytes(b), parsed[int(s)])
                 except (ValueError, UnicodeDecodeError, IndexError):
                     rec = None
+            if rec is not None and any(abs(x) > LAST_MILLISECOND for p in timestamp_paths
+                                       if isinstance(x := _at(rec, p), int)):
+                rec = None
             bad.append(rec is None)
             for p, _ in leaves:
-                x = rec
-                for part in p:
-                    x = x.get(part) if isinstance(x, dict) else None
+                x = _at(rec, p)
                 if p in timestamp_paths and x is not None:
                     x = pd.Timestamp(int(x), unit="ms", tz="UTC")
                 cols[_flat_name(p)].append(x)
         frame_out = pd.DataFrame(cols)
         frame_out["_bad"] = bad
+        for name in doubles:
+            frame_out[f"{name}__nan"] = [isinstance(x, float) and x != x for x in cols[name]]
         return frame_out
 
     v = F.col(value)
@@ -157,7 +172,8 @@ def decode_bodies(records: DataFrame, schemas: dict[int, str], target: StructTyp
 def encode_bodies(df: DataFrame, definition: str, fields: list[str]) -> Column:
     """Avro body of each row's ``fields`` under the schema ``definition``.
 
-    Timestamps are written as epoch milliseconds.
+    Timestamps are written as epoch milliseconds. Nulls are marked beside the
+    values, as pandas cannot tell a null number from NaN.
     """
     ship_by_value(avro, sys.modules[__name__])
     schema = avro.parse_schema(definition)
@@ -167,8 +183,9 @@ def encode_bodies(df: DataFrame, definition: str, fields: list[str]) -> Column:
         out = []
         for rec in rows.to_dict("records"):
             clean = {}
-            for k, x in rec.items():
-                if x is None or (isinstance(x, float) and pd.isna(x) and k != "fare"):
+            for k in fields:
+                x = rec[k]
+                if rec[f"{k}__null"]:
                     x = None
                 elif isinstance(x, pd.Timestamp):
                     x = int(x.value // 1_000_000)
@@ -178,7 +195,8 @@ def encode_bodies(df: DataFrame, definition: str, fields: list[str]) -> Column:
             out.append(avro.encode(clean, schema))
         return pd.Series(out)
 
-    return encode_udf(F.struct(*[F.col(f) for f in fields]))
+    return encode_udf(F.struct(*[F.col(f) for f in fields],
+                               *[F.col(f).isNull().alias(f"{f}__null") for f in fields]))
 
 
 ORDER_TARGET = StructType([

@@ -221,18 +221,22 @@ def run_counts(log: DataFrame, run: str) -> DataFrame:
 def stream_fingerprint(log: DataFrame, block: int = 4096) -> DataFrame:
     """Order-sensitive SHA-256 digest per (topic, partition).
 
-    Each record contributes SHA-256(key, 0x00, value, newline). Digests are
-    chained in offset order inside blocks of ``block`` offsets, block digests
-    inside super-blocks, and super-block digests per partition, so no level
-    gathers more than a bounded list except the last (partition records /
-    block^2 entries). Equal streams give equal digests; a changed, missing,
-    extra or reordered record changes the digest.
+    Each record contributes SHA-256 of its key and value, each after its length
+    (``-`` for null), so null, empty and shifted bytes differ. Digests are
+    chained in order inside blocks of ``block`` records, block digests inside
+    super-blocks, and super-block digests per partition, so no level gathers
+    more than a bounded list except the last (partition records / block^2
+    entries). Blocks go by position, not offset: equal streams give equal
+    digests wherever they lie; a changed, missing, extra or reordered record
+    changes the digest.
     """
     recs = distinct_records(log.select(*COORDINATE, "key", "value"))
-    line = F.concat(F.coalesce(F.col("key"), F.lit(b"")), F.unhex(F.lit("00")),
-                    F.coalesce(F.col("value"), F.lit(b"")), F.unhex(F.lit("0A")))
-    h = recs.select("topic", "partition", "offset", F.sha2(line, 256).alias("h"),
-                    F.floor(F.col("offset") / block).alias("b1"))
+    part = lambda c: F.concat(F.encode(F.coalesce(F.octet_length(c).cast("string"), F.lit("-")), "UTF-8"),
+                              F.lit(b":"), F.coalesce(F.col(c), F.lit(b"")))
+    hashed = recs.select("topic", "partition", "offset", F.sha2(F.concat(part("key"), part("value")), 256).alias("h"),
+                         F.floor(F.col("offset") / DEFAULT_BLOCK).alias("_blk"))
+    h = dense_positions(hashed, ["topic", "partition"], ["offset"], ["_blk"], "position").withColumn(
+        "b1", F.floor(F.col("position") / block))
 
     def chain(df, group, order):
         return df.groupBy(*group).agg(
@@ -241,7 +245,7 @@ def stream_fingerprint(log: DataFrame, block: int = 4096) -> DataFrame:
             *group, F.sha2(F.concat_ws("", F.transform("_l", lambda x: x["h"])), 256).alias("h"),
             "_n")
 
-    l1 = chain(h, ["topic", "partition", "b1"], "offset").withColumn(
+    l1 = chain(h, ["topic", "partition", "b1"], "position").withColumn(
         "b2", F.floor(F.col("b1") / block))
     counts = h.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
     l2 = chain(l1, ["topic", "partition", "b2"], "b1")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.functions.strict_json import FieldRule, JsonContract, apply_strict
+from ridelog.functions.strict_json import FieldRule, JsonContract, apply_strict, one_json
 from ridelog.operators.trip_contract import ZONES
 from ridelog.operators.trips import trimmed_body
 
@@ -57,7 +57,7 @@ def ingest_requests(lines: DataFrame, contract: JsonContract | None = None) -> D
 def run_lines(lines: DataFrame, run_id: str) -> DataFrame:
     """Lines whose trimmed body is a JSON object with this exact string run_id,
     with the sequence number when it is a JSON integer."""
-    v = F.try_parse_json(trimmed_body(F.col("body")))
+    v = one_json(trimmed_body(F.col("body")))
 
     def typ(name):
         return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))

@@ -146,10 +146,14 @@ def valid_events(validated: DataFrame) -> DataFrame:
 
 
 def error_category(errors: Column) -> Column:
-    """Dead-letter category: the first failing class in contract order."""
+    """Dead-letter category: the first failing class in contract order.
+
+    Only a record without a value is a missing value; a field that is absent is a bad field.
+    """
     ranks = {t: i for i, (t, _) in enumerate(CATEGORY_OF_TYPE)}
     mapping = F.create_map(*[x for t, i in ranks.items() for x in (F.lit(t), F.lit(i))])
-    best = F.array_min(F.transform(errors, lambda e: mapping[e["type"]]))
+    best = F.array_min(F.transform(errors, lambda e: F.when(
+        (e["type"] == "missing") & (e["location"] != "value"), ranks["pattern"]).otherwise(mapping[e["type"]])))
     names = F.array(*[F.lit(c) for _, c in CATEGORY_OF_TYPE])
     return F.element_at(names, best + 1)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelog.functions.strict_json import one_json
 from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso
 
 JSON_FIELD_ORDER = ["trip_id", "event_type", "rider_id", "event_time", "zone", "driver_id", "fare"]
@@ -55,7 +56,7 @@ def key_agreement(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object with a string trip_id, and whether
     the key bytes equal that trip id's UTF-8 (a null key disagrees)."""
     text = F.col("value").cast("string")
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    v = one_json(F.when(F.is_valid_utf8(text), text))
     tid_type = F.schema_of_variant(F.try_variant_get(v, "$.trip_id", "variant"))
     tid = F.try_variant_get(v, "$.trip_id", "string")
     return (records.select("topic", "partition", "offset", "key",
@@ -252,21 +253,20 @@ def supply_gap(events: DataFrame, window: str = "15 minutes") -> DataFrame:
     """Per zone and tumbling event-time window: trips requested and trips
     matched to a driver, the unmatched difference and the match ratio.
 
-    Each trip counts once per stage, at its earliest event of that stage
-    (ties by partition and offset), in that event's zone and window. A
-    (trip, stage) aggregate first, then a (zone, window) aggregate; both
+    Each trip counts once, in the zone and window of its earliest request
+    (ties by partition and offset); it is matched if a driver was ever matched
+    to it. A per-trip aggregate first, then a (zone, window) aggregate; both
     combine map-side.
     """
     pos = F.struct("event_time", "partition", "offset")
-    stage = (F.when(F.col("event_type") == "trip_requested", "requested")
-             .when((F.col("event_type") == "driver_matched") & F.col("driver_id").isNotNull(), "matched"))
-    first = (events.where(stage.isNotNull())
-             .groupBy("trip_id", stage.alias("stage"))
-             .agg(F.min_by(F.struct("zone", "event_time"), pos).alias("f")))
-    per = first.groupBy(F.col("f.zone").alias("zone"),
-                        F.window(F.col("f.event_time"), window).start.alias("window_start")).agg(
-        F.count_if(F.col("stage") == "requested").alias("requested"),
-        F.count_if(F.col("stage") == "matched").alias("matched"))
+    requested = F.col("event_type") == "trip_requested"
+    matched = (F.col("event_type") == "driver_matched") & F.col("driver_id").isNotNull()
+    trips = events.groupBy("trip_id").agg(
+        F.min_by(F.when(requested, F.struct("zone", "event_time")), F.when(requested, pos)).alias("f"),
+        F.max(matched).alias("matched"))
+    per = trips.where(F.col("f").isNotNull()).groupBy(
+        F.col("f.zone").alias("zone"), F.window(F.col("f.event_time"), window).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("requested"), F.count_if("matched").alias("matched"))
     return per.select("zone", "window_start", "requested", "matched",
                       (F.col("requested") - F.col("matched")).alias("unmatched"),
                       F.when(F.col("requested") > 0, F.col("matched") / F.col("requested"))
@@ -280,7 +280,7 @@ def trimmed_body(body: Column) -> Column:
 
 def expected_trip_keys(lines: DataFrame) -> DataFrame:
     """Distinct keys ``trip_`` + the digits of each request_id in JSON bodies."""
-    v = F.try_parse_json(trimmed_body(F.col("body")))
+    v = one_json(trimmed_body(F.col("body")))
     rid = F.when(F.schema_of_variant(F.try_variant_get(v, "$.request_id", "variant")) == "STRING",
                  F.try_variant_get(v, "$.request_id", "string"))
     digits = F.regexp_extract(rid, r"\Arequest_([0-9]{10})\z", 1)

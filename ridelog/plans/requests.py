@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.functions.strict_json import one_json
 from ridelog.operators import requests as R
 from ridelog.operators.trips import trimmed_body
 from ridelog.operators.logs import first_per_key
@@ -59,7 +60,7 @@ def stage_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     per key). ``agree`` is true when all four match.
     """
     lines = _lines(spark, tables)
-    v = F.try_parse_json(trimmed_body(F.col("body")))
+    v = one_json(trimmed_body(F.col("body")))
     rid = F.when(F.schema_of_variant(F.try_variant_get(v, "$.run_id", "variant")) == "STRING",
                  F.try_variant_get(v, "$.run_id", "string"))
     requested = (lines.select(rid.alias("run_id")).where(F.col("run_id").isNotNull())
@@ -108,7 +109,7 @@ e AS (
       CASE WHEN NOT coalesce(t_rider = 'VARCHAR' AND regexp_full_match(rider_id, 'rider_[0-9]{8}'), false)
            THEN 'rider_id' END,
       CASE WHEN NOT coalesce(t_at = 'VARCHAR' AND regexp_full_match(at_text,
-           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})')
            AND TRY_CAST(at_text AS TIMESTAMPTZ) IS NOT NULL, false) THEN 'requested_at' END,
       CASE WHEN NOT coalesce(t_zone = 'VARCHAR' AND zone IN ('north', 'south', 'west'), false) THEN 'zone' END
     ], lambda x: x IS NOT NULL), list_filter(ks, lambda k: k NOT IN ('run_id', 'sequence_number',

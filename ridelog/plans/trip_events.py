@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.functions.identifiers import safe_identifier
-from ridelog.functions.strict_json import ZONED_TIME
+from ridelog.functions.strict_json import ZONED_TIME, one_json
 from ridelog.functions.rules import full_match
 from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso, weekday_name
 from ridelog.operators import logs, trips
@@ -146,7 +146,7 @@ def utc_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Zoned event-time text rendered as UTC ISO text ending in Z."""
     recs = distinct_records(_log(spark, tables, TRIP_TOPIC).select(*COORDINATE, "value"))
     text = F.col("value").cast("string")
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    v = one_json(F.when(F.is_valid_utf8(text), text))
     t = F.when(F.schema_of_variant(F.try_variant_get(v, "$.event_time", "variant")) == "STRING",
                F.try_variant_get(v, "$.event_time", "string"))
     ts = F.when(full_match(t, ZONED_TIME), F.try_to_timestamp(t))
@@ -345,7 +345,7 @@ v AS (
     AND t_type = 'VARCHAR' AND event_type IN ('trip_requested', 'driver_matched', 'trip_started', 'trip_completed')
     AND t_rider = 'VARCHAR' AND regexp_full_match(rider_id, 'rider_[0-9]{{8}}')
     AND t_time = 'VARCHAR'
-    AND regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+    AND regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
     AND TRY_CAST(time_text AS TIMESTAMPTZ) IS NOT NULL
     AND t_zone = 'VARCHAR' AND zone IN ('north', 'south', 'west')
     AND (coalesce(t_driver, 'NULL') = 'NULL' OR (t_driver = 'VARCHAR' AND regexp_full_match(driver_id, 'driver_[0-9]{{7}}')))
@@ -429,14 +429,14 @@ FROM b GROUP BY ALL
 
 SUPPLY_GAP_SQL = f"""
 WITH v AS ({VALID_TRIP_EVENTS_SQL}),
-f AS (SELECT trip_id, CASE WHEN event_type = 'trip_requested' THEN 'requested' ELSE 'matched' END AS stage,
-             arg_min({{'z': zone, 't': event_time}}, (event_time, "partition", "offset")) AS f
-      FROM v WHERE event_type = 'trip_requested' OR (event_type = 'driver_matched' AND driver_id IS NOT NULL)
-      GROUP BY ALL),
+f AS (SELECT trip_id,
+             arg_min({{'z': zone, 't': event_time}}, (event_time, "partition", "offset"))
+               FILTER (WHERE event_type = 'trip_requested') AS f,
+             bool_or(event_type = 'driver_matched' AND driver_id IS NOT NULL) AS m
+      FROM v GROUP BY trip_id),
 p AS (SELECT f.z AS zone, time_bucket(INTERVAL 15 MINUTES, f.t) AS window_start,
-             count(*) FILTER (WHERE stage = 'requested') AS requested,
-             count(*) FILTER (WHERE stage = 'matched') AS matched
-      FROM f GROUP BY ALL)
+             count(*) AS requested, count(*) FILTER (WHERE m) AS matched
+      FROM f WHERE f IS NOT NULL GROUP BY ALL)
 SELECT zone, window_start, requested, matched, requested - matched AS unmatched,
        CASE WHEN requested > 0 THEN matched / requested END AS match_ratio
 FROM p
@@ -529,7 +529,7 @@ e AS (SELECT "partition", "offset", json_extract_string(doc, '$.event_time') AS
       WHERE json_type(doc, '$.event_time') = 'VARCHAR'),
 p AS (SELECT *, TRY_CAST(event_time_text AS TIMESTAMPTZ) AS ts FROM e
       WHERE regexp_full_match(event_time_text,
-        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})'))
+        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})'))
 SELECT "partition", "offset", event_time_text,
        CASE WHEN epoch_ms(ts) % 1000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%SZ')
             ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') END AS utc_text

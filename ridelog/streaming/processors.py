@@ -95,33 +95,38 @@ def read_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 
 def bounded_passes(spark: SparkSession, log: DataFrame, schemas: dict[int, str], out: str,
-                   group_id: str, passes: int = 3, max_passes: int = 1000) -> DataFrame:
+                   group_id: str, passes: int = 3) -> DataFrame:
     """Run the order metric job as bounded passes of one group.
 
     Each pass resumes at the group's committed offsets (earliest where none),
     takes at most ceil(partition records / passes) records per partition in
-    offset order, writes its output tagged with the pass number, then commits.
-    Returns the union of every pass's output.
+    offset order, writes its output to the pass's own folder, then commits
+    the offsets under the pass's number. A run that stopped between the two
+    leaves a folder that the next run overwrites, so each record appears once.
+    Passes go on until nothing is left. Returns every pass's output.
     """
     recs = distinct_records(log.select(*COORDINATE, "key", "value"))
     per_part = recs.groupBy("topic", "partition").agg(
         F.ceil(F.count(F.lit(1)) / passes).alias("_cap"))
     progress_path = f"{out}/progress"
-    for n in range(1, max_passes + 1):
-        pos = group_positions(read_progress(spark, progress_path), group_id).drop("group_id")
+    while True:
+        progress = read_progress(spark, progress_path).where(F.col("group_id") == group_id)
+        done = progress.agg(F.max(F.regexp_extract("member_id", r"^pass-(\d+)$", 1).try_cast("int"))).first()[0]
+        n = (done or 0) + 1
+        pos = group_positions(progress, group_id).drop("group_id")
         todo = (recs.join(pos, ["topic", "partition"], "left")
                 .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                 .drop("position"))
         todo = todo.withColumn("_blk", F.floor(F.col("offset") / (1 << 20)))
         numbered = dense_positions(todo, ["topic", "partition"], ["offset"], ["_blk"], "_pos")
-        chunk = (numbered.join(F.broadcast(per_part), ["topic", "partition"])
+        chunk = (numbered.join(per_part, ["topic", "partition"])
                  .where(F.col("_pos") < F.col("_cap")).drop("_pos", "_cap")).cache()
         if chunk.isEmpty():
             chunk.unpersist()
             break
         metrics, _ = derive_order_metrics(chunk, schemas)
-        metrics.withColumn("pass", F.lit(n)).write.mode("append").parquet(f"{out}/passes")
-        append_progress(chunk, group_id, progress_path)
+        metrics.write.mode("overwrite").parquet(f"{out}/passes/pass={n}")
+        append_progress(chunk, group_id, progress_path, member=f"pass-{n}")
         chunk.unpersist()
     return spark.read.parquet(f"{out}/passes")
 

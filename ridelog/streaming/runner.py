@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT = 1800
-
 # Spark's built-in RocksDB state store keeps keyed stream state (dedup keys,
 # window counts, timers) off the JVM heap and checkpoints only changes, so
 # state can outgrow executor memory. A provider the cluster already set wins.
@@ -30,12 +28,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def run_available(stream: DataFrame, checkpoint: str,
                   batch_fn: Callable[[DataFrame, int], None] | None = None,
                   output_mode: str = "append", path: str | None = None, fmt: str = "parquet",
-                  timeout: int = DEFAULT_TIMEOUT, name: str | None = None) -> StreamingQuery:
+                  timeout: int | None = None, name: str | None = None) -> StreamingQuery:
     """Process everything available now, then stop.
 
     Either ``batch_fn`` (a ``foreachBatch`` function) or a file sink ``path``
     receives the output. Progress lives in ``checkpoint``; a rerun with the
-    same checkpoint continues after the last committed micro-batch.
+    same checkpoint continues after the last committed micro-batch. It waits as long
+    as the stream takes unless ``timeout`` (seconds) is given.
     """
     use_rocksdb_state(stream.sparkSession)
     w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
@@ -48,8 +47,9 @@ def run_available(stream: DataFrame, checkpoint: str,
     else:
         raise ValueError("give batch_fn or path")
     q = w.trigger(availableNow=True).start()
-    finished = q.awaitTermination(timeout)
-    if not finished:
+    if timeout is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout):
         q.stop()
         raise TimeoutError(f"stream {name or q.id} did not finish in {timeout}s")
     if q.exception() is not None:

@@ -12,13 +12,14 @@ from ridelog.streaming.runner import read_upserted, run_available, upsert_batche
 
 
 def valid_event_stream(spark: SparkSession, log_path: str, topic: str = "trip-events",
-                       copy_delay: str = "1 day", lateness: str | None = None) -> DataFrame:
+                       copy_delay: str | None = None, lateness: str | None = None) -> DataFrame:
     """Valid trip events from a landed log read as a stream.
 
     Landed copies share coordinate, record timestamp and event time, so
-    de-duplication keys on them under a watermark: on the record timestamp
-    (state expires ``copy_delay`` after a record), or, when ``lateness`` is
-    given, on event time, which also bounds downstream window state.
+    de-duplication keys on them. Every record counts, however late it lands,
+    and the keys are kept in the state store. To bound that state, give
+    ``copy_delay`` (a watermark on the record timestamp) or ``lateness`` (one on
+    event time, which also bounds window state): rows later than that are dropped.
     """
     raw = read_log_stream(spark, log_path, topic).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "headers")
@@ -28,8 +29,8 @@ def valid_event_stream(spark: SparkSession, log_path: str, topic: str = "trip-ev
         deduped = (checked.where("valid").withWatermark("event_time", lateness)
                    .dropDuplicates(["topic", "partition", "offset", "timestamp", "event_time"]))
     else:
-        deduped = (checked.withWatermark("timestamp", copy_delay)
-                   .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+        seen = checked.withWatermark("timestamp", copy_delay) if copy_delay else checked
+        deduped = seen.dropDuplicates(["topic", "partition", "offset", "timestamp"])
     return deduped.where("valid").withColumnRenamed("timestamp", "record_timestamp")
 
 
