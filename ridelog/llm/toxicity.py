@@ -68,15 +68,15 @@ def text_grams(texts: list[bytes], known: np.ndarray | None = None) -> tuple[np.
 
 
 def _gram_counts(batches):
-    """Documents of each class that hold an n-gram, per slice of a batch."""
+    """Documents of each class that hold an n-gram, summed over a task's rows."""
+    counts = np.zeros((2, 1 << HASH_BITS), dtype=np.int32)
     for batch in batches:
-        for start, end in slices(batch["text"].tolist()):
-            part = batch.iloc[start:end]
-            rows, grams = text_grams(part["text"].tolist())
-            toxic = part["toxic"].to_numpy()[rows] == 1
-            found, place = np.unique(grams, return_inverse=True)
-            yield pd.DataFrame({"gram": found, "toxic": np.bincount(place, toxic, len(found)).astype(np.int64),
-                                "clean": np.bincount(place, ~toxic, len(found)).astype(np.int64)})
+        texts, toxic = batch["text"].tolist(), batch["toxic"].to_numpy() == 1
+        for start, end in slices(texts, PART_BYTES):
+            rows, grams = text_grams(texts[start:end])
+            np.add.at(counts, (toxic[start:end][rows].astype(np.int64), grams), 1)
+    for found in np.array_split(np.flatnonzero(counts.any(axis=0)), 16):
+        yield pd.DataFrame({"gram": found, "toxic": counts[1, found].astype(np.int64), "clean": counts[0, found].astype(np.int64)})
 
 
 def _known(grams: np.ndarray) -> np.ndarray:
@@ -88,7 +88,7 @@ def _known(grams: np.ndarray) -> np.ndarray:
 def _feature_rows(batches, grams: np.ndarray):
     known = _known(grams)
     for batch in batches:
-        for start, end in slices(batch["text"].tolist()):
+        for start, end in slices(batch["text"].tolist(), PART_BYTES):
             part = batch.iloc[start:end]
             rows, features = text_grams(part["text"].tolist(), known)
             bounds = np.searchsorted(rows, np.arange(len(part) + 1))
@@ -150,7 +150,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
         for batch in batches:
             scores = [np.empty(0)]
             every = batch.tolist()
-            for start, end in slices(every):
+            for start, end in slices(every, PART_BYTES):
                 texts = every[start:end]
                 rows, features = text_grams(texts, known)
                 scores.append(sigmoid(np.bincount(rows, weights[features], len(texts)) + model["offset"]))
