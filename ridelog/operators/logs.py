@@ -252,3 +252,11 @@ def stream_fingerprint(log: DataFrame, block: int = 4096) -> DataFrame:
     top = chain(l2, ["topic", "partition"], "b2").drop("_n")
     return top.join(counts, ["topic", "partition"]).select(
         "topic", "partition", "records", F.col("h").alias("digest"))
+
+
+def shared_coordinates(first: DataFrame, resumed: DataFrame, fail: bool = True) -> DataFrame:
+    """Coordinates that two passes of a group both read; with ``fail``, any such row raises an error."""
+    both = first.join(resumed, COORDINATE, "left_semi")
+    if fail and (row := both.first()):
+        raise RuntimeError(f"both passes read {row['topic']}[{row['partition']}]@{row['offset']}")
+    return both

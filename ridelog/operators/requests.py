@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.strict_json import FieldRule, JsonContract, apply_strict, one_json
 from ridelog.operators.trip_contract import ZONES
-from ridelog.operators.trips import trimmed_body
+from ridelog.operators.trips import to_json_records, trimmed_body
 
 
 def request_contract(request_digits: int = 10, rider_digits: int = 8,
@@ -54,6 +54,32 @@ def ingest_requests(lines: DataFrame, contract: JsonContract | None = None) -> D
     )
 
 
+def event_records(accepted: DataFrame) -> DataFrame:
+    """Accepted requests as keyed log records; the line id stands for the source offset."""
+    return to_json_records(accepted.select(
+        F.lit(0).alias("partition"), F.col("line_id").alias("offset"), "trip_id", "event_type", "rider_id",
+        "event_time", "zone", F.lit(None).cast("string").alias("driver_id"), F.lit(None).cast("double").alias("fare")))
+
+
+def reconcile_stages(requested: DataFrame, accepted: DataFrame, published: DataFrame, consumed: DataFrame) -> DataFrame:
+    """Counts per run of each stage that a request passes, and whether all agree.
+
+    ``requested`` has ``run_id``, ``accepted`` also ``trip_id``; ``published`` and ``consumed`` hold the
+    record keys found in the written event log and by its consumer.
+    """
+    def per_run(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+
+    keyed = accepted.select("run_id", F.encode("trip_id", "UTF-8").alias("key"))
+    counts = (per_run(requested, "requested").join(per_run(accepted, "accepted"), "run_id", "full")
+              .join(per_run(keyed.join(published, "key", "left_semi"), "acknowledged"), "run_id", "full")
+              .join(per_run(keyed.join(consumed, "key", "left_semi"), "consumed"), "run_id", "full")
+              .fillna(0, ["requested", "accepted", "acknowledged", "consumed"]))
+    return counts.withColumn("agree", (F.col("requested") == F.col("accepted"))
+                             & (F.col("accepted") == F.col("acknowledged"))
+                             & (F.col("acknowledged") == F.col("consumed")))
+
+
 def run_lines(lines: DataFrame, run_id: str) -> DataFrame:
     """Lines whose trimmed body is a JSON object with this exact string run_id,
     with the sequence number when it is a JSON integer."""

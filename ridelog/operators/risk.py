@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.geo import haversine_m
 from ridelog.functions.timefmt import seconds_between
-from ridelog.operators.sequence import dense_positions
+from ridelog.operators.sequence import overall_rank
+from ridelog.session import scratch_path
 
 ACCOUNT_EVENT_TYPES = ("login", "failed_login", "purchase", "payout", "password_change",
                        "email_change", "device_added", "mfa_reset")
@@ -127,11 +128,9 @@ def score_accounts(model, features: DataFrame, scored_at, version: str = "accoun
     top = F.slice(F.reverse(F.array_sort(F.filter(contrib, lambda s: s["w"] > 0))), 1, top_reasons)
     out = scored.select("account_id", prob.alias("score"),
                         F.transform(top, lambda s: s["name"]).alias("reasons"))
-    block = F.floor((F.lit(1.0) - F.col("score")) * 10000)
-    ranked = dense_positions(out.withColumn("_neg", -F.col("score")).withColumn("_blk", block),
-                             [], ["_neg", "account_id"], ["_blk"], out="_pos")
-    return ranked.select("account_id", "score", (F.col("_pos") + 1).alias("rank"), "reasons",
-                         F.lit(version).alias("model_version"),
+    ranked = overall_rank(out.withColumn("_neg", -F.col("score")), ["_neg", "account_id"],
+                          scratch_path(features.sparkSession, "ranked-accounts"))
+    return ranked.select("account_id", "score", "rank", "reasons", F.lit(version).alias("model_version"),
                          F.lit(scored_at).cast("timestamp").alias("scored_at"))
 
 
@@ -141,30 +140,28 @@ def takeover_risk(events: DataFrame, lookback_seconds: int = 3600, failed_min: i
 
     failed_logins: at least ``failed_min`` failed logins in the look-back;
     new_device / new_country: the event's device or country was not seen on
-    the account before the look-back window. Failed logins are matched by an
-    equi-join on (account, hour bucket) plus a time filter, so a busy account
-    is split across tasks instead of one ordered window.
+    the account before the look-back window. Failed logins are counted by a
+    running window per (account, look-back block); each failed login also
+    enters the next block, which is as far as a look-back can reach. A busy
+    account is thus split across tasks, and no events are paired.
     """
-    sec = events.where(F.col("event_type").isin(*SECURITY_EVENT_TYPES)).select(
-        "event_id", "account_id", "event_time", "device_id", "ip_country")
+    block = F.floor(F.unix_seconds("event_time") / lookback_seconds)
+    watched = events.where(F.col("event_type").isin("failed_login", *SECURITY_EVENT_TYPES)).select(
+        "event_id", "account_id", "event_time", "device_id", "ip_country",
+        (F.col("event_type") == "failed_login").alias("_failed"), block.alias("_own"))
+    spread = watched.withColumn("_block", F.explode(
+        F.when(F.col("_failed"), F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own"))))
+    recent = (Window.partitionBy("account_id", "_block").orderBy(F.unix_micros("event_time"))
+              .rangeBetween(-lookback_seconds * 1_000_000, Window.currentRow))
     start = F.col("event_time") - F.expr(f"make_interval(0,0,0,0,0,0,{lookback_seconds})")
-    sec = sec.withColumn("_start", start)
-    fails = events.where(F.col("event_type") == "failed_login").select(
-        "account_id", F.col("event_time").alias("_ft"),
-        F.floor(F.unix_seconds("event_time") / lookback_seconds).alias("_b"))
-    probe = sec.select("event_id", "account_id", "event_time", "_start",
-                       F.explode(F.array(F.floor(F.unix_seconds("event_time") / lookback_seconds),
-                                         F.floor(F.unix_seconds("event_time") / lookback_seconds) - 1))
-                       .alias("_b"))
-    nfail = (probe.join(fails, ["account_id", "_b"])
-             .where((F.col("_ft") >= F.col("_start")) & (F.col("_ft") <= F.col("event_time")))
-             .groupBy("event_id").agg(F.count(F.lit(1)).alias("_fails")))
+    sec = (spread.withColumn("_fails", F.count_if("_failed").over(recent)).where(~F.col("_failed"))
+           .withColumn("_start", start))
     first_dev = events.where(F.col("device_id").isNotNull()).groupBy("account_id", "device_id").agg(
         F.min("event_time").alias("_dev_first"))
     first_cty = events.groupBy("account_id", "ip_country").agg(F.min("event_time").alias("_cty_first"))
-    j = (sec.join(nfail, "event_id", "left").join(first_dev, ["account_id", "device_id"], "left")
+    j = (sec.join(first_dev, ["account_id", "device_id"], "left")
          .join(first_cty, ["account_id", "ip_country"], "left"))
-    r_fail = F.coalesce(F.col("_fails"), F.lit(0)) >= failed_min
+    r_fail = F.col("_fails") >= failed_min
     r_dev = F.coalesce(F.col("_dev_first") >= F.col("_start"), F.lit(False))
     r_cty = F.coalesce(F.col("_cty_first") >= F.col("_start"), F.lit(False))
     score = (r_fail.cast("double") * weights[0] + r_dev.cast("double") * weights[1]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelog.sources.sinks import write_table
+
 DEFAULT_BLOCK = 1 << 20
 
 
@@ -32,6 +34,17 @@ def dense_positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
             .drop("_base", "_r", *[c for c in block_cols if c.startswith("_")]))
 
 
+def overall_rank(df: DataFrame, order_cols: list[str], path: str, out: str = "rank") -> DataFrame:
+    """Add ``out`` = one-based rank of each row among all rows, by ``order_cols``.
+
+    Rows are written to ``path`` in ranges of the whole order, then numbered range by range. Many rows
+    with an equal first column are spread over several ranges by the columns after it.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = write_table(df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id()), path)
+    return dense_positions(cut, [], order_cols, ["_range"], out).withColumn(out, F.col(out) + 1)
+
+
 def offset_gaps(coords: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Gaps between consecutive offsets of each (topic, partition).
 

@@ -109,6 +109,18 @@ def check_trip_payload(df: DataFrame, text: Column, null_input: Column, utf8_ok:
     return staged.select(*keep, *final)
 
 
+def fits_few_tasks(records: DataFrame) -> bool:
+    """Whether a scan of these records is too small to give every core a task.
+
+    The size of a stream's batches is not known beforehand; they are taken as small.
+    """
+    if records.isStreaming:
+        return True
+    spark = records.sparkSession
+    size = records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < spark.sparkContext.defaultParallelism * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def validate_trip_log(log: DataFrame, topic: str | None = "trip-events",
                       contract: JsonContract | None = None) -> DataFrame:
     """Check every distinct record of a JSON trip log against the strict contract.
@@ -117,16 +129,16 @@ def validate_trip_log(log: DataFrame, topic: str | None = "trip-events",
     (null when invalid), ``errors`` and ``valid``. Landed
     copies collapse to one row per coordinate; producer retries at new offsets
     stay.
+
+    Records are checked in the tasks that read them, and only typed fields are
+    shuffled to collapse copies. A log too small to keep the cores busy is
+    spread over more tasks first, as the checks cost more than moving it.
     """
     if topic is not None:
         log = log.where(F.col("topic") == topic)
-    # Hash-partition by coordinate once: the contract then runs in parallel,
-    # and the copy-collapsing aggregate below reuses this partitioning. The
-    # explicit count (the session's shuffle partitions) keeps adaptive
-    # execution from merging this CPU-heavy stage into a few tasks.
-    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    records = log.select("topic", "partition", "offset", "key", "value", "timestamp",
-                         "headers").repartition(parts, *COORDINATE)
+    records = log.select("topic", "partition", "offset", "key", "value", "timestamp", "headers")
+    if fits_few_tasks(records):
+        records = records.repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), *COORDINATE)
     text = F.col("value").cast("string")
     checked = check_trip_payload(records, text, F.col("value").isNull(),
                                  F.is_valid_utf8(text), contract)

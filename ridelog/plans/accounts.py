@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelog.operators import risk
 from ridelog.operators.sessions import account_sessions, watermark_drops
-from ridelog.session import use_utc
+from ridelog.session import scratch_path, use_utc
+from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
 
 
@@ -30,7 +31,7 @@ def late_data_policy(spark: SparkSession, tables: str, delay_seconds: int = 3600
 
 def account_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Train on reviewed labels, then score and rank every account with reasons."""
-    feats = risk.account_features(activity(spark, tables)).cache()
+    feats = write_table(risk.account_features(activity(spark, tables)), scratch_path(spark, "account-features"))
     model = risk.train_account_model(feats)
     as_of = feats.agg(F.max("last_event_time")).first()[0]
     return risk.score_accounts(model, feats, as_of)

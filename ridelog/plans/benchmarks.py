@@ -131,8 +131,11 @@ def variability_report(rows: DataFrame, required: tuple[str, ...] = M.STRATEGIES
         "latency_p95", F.round("latency_p95", 6))
 
 
-def run_variability_report(spark: SparkSession, tables: str) -> DataFrame:
-    return variability_report(_measurements(spark, tables))
+def run_variability_report(spark: SparkSession, tables: str, fail: bool = False, out: str | None = None) -> DataFrame:
+    """Write the variability report and return what was written."""
+    from ridelog.session import scratch_path
+    from ridelog.sources.sinks import write_table
+    return write_table(variability_report(_measurements(spark, tables), fail=fail), out or scratch_path(spark, "run-variability"))
 
 
 def metrics_csv_sink(spark: SparkSession, tables: str, size: int = 500,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from ridelog.operators import logs
 from ridelog.operators.orders import order_errors, order_metric, provenance_headers as _prov
 from ridelog.operators.sequence import offset_gaps
 from ridelog.operators.trip_contract import EVENT_TYPES, VEHICLE_TYPES, ZONES, lifecycle_error
-from ridelog.session import use_utc
+from ridelog.session import scratch_path, use_utc
 from ridelog.sources.log import COORDINATE, distinct_records, read_log
+from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
+from ridelog.streaming.processors import append_progress
 
 ORDERS_TOPIC = "orders"
 ORDERS_SUBJECT = "orders-value"
@@ -55,9 +59,15 @@ def order_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
     return order_metric(valid_orders(spark, tables))
 
 
-def order_metrics_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Backfill of every order metric from the earliest offset, in log order."""
-    m = order_metric(valid_orders(spark, tables))
+def order_metrics_replay(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Backfill of every order metric from the earliest offset, in log order.
+
+    Each replay runs as a group of its own: it reads no other group's progress, and writes its metrics
+    and its own progress to the output folder.
+    """
+    out = out or scratch_path(spark, "order-replay")
+    m = write_table(order_metrics_job(spark, tables), f"{out}/metrics")
+    append_progress(_framed(spark, tables, ORDERS_TOPIC), f"order-metrics-replay-{uuid.uuid4().hex}", f"{out}/progress")
     return (m.select("source_record_id", "source_partition", "source_offset", "size_band")
             .orderBy("source_partition", "source_offset"))
 
@@ -109,16 +119,22 @@ def framed_trip_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return d.select(*COORDINATE, "schema_id", F.col("decode_error").alias("reason"))
 
 
-def framed_publish(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid framed trip events re-encoded as v2 framed records keyed by trip id."""
+def framed_publish(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Valid framed trip events re-encoded as v2 framed records keyed by trip id.
+
+    The records are appended to the output folder by topic and partition; returns what this call wrote.
+    """
     schemas = _schemas(spark, tables, TRIPS_SUBJECT)
     definition = FR.registry_definition(schemas, TRIP_V2_SCHEMA_ID)
     valid = framed_trip_ingest(spark, tables).where("valid")
     body = FR.encode_bodies(valid, definition, TRIP_FIELDS)
-    return valid.select(F.col("partition").alias("source_partition"),
-                        F.col("offset").alias("source_offset"),
-                        F.encode("trip_id", "UTF-8").alias("key"),
-                        FR.frame(TRIP_V2_SCHEMA_ID, body).alias("value"))
+    export = uuid.uuid4().hex
+    records = valid.select("topic", "partition", F.lit(export).alias("export"),
+                           F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                           F.encode("trip_id", "UTF-8").alias("key"),
+                           FR.frame(TRIP_V2_SCHEMA_ID, body).alias("value"))
+    written = write_table(records, out or scratch_path(spark, "framed-trips"), ("topic", "partition", "export"), "append")
+    return written.where(F.col("export") == export).select("source_partition", "source_offset", "key", "value")
 
 
 def roundtrip_reconcile(spark: SparkSession, tables: str) -> DataFrame:

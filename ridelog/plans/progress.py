@@ -59,8 +59,8 @@ def _first_pass(spark: SparkSession, tables: str, topic: str | None = None,
         F.col("position") < F.col("_cut")).drop("_cut")
 
 
-def resume_disjoint(spark: SparkSession, tables: str, fail: bool = False) -> DataFrame:
-    """Coordinates read by both the first and the resumed pass (none expected).
+def resume_disjoint(spark: SparkSession, tables: str, fail: bool = True) -> DataFrame:
+    """Coordinates read by both the first and the resumed pass; the job fails if there are any.
 
     The first pass commits its largest offset + 1 per partition; the resumed
     pass is a fresh read of the log from those committed offsets.
@@ -71,10 +71,7 @@ def resume_disjoint(spark: SparkSession, tables: str, fail: bool = False) -> Dat
                .join(F.broadcast(committed), ["topic", "partition"], "left")
                .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                .select(*COORDINATE))
-    both = first.join(resumed, COORDINATE, "left_semi")
-    if fail and both.take(1):
-        raise RuntimeError("first and resumed passes overlap")
-    return both
+    return logs.shared_coordinates(first, resumed, fail)
 
 
 def replay_equality(spark: SparkSession, tables: str, topic: str = "trip-events") -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ridelog.functions.strict_json import one_json
 from ridelog.operators import requests as R
 from ridelog.operators.trips import trimmed_body
-from ridelog.operators.logs import first_per_key
 from ridelog.session import scratch_path, use_utc
 from ridelog.sources.log import read_log
-from ridelog.sources.sinks import read_jsonl, write_jsonl
+from ridelog.sources.publish import append_to_log
+from ridelog.sources.sinks import read_jsonl, write_jsonl, write_table
 from ridelog.sources.tables import read_table
 
 DEFAULT_RUN = "run-000-00001"
+EVENT_TOPIC = "trip-events"
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,13 +23,20 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "request_lines")
 
 
-def request_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted (202) and rejected (422) receipts, one per landed line."""
-    return R.ingest_requests(_lines(spark, tables))
+def request_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Accepted (202) and rejected (422) receipts, one per landed line.
+
+    Receipts are written to ``receipts`` in the output folder, rejections apart from accepted ones, and
+    the accepted events are appended to the event log in ``events``.
+    """
+    out = out or scratch_path(spark, "request-ingest")
+    receipts = write_table(R.ingest_requests(_lines(spark, tables)), f"{out}/receipts", ("status",), "append")
+    append_to_log(spark, R.event_records(receipts.where(F.col("status") == "accepted")), f"{out}/events", EVENT_TOPIC)
+    return receipts
 
 
 def accepted_events(spark: SparkSession, tables: str) -> DataFrame:
-    return request_ingest(spark, tables).where(F.col("status") == "accepted")
+    return R.ingest_requests(_lines(spark, tables)).where(F.col("status") == "accepted")
 
 
 def payload_run_filter(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN) -> DataFrame:
@@ -55,32 +63,19 @@ def stage_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Requested, accepted, acknowledged and consumed counts per run.
 
     requested: lines naming the run; accepted: valid requests; acknowledged:
-    accepted events turned into publishable key/value records; consumed:
-    accepted trips whose key a consumer of the trip log finds (first record
-    per key). ``agree`` is true when all four match.
+    accepted events found in the event log that the ingest job wrote; consumed:
+    accepted trips whose key a consumer of the trip log finds. ``agree`` is
+    true when all four match.
     """
-    lines = _lines(spark, tables)
     v = one_json(trimmed_body(F.col("body")))
     rid = F.when(F.schema_of_variant(F.try_variant_get(v, "$.run_id", "variant")) == "STRING",
                  F.try_variant_get(v, "$.run_id", "string"))
-    requested = (lines.select(rid.alias("run_id")).where(F.col("run_id").isNotNull())
-                 .groupBy("run_id").agg(F.count(F.lit(1)).alias("requested")))
-    acc = R.ingest_requests(lines).where(F.col("status") == "accepted")
-    accepted = acc.groupBy("run_id").agg(F.count(F.lit(1)).alias("accepted"))
-    acknowledged = (acc.where(F.col("trip_id").isNotNull() & F.col("event_time").isNotNull())
-                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("acknowledged")))
-    log = read_log(spark, f"{tables.rstrip('/')}/trip_log.parquet", "trip-events")
-    found = first_per_key(log).select("key")
-    consumed = (acc.select("run_id", F.encode("trip_id", "UTF-8").alias("key"))
-                .join(found, "key", "left_semi").groupBy("run_id")
-                .agg(F.count(F.lit(1)).alias("consumed")))
-    out = (requested.join(accepted, "run_id", "full").join(acknowledged, "run_id", "full")
-           .join(consumed, "run_id", "full"))
-    counts = ["requested", "accepted", "acknowledged", "consumed"]
-    out = out.fillna(0, counts)
-    return out.withColumn("agree", (F.col("requested") == F.col("accepted"))
-                          & (F.col("accepted") == F.col("acknowledged"))
-                          & (F.col("acknowledged") == F.col("consumed")))
+    requested = _lines(spark, tables).select(rid.alias("run_id")).where(F.col("run_id").isNotNull())
+    out = scratch_path(spark, "request-ingest")
+    accepted = request_ingest(spark, tables, out).where(F.col("status") == "accepted")
+    published = read_log(spark, f"{out}/events", EVENT_TOPIC).select("key")
+    consumed = read_log(spark, f"{tables.rstrip('/')}/trip_log.parquet", EVENT_TOPIC).select("key")
+    return R.reconcile_stages(requested, accepted, published, consumed)
 
 
 # Reference SQL (DuckDB, tables registered as views): the request contract restated.

@@ -12,8 +12,9 @@ from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso, weekda
 from ridelog.operators import logs, trips
 from ridelog.operators.trip_contract import (STAGE_RANK, dead_letters, valid_events,
                                              validate_trip_log, violation_rows as _violations)
-from ridelog.session import use_utc
+from ridelog.session import scratch_path, use_utc
 from ridelog.sources.log import COORDINATE, distinct_records, read_log
+from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
 
 TRIP_TOPIC = "trip-events"
@@ -239,10 +240,12 @@ def expected_keys(spark: SparkSession, tables: str) -> DataFrame:
     return trips.expected_trip_keys(lines)
 
 
-def expected_key_semi_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Trip-log records whose key was expected; the rest are skipped."""
+def expected_key_semi_join(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Trip-log records whose key was expected; how many others were skipped is written per partition."""
     log = distinct_records(_log(spark, tables, TRIP_TOPIC).select(*COORDINATE, "key"))
-    kept, _ = trips.split_by_expected_keys(log, expected_keys(spark, tables))
+    kept, skipped = trips.split_by_expected_keys(log, expected_keys(spark, tables))
+    write_table(skipped.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("skipped")),
+                out or scratch_path(spark, "skipped-records"))
     return kept
 
 

@@ -15,6 +15,16 @@ RESULT_SCHEMA = StructType([
     StructField("trip_id", StringType()), StructField("zone", StringType()),
 ])
 
+
+def write_table(rows: DataFrame, path: str, parts: tuple[str, ...] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write rows as Parquet, in folders by the columns ``parts``, and read them back.
+
+    What follows works on the files, so it sees what was written and repeats no earlier work.
+    """
+    rows.write.mode(mode).partitionBy(*parts).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 MODES = {"first": "overwrite", "replay": "overwrite", "resume": "append"}
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ridelog.operators import trip_contract as contract
 from ridelog.operators.trip_contract import (dead_letters, trip_contract, valid_events,
                                              validate_trip_log, violation_rows)
 from ridelog.sources.log import ENVELOPE
@@ -99,3 +100,16 @@ def test_text_after_the_object_is_refused(spark, tail):
 def test_absent_field_is_a_bad_field(spark):
     v = validate_trip_log(log_of(spark, [json.dumps(without(MATCH, "zone")), None]), contract=SHORT_IDS)
     assert {r["offset"]: r["category"] for r in dead_letters(v).collect()} == {0: "bad_field", 1: "missing_value"}
+
+
+def test_a_large_log_is_checked_before_any_shuffle(spark, tables, monkeypatch):
+    log = spark.read.parquet(f"{tables}/trip_log.parquet")
+    small = contract.validate_trip_log(log)
+    monkeypatch.setattr(contract, "fits_few_tasks", lambda records: False)
+    large = contract.validate_trip_log(log)
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "REPARTITION" not in exchanges[0]
+    columns = ["topic", "partition", "offset", "trip_id", "event_time", "valid"]
+    rows = lambda checked: sorted(map(str, checked.select(columns).collect()))
+    assert rows(small) == rows(large)
