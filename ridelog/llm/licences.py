@@ -1,4 +1,4 @@
-"""Licence notices in documents, by a trained paragraph classifier."""
+"""Licence notices in documents, by a trained classifier of word windows."""
 
 from __future__ import annotations
 
@@ -48,9 +48,13 @@ def grams(words: list[str]) -> set[tuple[str, ...]]:
     return {*zip(words, words[1:]), *zip(words, words[1:], words[2:])}
 
 
-def likeness(paragraph: set, notices: list[set]) -> float:
-    """The largest share of a notice's word pairs and triples that a paragraph holds."""
-    return max((len(paragraph & notice) / len(notice) for notice in notices if notice), default=0.0)
+#: Words by which one window starts after the other. A window is twice as long, so it holds any notice whole.
+WINDOW_STEP = max(len(words_of(n)) for known in NOTICES.values() for n in known)
+
+
+def likeness(window: set, notices: list[set]) -> float:
+    """The largest share of a notice's word pairs and triples that a window holds."""
+    return max((len(window & notice) / len(notice) for notice in notices if notice), default=0.0)
 
 
 def train_paragraphs(others: list[str], steps: int = 300, rate: float = 0.5, penalty: float = 1e-3) -> dict:
@@ -99,48 +103,67 @@ def train_paragraphs(others: list[str], steps: int = 300, rate: float = 0.5, pen
     return {"families": families, "number": number, "weights": fit(every) / temperature}
 
 
-def classify(paragraph: str, model: dict, notices: dict) -> tuple[str, float, bool]:
-    """Family, probability, and whether the paragraph holds half of one of the family's notices."""
-    words = words_of(paragraph)
-    number = model["number"]
-    if number.keys().isdisjoint(zip(words, words[1:])):
-        return UNKNOWN, 1.0, False
+def classify(words: list[str], model: dict, notices: dict) -> dict[str, tuple[float, bool]]:
+    """Families named in a window: the probability, and whether it holds half of one of the family's notices.
+
+    The word pairs and triples of a named family are taken out and the rest is classified again, so
+    words that two families share do not name the second one.
+    """
+    number, weights = model["number"], model["weights"]
     found = grams(words)
-    scores = model["weights"][[number[g] for g in found if g in number]].sum(axis=0) + model["weights"][-1]
-    e = np.exp(scores - scores.max())
-    best = int(e.argmax())
-    family = model["families"][best]
-    return family, float(e[best] / e.sum()), family != UNKNOWN and likeness(found, notices[family]) >= 0.5
+    rest, named = found & number.keys(), {}
+    while rest:
+        scores = weights[[number[g] for g in rest]].sum(axis=0) + weights[-1]
+        e = np.exp(scores - scores.max())
+        best = int(e.argmax())
+        family = model["families"][best]
+        if family == UNKNOWN or family in named:
+            break
+        named[family] = float(e[best] / e.sum()), likeness(found, notices[family]) >= 0.5
+        rest = rest.difference(*notices[family])
+    return named
+
+
+def scan_text(text: str, model: dict, notices: dict) -> tuple[list[str], float, int]:
+    """Confirmed families of a text, the probability of the surest, and the number of candidates."""
+    best: dict[str, float] = {}
+    candidates = 0
+    for paragraph in re.split(r"\n\W*\n", text):
+        words = words_of(paragraph)
+        if model["number"].keys().isdisjoint(zip(words, words[1:])):
+            continue
+        before: dict = {}
+        for start in range(0, max(1, len(words) - WINDOW_STEP), WINDOW_STEP):
+            named = classify(words[start:start + 2 * WINDOW_STEP], model, notices)
+            candidates += len(named.keys() - before.keys())
+            before = named
+            for family, (probability, confirmed) in named.items():
+                if confirmed:
+                    best[family] = max(best.get(family, 0.0), probability)
+    return sorted(best), max(best.values(), default=0.0), candidates
 
 
 def _scanned(batches, model: dict):
     notices = {family: [grams(words_of(n)) for n in known] for family, known in NOTICES.items()}
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            best: dict[str, float] = {}
-            candidates = 0
-            for paragraph in text.split("\n"):
-                family, probability, confirmed = classify(paragraph, model, notices)
-                candidates += family != UNKNOWN
-                if confirmed:
-                    best[family] = max(best.get(family, 0.0), probability)
-            rows.append((sorted(best), max(best.values(), default=0.0), candidates))
-        out = pd.DataFrame(rows, columns=["families", "probability", "candidates"])
+        out = pd.DataFrame([scan_text(text, model, notices) for text in batch["text"]], columns=["families", "probability", "candidates"])
         out.insert(0, "doc_id", batch["doc_id"].to_numpy())
         yield out
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """Find licence notices in every paragraph (line) of every document.
+    """Find licence notices in every paragraph of every document.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A logistic regression over word
-    pairs and triples names a paragraph's licence family or ``unknown``, which also learns from lines of
-    at most 500 documents that resemble no notice. A family counts once a notice of it is at least half
-    present in the paragraph. Null and empty texts have none; repeated rows are scanned each.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Paragraphs end at lines without
+    words and are read through overlapping windows of words, so a notice may be wrapped over lines. A
+    logistic regression over word pairs and triples names a window's licence families or ``unknown``,
+    which also learns from lines of at most 500 documents that resemble no notice. Every family counts
+    that has a notice at least half present in the window: "All rights reserved." adds ``proprietary``
+    also beside another licence. Null and empty texts have none; repeated rows are scanned each.
 
     Returns ``doc_id, families`` (sorted), ``probability`` (of the surest one, 0 if none) and
-    ``candidates`` (paragraphs that the classifier takes for notices, confirmed or not).
+    ``candidates`` (notices that the classifier sees, confirmed or not; a family that neighbouring
+    windows name counts once).
     """
     ship_by_value(common, sys.modules[__name__])
     known = [grams(words_of(n)) for family in NOTICES.values() for n in family]

@@ -294,6 +294,16 @@ def test_licences_are_confirmed_by_notices(spark):
     assert out[0] == ["mit"] and out[1] == ["apache", "proprietary"] and not any(out[i] for i in range(2, len(texts)))
 
 
+def test_wrapped_and_double_licence_notices(spark):
+    """The documents are made up; the licence sentences are the usual ones."""
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+             "Licensed under the MIT License or the Apache License, Version 2.0.",
+             " ".join(words(70, 1)) + "\n# Licensed under the Mozilla\n# Public License, version 2.0.\n" + " ".join(words(70, 2)),
+             "Redistribution and use in source and binary forms\n\nare permitted to nobody."]
+    out = {r["doc_id"]: r["families"] for r in licences.scan_licences(docs(spark, texts)).collect()}
+    assert out == {0: ["bsd"], 1: ["apache", "mit"], 2: ["mpl"], 3: []}
+
+
 def test_audit_finds_damaged_records(spark):
     """The damage is made up: some records changed, lost or added."""
     rows = [(i // 200, 9_000 * (i % 200), bytes([i % 256]) * 50) for i in range(600)]
