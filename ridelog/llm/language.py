@@ -86,7 +86,9 @@ def parser_table(samples: dict[str, str]) -> dict:
         tables.append(((np.where(table < 0, root, table) + states) * (SYMBOLS + 1) * 2 + ended).astype(np.int32))
         roots.append(states * (SYMBOLS + 1))
         states += len(table)
-    return {"languages": list(samples), "numbers": numbers, "roots": np.array(roots, dtype=np.int32),
+    # Phrases grow with the logarithm of the labelled text; the 2 keeps languages with next to none from winning.
+    reach = np.array([2 + np.log(max(1, len(text))) for text in samples.values()])
+    return {"languages": list(samples), "weights": reach / reach.max(initial=1), "numbers": numbers, "roots": np.array(roots, dtype=np.int32),
             "table": np.concatenate(tables).ravel() if tables else np.empty(0, dtype=np.int32)}
 
 
@@ -129,7 +131,7 @@ def _predicted(batches, model):
         languages, scores = [], []
         for start, end in slices(texts):
             own = [t.lower() for t in texts[start:end]]
-            counts = phrase_counts(own, held)
+            counts = phrase_counts(own, held) * held["weights"][:, None]
             if not len(counts):
                 languages += ["und"] * len(own)
                 scores += [0.0] * len(own)
@@ -148,7 +150,7 @@ def learn_languages(labelled: DataFrame) -> dict:
     """Build the automata from ``text`` and ``lang`` of labelled documents.
 
     Each language gives at most 64 documents, chosen by a hash of their ids, with a stretch of at most
-    1,000 characters from the middle of each and 20,000 characters in all.
+    1,000 characters from the middle of each and 20,000 characters in all. One without any letter is left out.
     """
     known = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -158,7 +160,7 @@ def learn_languages(labelled: DataFrame) -> dict:
     texts: dict[str, str] = {}
     for r in sorted(known.join(ids, "doc_id").select("lang", "doc_id", middle.alias("text")).collect()):
         texts[r["lang"]] = (texts.get(r["lang"], "") + " " + r["text"].lower())[:SAMPLE_CHARS]
-    return parser_table(texts)
+    return parser_table({lang: text for lang, text in texts.items() if any(map(str.isalpha, text))})
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -166,8 +168,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``labelled`` also ``lang``; other columns are ignored, and only
     the text enters a prediction. A text is cut into the longest stretches that occur in a language's
-    labelled text; the language that needs the fewest wins (a tie goes to the first by name). All languages
-    parse the same characters, so the counts compare as they are. A text that is null or has no letter is
+    labelled text; the language that needs the fewest wins (a tie goes to the first by name). More labelled
+    text makes for longer stretches, so the counts are first brought to the same amount of it. A text that is null or has no letter is
     ``und`` with score 0, as is every text when nothing is labelled. Repeated rows are predicted each.
 
     Returns ``doc_id, lang_pred, score``: the score is the winner's share when each phrase more halves a

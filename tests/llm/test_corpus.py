@@ -262,6 +262,15 @@ def test_languages_on_held_out_texts(spark):
     assert language.identify_languages(docs(spark, ["text"]), known.limit(0)).first()["lang_pred"] == "und"
 
 
+def test_language_with_little_labelled_text(spark):
+    letters = {"aa": "aaaabbbbccccddddefgh", "bb": "abcdeeeeffffgggghhhh"}
+    known = [(i, " ".join(words(150, i, letters["aa"])), "aa") for i in range(30)] + [(30, " ".join(words(60, 30, letters["bb"])), "bb"), (31, "12", "cc")]
+    truth = ["aa", "bb"] * 40
+    found = language.identify_languages(docs(spark, [" ".join(words(40, 100 + i, letters[name])) for i, name in enumerate(truth)]),
+                                        spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == truth
+
+
 def test_beliefs_equal_enumeration():
     r = random.Random(4)
     parents = [-1, 0, 0, 1, 1, 2]
