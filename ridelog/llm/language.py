@@ -17,8 +17,10 @@ from ridelog.session import ship_by_value
 
 #: Labelled documents per language to learn from at most, characters of each, and in all.
 SAMPLE_DOCUMENTS, SAMPLE_OF_EACH, SAMPLE_CHARS = 64, 1_000, 20_000
-#: Characters that get a number of their own; all others share one.
+#: Symbols that texts are written in, besides 0: a frequent letter is one symbol, a rarer one three.
 SYMBOLS = 63
+#: Rarer letters that share their first symbol: as many as two further symbols tell apart.
+LETTERS_OF_LEAD = (SYMBOLS + 1) ** 2
 #: Long texts are parsed in stretches, side by side; a stretch begins a new phrase.
 STRETCH = 1_024
 #: Characters parsed at a time: a multiple of the stretch.
@@ -26,15 +28,41 @@ PART_CHARS = 1 << 22
 
 
 def character_numbers(samples: list[str]) -> np.ndarray:
-    """A number for each code point: frequent letters of the samples from 1 on, 0 for others, and white space as one."""
+    """A number for each code point: letters of the samples from 1 on, 0 for others, and white space as one.
+
+    A number holds a letter's symbols as digits to the base 64, the first one lowest.
+    """
     counts = Counter(c for s in samples for c in s if c.isalpha())
-    table = np.zeros(0x110000, dtype=np.uint8)
-    for n, c in enumerate([" ", *(c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 1])], 1):
-        table[ord(c)] = n
+    letters = [" ", *(c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])))]
+    leads = 0
+    while len(letters) > SYMBOLS - leads + leads * LETTERS_OF_LEAD:
+        leads += 1
+    table = np.zeros(0x110000, dtype=np.int32)
+    for n, c in enumerate(letters, 1):
+        lead, rest = divmod(n - 1 - (SYMBOLS - leads), LETTERS_OF_LEAD)
+        # The added bit marks three symbols, also where the last ones are 0.
+        table[ord(c)] = n if lead < 0 else SYMBOLS - lead + (rest + LETTERS_OF_LEAD) * (SYMBOLS + 1)
     table[[9, 10, 11, 12, 13]] = 1
     return table
 
 
+def symbols_of(texts: list[str], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts written in symbols, one after the other, and the number of symbols of each."""
+    codes = numbers[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    rare = codes > SYMBOLS
+    if rare.any():
+        ends = np.r_[0, np.cumsum(np.where(rare, 3, 1))]
+        written = np.empty(ends[-1], dtype=np.int32)
+        written[ends[:-1]] = codes % (SYMBOLS + 1)
+        at, codes = ends[:-1][rare], codes[rare]
+        for digit in (1, 2):
+            codes = codes // (SYMBOLS + 1)
+            written[at + digit] = codes % (SYMBOLS + 1)
+        codes, sizes = written, np.diff(ends[np.r_[0, np.cumsum(sizes)]])
+    return codes, sizes
+
+
 def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
     """Transitions of the automaton of all substrings of a text; -1 where no substring goes on."""
     nexts, link, length, last = [{}], [-1], [0], 0
@@ -76,8 +104,7 @@ def parser_table(samples: dict[str, str]) -> dict:
     numbers = character_numbers(list(samples.values()))
     tables, roots, states = [], [], 0
     for text in samples.values():
-        codes = numbers[np.array([ord(c) for c in text], dtype=np.int64)].tolist() if text else []
-        table = suffix_automaton(codes, SYMBOLS + 1)
+        table = suffix_automaton(symbols_of([text], numbers)[0].tolist(), SYMBOLS + 1)
         # A character that the language lacks is a phrase of its own: it leads to an added state that only ends.
         root = np.where(table[0] < 0, len(table), table[0])
         table = np.vstack([table, np.full_like(table[:1], -1)])
@@ -103,9 +130,8 @@ def phrase_counts(texts: list[str], model: dict) -> np.ndarray:
 
 
 def _parse(texts: list[str], model: dict) -> np.ndarray:
-    """Parse all texts side by side, one character of every stretch per step."""
-    codes = model["numbers"][np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")].astype(np.int32)
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    """Parse all texts side by side, one symbol of every stretch per step."""
+    codes, sizes = symbols_of(texts, model["numbers"])
     stretches = -(-sizes // STRETCH)
     owner = np.repeat(np.arange(len(texts)), stretches)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)

@@ -271,6 +271,16 @@ def test_language_with_little_labelled_text(spark):
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == truth
 
 
+def test_languages_with_thousands_of_letters(spark):
+    """The texts are made up: each language has 1,500 letters, half of them shared with the next."""
+    letters = {name: "".join(map(chr, range(0x4E00 + at, 0x4E00 + at + 1_500))) for name, at in (("aa", 0), ("bb", 750), ("cc", 1_500))}
+    rows = [(i, " ".join(words(40, i, letters[name])), name) for i, name in enumerate([*letters] * 40)]
+    numbers = language.character_numbers([t for _, t, _ in rows])
+    assert len({numbers[ord(c)] for _, t, _ in rows for c in t}) == len({c for _, t, _ in rows for c in t})
+    found = language.identify_languages(docs(spark, [t for _, t, _ in rows[90:]]), spark.createDataFrame(rows[:90], "doc_id long, text string, lang string"))
+    assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == [name for _, _, name in rows[90:]]
+
+
 def test_beliefs_equal_enumeration():
     r = random.Random(4)
     parents = [-1, 0, 0, 1, 1, 2]
