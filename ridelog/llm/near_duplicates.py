@@ -8,7 +8,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
@@ -211,15 +211,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def distinct_documents(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least ``doc_id``, with all its columns.
+    """One row of each near-duplicate group, the one with the least ``doc_id``, with all its columns.
 
-    Of rows that share a ``doc_id`` one stays. Rows without one stay, as nothing tells them apart.
+    Groups hold rows, not ids: different texts that share a ``doc_id`` each stay, and copies without one
+    are copies like any other. A row without a ``doc_id`` stays only if no member of its group has one.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.where("doc_id = component_id").select("doc_id", F.lit(True).alias("_first")).distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(first, "doc_id", "left").where("_first or doc_id is null")
-            .withColumn("_n", F.row_number().over(same_id)).where("_n = 1 or doc_id is null").select(*docs.columns))
+    # Stored, as a row's number may differ when it is computed again.
+    rows = stored(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, distance)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row")))
+    first = members.groupBy("component_id").agg(least.alias("_least")).select("_least._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

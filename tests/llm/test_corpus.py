@@ -144,6 +144,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root)) and kept.columns == docs(spark, []).columns
 
 
+def test_distinct_documents_with_missing_and_shared_ids(spark):
+    a, b, c, d = (" ".join(words(100, i)) for i in range(4))
+    rows = [(None, a), (None, a), (1, b), (1, c), (None, c), (3, d), (2, d), (2, d)]
+    kept = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (1, b), (1, c), (2, d)], key=str)
+
+
 @pytest.mark.parametrize("distance", [2, 3, 4, 6])
 def test_anchors_join_all_near_fingerprints(spark, distance):
     r = random.Random(distance)
