@@ -166,17 +166,27 @@ def judgement(docs: DataFrame, labels: DataFrame) -> Column:
     return judged(F.coalesce("text", F.lit("")).cast("binary"))
 
 
+def sampled_lines(text: bytes, n: int) -> slice:
+    """One stretch of a text's ``n`` lines, chosen by a hash: short texts whole, each line of long ones equally likely."""
+    parts = -(-n // SAMPLE_LINES)
+    part = common.crc32(text) % parts
+    return slice(part * n // parts, (part + 1) * n // parts)
+
+
 def _line_rows(batches):
     for batch in batches:
         for text, label in zip(batch["text"], batch["quality"]):
             lines, words = lines_with_words(text)
             if lines:
-                at = slice(0, SAMPLE_LINES)
-                yield pd.DataFrame({"quality": [label], "features": [line_features(lines[at], words[at]).ravel()]})
+                features = line_features(lines, words)[sampled_lines(text, len(lines))]
+                yield pd.DataFrame({"quality": [label], "features": [features.ravel()]})
 
 
 def learn_lines(docs: DataFrame, labels: DataFrame) -> dict:
-    """Train the line labeller on at most 4,000 labelled documents, chosen by a hash of their ids."""
+    """Train the line labeller on at most 4,000 labelled documents, chosen by a hash of their ids.
+
+    Each gives at most 64 lines in a row, from anywhere in the text.
+    """
     ship_by_value(common, sys.modules[__name__])
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     low = in_hash_order("doc_id", SAMPLE_DOCUMENTS // 2)(known.where("quality = 0"))

@@ -259,6 +259,16 @@ def test_phrases_equal_greedy_parsing():
             assert language.phrase_counts([text], model)[row, 0] == phrases
 
 
+def test_boilerplate_at_the_end_of_long_pages_is_learnt(spark):
+    """The pages are made up: all begin alike, and poor ones go on with menu lines."""
+    prose = lambda n, seed: [" ".join(words(9, 1_000 * seed + i)) + "." for i in range(n)]
+    menu = lambda n, seed: [" | ".join(words(5, 1_000 * seed + 500 + i)) for i in range(n)]
+    texts = ["\n".join(prose(64, i) + (prose if i % 2 else menu)(192, i)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.good_documents(docs(spark, texts), labels).collect()}
+    assert kept == set(range(1, 60, 2))
+
+
 def test_languages_on_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop"}
     rows = [(i, " ".join(words(40, i, letters[name])), name) for i, name in enumerate([*letters] * 40)]
