@@ -69,6 +69,16 @@ def slices(texts: list, size: int = 1 << 22):
         yield start, len(texts)
 
 
+def cut_at_blanks(text: bytes, size: int = 1 << 20):
+    """Parts of a text of about ``size`` bytes, cut where a blank stands; a longer run without one stays whole."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        end = len(text) if end < 0 else end
+        yield text[at:end]
+        at = end
+
+
 def crc32(data: bytes) -> int:
     """Unsigned CRC-32."""
     return zlib.crc32(data)
