@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.operators import metrics as M
+from ridelog.operators.deliveries import retry_chains
 from ridelog.session import use_utc
 from ridelog.sources.tables import read_table
 
@@ -333,3 +334,24 @@ THROUGHPUT_SERIES_SQL = """
 SELECT run_id, strategy, batch_index, elapsed_seconds, messages_per_second
 FROM batch_measurements WHERE elapsed_seconds IS NOT NULL
 """
+
+
+def delivery_retry_chains(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages that failed and were sent again: attempts and time to success."""
+    use_utc(spark)
+    return retry_chains(read_table(spark, tables, "delivery_attempts"))
+
+
+RETRY_CHAINS_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM delivery_attempts),
+p AS (SELECT *, lag(status) OVER w IS NOT DISTINCT FROM 'failed' AS goes_on FROM a WINDOW w AS (PARTITION BY run_id, key ORDER BY sent_at, attempt_id)),
+c AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY run_id, key ORDER BY sent_at, attempt_id) AS chain FROM p),
+g AS (SELECT run_id, key, chain, min({'t': sent_at, 'i': attempt_id}) AS f, count(*) AS attempts,
+             arg_max({'s': coalesce(status, ''), 'r': resolved_at}, (sent_at, attempt_id)) AS l,
+             coalesce(list_sort(list(DISTINCT error) FILTER (WHERE status = 'failed' AND error IS NOT NULL)), []) AS errors
+      FROM c GROUP BY ALL HAVING count(*) > 1)
+SELECT run_id, key, f.i AS first_attempt_id, f.t AS first_sent_at, attempts, CASE WHEN l.s IN ('delivered', 'failed') THEN l.s ELSE 'unresolved' END AS outcome,
+       CASE WHEN l.s = 'delivered' THEN attempts END AS attempts_to_success,
+       CASE WHEN l.s = 'delivered' THEN (epoch_us(l.r) - epoch_us(f.t)) / 1e6 END AS seconds_to_success, errors
+FROM g
+"""

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["trip_log", "framed_log", "schema_registry", "group_progress", "member_assignments",
           "delivery_log", "batch_measurements", "request_lines", "trip_created", "trip_estimates",
-          "trip_pings", "account_activity"]
+          "trip_pings", "account_activity", "delivery_attempts", "ride_estimates"]
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
