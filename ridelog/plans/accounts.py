@@ -10,6 +10,7 @@ from ridelog.operators.sessions import account_sessions, watermark_drops
 from ridelog.session import scratch_path, use_utc
 from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
+from ridelog.streaming import sales
 
 
 def activity(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,3 +118,24 @@ SELECT event_id, account_id, CAST(round(0.4 * r1::INT + 0.3 * r2::INT + 0.3 * r3
        event_time AS evidence_time
 FROM r
 """
+
+
+def revised_hourly_sales(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Purchases per hour as first published, and as corrected by those that came up to three hours late."""
+    use_utc(spark)
+    out = out or scratch_path(spark, "hourly-sales")
+    sales.publish_sales(spark, f"{tables.rstrip('/')}/account_activity.parquet", out)
+    return sales.read_sales(spark, out)
+
+
+REVISED_SALES_SQL = """
+WITH a AS (SELECT DISTINCT ON (event_id) * FROM account_activity),
+w AS (SELECT *, max(event_time) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM a),
+p AS (SELECT date_trunc('hour', event_time) AS hour, CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS amount,
+             epoch_us(mark) - epoch_us(date_trunc('hour', event_time)) - 3600000000 AS after FROM w WHERE event_type = 'purchase'),
+o AS (SELECT hour, amount, coalesce(after < 0, true) AS in_time, coalesce(after BETWEEN 0 AND 10799999999, false) AS late FROM p)
+SELECT hour, count(*) FILTER (WHERE in_time) AS first_count, coalesce(sum(amount) FILTER (WHERE in_time), 0) AS first_amount,
+       count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE NOT in_time AND NOT late) AS discarded,
+       count(*) FILTER (WHERE in_time OR late) AS final_count, coalesce(sum(amount) FILTER (WHERE in_time OR late), 0) AS final_amount
+FROM o GROUP BY hour
+"""
