@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from functools import partial
 
@@ -19,6 +20,10 @@ from ridelog.session import ship_by_value
 #: How a byte-level vocabulary cuts text before merging bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in a row that the faster tokenizer surely takes.
+LONG_SPACE = 10_000
+LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
 
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
@@ -30,16 +35,25 @@ def byte_symbols() -> dict[str, int]:
 def load_encoder(vocabulary: str):
     """Text to token ids, for the JSON text of a byte-level BPE tokenizer.
 
-    Gives the ids of the tokenizers library without special tokens added, in a third of its time.
+    Gives the ids of the tokenizers library without special tokens added, in a third of its time. Texts with
+    a run of white space longer than ``LONG_SPACE`` go to that library itself, as such runs overflow the faster one.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     file, symbols = json.loads(vocabulary), byte_symbols()
     special = {t["content"]: t["id"] for t in file["added_tokens"]}
     ranks = {bytes(symbols[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
+    # Built for the first text that needs it, as that takes longer than most tasks' other work.
+    slow: list[Tokenizer] = []
+
     def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and LONG_RUN.search(text):
+            if not slow:
+                slow.append(Tokenizer.from_str(vocabulary))
+            return slow[0].encode(text, add_special_tokens=False).ids
         if any(s in text for s in special):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)

@@ -83,7 +83,8 @@ def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer, texts = Tokenizer.from_file(file), [*ODD, *(" ".join(words(n, n)) for n in (3, 40, 400)), ODD[4]]
+    tokenizer, texts = Tokenizer.from_file(file), [*ODD, *(" ".join(words(n, n)) for n in (3, 40, 400)), ODD[4],
+                                                         "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x" * 1_000_000]
     out = packing.pack_documents(docs(spark, texts), file, length=64).toPandas()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
