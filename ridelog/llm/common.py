@@ -33,8 +33,29 @@ def id_residue(column: str, modulus: int) -> Column:
 
 
 def in_hash_order(column: str, limit: int):
-    """Ordering by a hash of the id, and the bound: a repeatable sample spread over all rows."""
-    return lambda df: df.orderBy(F.xxhash64(column), column).limit(limit)
+    """Take at most ``limit`` rows in order of a hash of the id: a repeatable sample spread over all rows.
+
+    Rows that can't be among them are left out first, as sorting with a limit gathers up to ``limit`` rows
+    of every partition in one place. Hashes are spread evenly, so twice the wanted share holds enough.
+    """
+    def sample(df: DataFrame) -> DataFrame:
+        place, share = F.xxhash64(column), min(1.0, (2 * limit + 1_000) / max(df.count(), 1))
+        return df.where(place <= min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)).orderBy(place, column).limit(limit)
+
+    return sample
+
+
+def highest(rows: DataFrame, by: str, limit: int, then: str) -> DataFrame:
+    """The ``limit`` rows with the highest values of ``by``, zero or more (ties: the least ``then``). Rows are read twice.
+
+    Values are first counted in levels an eighth of a doubling apart, and only levels that are needed are sorted.
+    """
+    level, missing, least = F.floor(8 * F.log2(F.greatest(F.col(by), F.lit(1e-9)))), limit, None
+    for row in sorted(rows.groupBy(level.alias("level")).count().collect(), reverse=True):
+        least, missing = row["level"], missing - row["count"]
+        if missing <= 0:
+            break
+    return rows.where(F.lit(True) if least is None else level >= least).orderBy(F.desc(by), then).limit(limit)
 
 
 def numbered(rows: DataFrame, group: str, order: list[str], position: str) -> DataFrame:

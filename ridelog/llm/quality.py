@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
-from ridelog.llm.common import SPACES, in_hash_order
+from ridelog.llm.common import SPACES, crc32, in_hash_order
 from ridelog.session import ship_by_value
 
 SYMBOLS = b"#*$%&|<>"
@@ -169,7 +169,7 @@ def judgement(docs: DataFrame, labels: DataFrame) -> Column:
 def sampled_lines(text: bytes, n: int) -> slice:
     """One stretch of a text's ``n`` lines, chosen by a hash: short texts whole, each line of long ones equally likely."""
     parts = -(-n // SAMPLE_LINES)
-    part = common.crc32(text) % parts
+    part = crc32(text) % parts
     return slice(part * n // parts, (part + 1) * n // parts)
 
 
@@ -179,7 +179,7 @@ def _line_rows(batches):
             lines, words = lines_with_words(text)
             if lines:
                 features = line_features(lines, words)[sampled_lines(text, len(lines))]
-                yield pd.DataFrame({"quality": [label], "features": [features.ravel()]})
+                yield pd.DataFrame({"quality": [label], "features": [features.astype(np.float32).tobytes()]})
 
 
 def learn_lines(docs: DataFrame, labels: DataFrame) -> dict:
@@ -192,8 +192,8 @@ def learn_lines(docs: DataFrame, labels: DataFrame) -> dict:
     low = in_hash_order("doc_id", SAMPLE_DOCUMENTS // 2)(known.where("quality = 0"))
     high = in_hash_order("doc_id", SAMPLE_DOCUMENTS // 2)(known.where("quality = 1"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(low.unionByName(high)), "doc_id").mapInPandas(_line_rows, "quality int, features array<double>").collect()
-    return train_lines([(np.array(r["features"]).reshape(-1, FEATURES), r["quality"]) for r in rows])
+    rows = texts.join(F.broadcast(low.unionByName(high)), "doc_id").mapInPandas(_line_rows, "quality int, features binary").collect()
+    return train_lines([(np.frombuffer(r["features"], dtype=np.float32).reshape(-1, FEATURES), r["quality"]) for r in rows])
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:

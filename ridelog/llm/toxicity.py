@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.llm import common
-from ridelog.llm.common import id_residue, in_hash_order, sigmoid, slices, stored
+from ridelog.llm.common import highest, id_residue, in_hash_order, sigmoid, slices, stored
 from ridelog.session import ship_by_value
 
 #: N-gram lengths in bytes, and the bits of their hashes.
 GRAMS, HASH_BITS = (4, 5, 6), 22
-#: Labelled documents to learn from at most, and n-grams to keep.
+#: Labelled documents to learn from at most, and n-grams to keep (up to 65,536).
 SAMPLE_DOCUMENTS, SAMPLE_GRAMS = 20_000, 8_192
 #: Bytes of text that are hashed at a time.
 PART_BYTES = 1 << 20
@@ -92,14 +92,14 @@ def _feature_rows(batches, grams: np.ndarray):
             part = batch.iloc[start:end]
             rows, features = text_grams(part["text"].tolist(), known)
             bounds = np.searchsorted(rows, np.arange(len(part) + 1))
-            yield pd.DataFrame({"toxic": part["toxic"].to_numpy(), "features": [features[a:b] for a, b in zip(bounds, bounds[1:])]})
+            yield pd.DataFrame({"toxic": part["toxic"].to_numpy(), "features": [features[a:b].astype(np.uint16).tobytes() for a, b in zip(bounds, bounds[1:])]})
 
 
-def fit_weights(rows: list[tuple[int, list[int]]], ratios: np.ndarray, steps: int = 400, rate: float = 0.2, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_weights(rows: list[tuple[int, np.ndarray]], ratios: np.ndarray, steps: int = 400, rate: float = 0.2, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression on n-gram presence scaled by log-count ratios: weights and intercept."""
     labels = np.array([y for y, _ in rows], dtype=float)
     at = np.repeat(np.arange(len(rows)), [len(f) for _, f in rows])
-    feature = np.array([g for _, f in rows for g in f], dtype=np.int64)
+    feature = np.concatenate([f for _, f in rows]).astype(np.int64)
     scaled = ratios[feature]
     prior = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     weights, offset = np.zeros(len(ratios)), float(np.log(prior / (1 - prior)))
@@ -129,14 +129,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> dict:
         return {"grams": np.empty(0, dtype=np.int64), "weights": np.empty(0), "offset": 20.0 if toxic else -20.0}
     chance = toxic / (toxic + clean)
     held = F.col("toxic") + F.col("clean")
-    counts = (sample.mapInPandas(_gram_counts, "gram long, toxic long, clean long").groupBy("gram")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(held >= 3)
-              .withColumn("apart", (F.col("toxic") - held * chance) / F.sqrt(held * chance * (1 - chance)))
-              .orderBy(F.abs("apart").desc(), "gram").limit(SAMPLE_GRAMS).collect())
+    counted = stored(docs.sparkSession, sample.mapInPandas(_gram_counts, "gram long, toxic long, clean long").groupBy("gram")
+                     .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(held >= 3)
+                     .withColumn("apart", F.abs(F.col("toxic") - held * chance) / F.sqrt(held * chance * (1 - chance))), "gram-counts")
+    counts = highest(counted, "apart", SAMPLE_GRAMS, "gram").collect()
     grams, p, q = np.array([[r["gram"], r["toxic"], r["clean"]] for r in counts], dtype=np.int64).reshape(-1, 3).T
     ratios = np.log((p + 1) / (toxic + 2)) - np.log((q + 1) / (clean + 2))
-    rows = sample.mapInPandas(partial(_feature_rows, grams=grams), "toxic int, features array<long>").collect()
-    weights, offset = fit_weights([(r["toxic"], r["features"]) for r in rows], ratios)
+    rows = sample.mapInPandas(partial(_feature_rows, grams=grams), "toxic int, features binary").collect()
+    weights, offset = fit_weights([(r["toxic"], np.frombuffer(r["features"], dtype=np.uint16)) for r in rows], ratios)
     return {"grams": grams, "weights": weights, "offset": offset}
 
 
