@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelog.operators import metrics as M
 from ridelog.operators.deliveries import retry_chains
-from ridelog.session import use_utc
+from ridelog.operators.summaries import latency_spans, latency_summaries
+from ridelog.session import scratch_path, use_utc
+from ridelog.sources.dated_table import read_dated, write_changed_dates
 from ridelog.sources.tables import read_table
 
 
@@ -355,3 +357,11 @@ SELECT run_id, key, f.i AS first_attempt_id, f.t AS first_sent_at, attempts, CAS
        CASE WHEN l.s = 'delivered' THEN (epoch_us(l.r) - epoch_us(f.t)) / 1e6 END AS seconds_to_success, errors
 FROM g
 """
+
+
+def latency_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Delivery latency percentiles per hour, day, week and month, from stored hourly summaries."""
+    out = out or scratch_path(spark, "latency-summaries")
+    hourly = latency_summaries(_deliveries(spark, tables)).withColumn("sent_date", F.to_date("hour"))
+    write_changed_dates(hourly, out, "strategy", "sent_date", ("sketch",))
+    return latency_spans(read_dated(spark, out, "strategy"))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from ridelog.operators import framed as FR
 from ridelog.operators import logs
+from ridelog.operators.ranges import join_ranges, outside_ranges
 from ridelog.operators.sequence import dense_positions
+from ridelog.operators.trip_contract import validate_trip_log
 from ridelog.plans import framed as framed_plans
 from ridelog.plans import trip_events
-from ridelog.session import scratch_path, use_utc
+from ridelog.session import path_exists, scratch_path, use_utc
 from ridelog.sources.log import COORDINATE, distinct_records, read_log
 from ridelog.sources.publish import append_to_log
+from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
 from ridelog.streaming import processors, windows
 from ridelog.streaming.state_store import TripStateTable
@@ -196,3 +199,38 @@ def stream_upsert(spark: SparkSession, tables: str, out: str | None = None) -> D
     from ridelog.streaming.runner import run_available
     run_available(events, f"{out}/_checkpoint", lambda df, _batch_id: table.merge(df))
     return table.read()
+
+
+def processed_ranges(spark: SparkSession, tables: str, out: str | None = None, topic: str = "trip-events") -> DataFrame:
+    """Finished records of the trip log as merged offset ranges, so that a later run skips them.
+
+    A record is finished once ingest accepts it. Each call reads only records outside the ranges in the output
+    folder, then writes the joined ranges and the records that are still open as its next version.
+    """
+    out = out or scratch_path(spark, "processed-ranges")
+    log, version = _trip_log(spark, tables, topic), 0
+    while path_exists(spark, f"{out}/ranges/v={version + 1}/_SUCCESS"):
+        version += 1
+    ranges, held = None, None
+    if version:
+        ranges, held = (spark.read.parquet(f"{out}/{name}/v={version}") for name in ("ranges", "open"))
+        log = outside_ranges(log, ranges)
+    checked = write_table(validate_trip_log(log, topic).select(*COORDINATE, "valid"), scratch_path(spark, "checked-records"))
+    done = checked.where("valid")
+    found = done.select("topic", "partition", F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), F.lit(1).cast("long").alias("records"))
+    still_open = checked.where("not valid").select(*COORDINATE)
+    if version:
+        found = found.unionByName(ranges)
+        still_open = still_open.unionByName(held).distinct().join(done, COORDINATE, "left_anti")
+    # The ranges are written last: their success file completes the version.
+    still_open = write_table(still_open, f"{out}/open/v={version + 1}", mode="overwrite")
+    return write_table(join_ranges(found, still_open), f"{out}/ranges/v={version + 1}", mode="overwrite")
+
+
+PROCESSED_RANGES_SQL = f"""
+WITH ok AS (SELECT topic, partition, "offset" FROM ({trip_events.VALID_TRIP_EVENTS_SQL})),
+r AS (SELECT DISTINCT l.topic, l.partition, l."offset", ok."offset" IS NOT NULL AS finished
+      FROM trip_log l LEFT JOIN ok ON ok.topic = l.topic AND ok.partition = l.partition AND ok."offset" = l."offset" WHERE l.topic = 'trip-events'),
+n AS (SELECT *, count(*) FILTER (WHERE NOT finished) OVER (PARTITION BY topic, partition ORDER BY "offset") AS gap FROM r)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records FROM n WHERE finished GROUP BY topic, partition, gap
+"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.operators import changes as C
+from ridelog.operators import summaries as S
 from ridelog.operators import timeline as T
 from ridelog.plans.trip_events import CANARY_TRIP, VALID_TRIP_EVENTS_SQL, trip_event_ingest
-from ridelog.session import scratch_path
+from ridelog.session import path_exists, scratch_path
 from ridelog.sources.dated_table import read_dated, write_changed_dates
+from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
 
 
@@ -38,6 +41,35 @@ def estimate_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return T.estimate_errors(T.trip_timeline(trip_event_ingest(spark, tables)), read_table(spark, tables, "ride_estimates"))
 
 
+def active_riders(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Active riders per zone over one, 7 and 28 days, from stored daily summaries; late events change only their own date's."""
+    out = out or scratch_path(spark, "rider-summaries")
+    requests = trip_event_ingest(spark, tables).where("event_type = 'trip_requested'")
+    write_changed_dates(S.rider_summaries(requests), out, "zone", "activity_date", ("sketch",))
+    return S.riders_by_span(read_dated(spark, out, "zone"))
+
+
+def trip_change_feed(spark: SparkSession, tables: str, out: str | None = None, buckets: int = 64) -> DataFrame:
+    """Merge the trip log into the table of current trips, and publish what each day changed.
+
+    ``trips`` in the output folder is kept in buckets by a hash of the trip; a merge rewrites only buckets with
+    changed trips. ``changes`` gets one folder per merge that changed something. Changes are written before
+    the table, so a merge that stopped in between is made again; its rows are then read once.
+    """
+    out = out or scratch_path(spark, "trip-changes")
+    known = path_exists(spark, f"{out}/trips")
+    current = read_dated(spark, f"{out}/trips", "trip_id") if known else None
+    states = write_table(C.daily_states(trip_event_ingest(spark, tables), current), scratch_path(spark, "daily-states"))
+    changes = C.daily_changes(states)
+    if not path_exists(spark, f"{out}/changes") or not changes.isEmpty():
+        changes.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/changes")
+    latest = states.groupBy("trip_id").agg(F.max_by("state", F.struct(*(f"state.{c}" for c in C.PLACE))).alias("s")).select("trip_id", "s.*")
+    write_changed_dates(latest.withColumn("bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int")), f"{out}/trips", "trip_id", "bucket")
+    columns = [c for c in changes.columns if c not in ("arrival_date", "trip_id")]
+    published = spark.read.parquet(f"{out}/changes").groupBy("arrival_date", "trip_id").agg(F.max_by(F.struct(*columns), "merged_at").alias("c"))
+    return published.select("arrival_date", "trip_id", "c.*")
+
+
 # Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
 
 TRIP_TIMELINE_SQL = f"""
@@ -89,3 +121,24 @@ SELECT model_version, ride_date, count(*) AS trips, avg(error) AS mean_error_sec
        avg(abs(error) / ride_seconds * 100) AS mean_abs_error_pct
 FROM d GROUP BY ALL
 """
+
+TRIP_CHANGES_SQL = f"""
+WITH ev AS ({VALID_TRIP_EVENTS_SQL}),
+d AS (SELECT DISTINCT trip_id, CAST(record_timestamp AS DATE) AS arrival_date FROM ev),
+s AS (SELECT d.trip_id, d.arrival_date,
+             arg_max({{'stage': event_type, 'zone': zone, 'driver': driver_id, 'fare': fare}}, (event_time, partition, "offset")) AS s
+      FROM d JOIN ev ON ev.trip_id = d.trip_id AND CAST(record_timestamp AS DATE) <= d.arrival_date GROUP BY ALL),
+p AS (SELECT *, lag(s) OVER (PARTITION BY trip_id ORDER BY arrival_date) AS old FROM s)
+SELECT arrival_date, trip_id, CASE WHEN old IS NULL THEN 'insert' ELSE 'update' END AS change, old.stage AS old_stage, s.stage AS stage,
+       s.zone AS zone, s.driver AS driver_id, s.fare AS fare
+FROM p WHERE old IS NULL OR old IS DISTINCT FROM s
+"""
+
+EXACT_RIDERS_SQL = f"""
+WITH r AS (SELECT CAST(event_time AS DATE) AS d, zone, rider_id FROM ({VALID_TRIP_EVENTS_SQL}) WHERE event_type = 'trip_requested'),
+z AS (SELECT * FROM r UNION ALL SELECT d, 'all', rider_id FROM r),
+g AS (SELECT DISTINCT r.d, v.zone FROM r, (VALUES ('north'), ('south'), ('west'), ('all')) v(zone))
+SELECT g.d AS activity_date, g.zone, count(DISTINCT rider_id) FILTER (WHERE z.d = g.d) AS riders_1d,
+       count(DISTINCT rider_id) FILTER (WHERE z.d > g.d - 7) AS riders_7d, count(DISTINCT rider_id) AS riders_28d
+FROM g LEFT JOIN z ON z.zone = g.zone AND z.d <= g.d AND z.d > g.d - 28 GROUP BY ALL
+"""
