@@ -61,19 +61,34 @@ _SENTENCES = ["The ferry leaves at seven and returns before dark.", "Nobody in t
 
 
 def layout_pages() -> list[str]:
-    """One made-up page for each usual name, which stands before, inside or after the article in turn."""
+    """Two made-up pages for each usual name: what carries it stands around the article in one, and inside it in the other."""
     pages = []
-    for n, name in enumerate([*AROUND, *AROUND_TAGS]):
+    for n, name in enumerate(name for name in [*AROUND, *AROUND_TAGS] for _ in range(2)):
         text = [_SENTENCES[(n + k) % len(_SENTENCES)] for k in range(len(_SENTENCES))]
-        tag = name if name in AROUND_TAGS else ("div", "section", "ul", "div")[n % 4]
-        inner = f"<li>{text[0]}</li><li>{text[1]}</li>" if tag == "ul" else f"<h{2 + n % 4}>{text[2]}</h{2 + n % 4}><p>{text[0]}</p><p>{text[1]}</p>" if n % 3 else text[0]
-        box = f'<{tag} data-text="no" {"id" if n % 5 == 0 else "class"}="{name}">{inner}</{tag}>'
-        before, inside, after = (box if n % 3 == k else "" for k in range(3))
-        within = WITHIN[n % len(WITHIN)]
-        opened, closed = (("<article", "</article>"), (f'<div class="{within}"', "</div>"), ("<main", "</main>"), (f'<section id="{within}"', "</section>"))[n // 3 % 4]
-        bare = n % 7 == 0  # the article stands in the body itself
-        items = f"<ul><li>{text[4]}</li><li>{text[5]}</li></ul>" if n % 4 == 0 else f"<table><tr><td>{text[4]}</td></tr></table>" if n % 4 == 1 else ""
-        article = f"<h1>{text[3]}</h1><p>{text[4]}</p>{inside}<h{2 + n % 3}>{text[7]}</h{2 + n % 3}><p>{text[6]}</p>{items}<div>{text[7]}</div>"
+        inside, turn = n % 2 == 1, n // 2
+        tag = name if name in AROUND_TAGS else ("div", "section", "ul", "div", "ol")[turn % 5]
+        inner = (f"<li>{text[0]}</li><li>{text[1]}</li>" if tag in ("ul", "ol") else
+                 (text[0], f'<a href="/1">{text[2]}</a> <a href="/2">{text[4]}</a>', f"<h3>{text[2]}</h3><p>{text[0]}</p><p>{text[1]}</p>",
+                  f"<h2>{text[7]}</h2><p>{text[6]}</p>")[turn % 4])
+        named = f'{"id" if turn % 3 == 0 else "class"}="{name}"'
+        within = WITHIN[turn % len(WITHIN)]
+        title = (f"<h1>{text[3]}</h1>", f"<header><h1>{text[3]}</h1></header>", f'<header class="{within}-header"><h1>{text[3]}</h1><p>{text[2]}</p></header>')[turn % 3]
+        items = ("", f"<ul><li>{text[4]}</li><li>{text[5]}</li></ul>", f"<table><tr><td>{text[4]}</td></tr></table>",
+                 f'<p><a href="/3">{text[5]}</a></p><ul><li><a href="/4">{text[4]}</a></li><li><a href="/5">{text[2]}</a></li></ul>')[turn % 4]
+        length = 1 + turn % 3
+        # A name that marks what surrounds an article may not mark a header that belongs to it.
+        box = "" if inside and tag == "header" else f'<{tag} data-text="no" {named}>{inner}</{tag}>'
+        more = f"<h2>{text[7]}</h2><p>{text[6]}</p><div>{text[1]}</div>" * (length - 1)
+        article = f"{title}<p>{text[4]}</p>{box if inside and turn % 2 else ''}<p>{text[0]}</p>{more}{items}{box if inside and not turn % 2 else ''}"
+        if turn % 9 == 0 and not inside:  # columns of a table
+            pages.append(f'<body><table><tr><td data-text="no" {named}>{inner}</td><td data-text="yes">{article}</td></tr></table></body>')
+            continue
+        opened, closed = (("<article", "</article>"), (f'<div class="{within}"', "</div>"), ("<main", "</main>"), (f'<section id="{within}"', "</section>"),
+                          (f'<article class="{within}"', "</article>"))[turn % 5]
+        before, after = (box, "") if turn % 2 else ("", box)
+        if inside:
+            before, after = f"<header><a href='/'>{text[2]}</a></header><nav><ul><li><a href='/6'>{text[5]}</a></li></ul></nav>", f"<footer><p>{text[1]}</p></footer>"
+        bare = turn % 7 == 0 and not inside  # the article stands in the body itself
         pages.append(f'<body data-text="yes">{before}{article}{after}</body>' if bare else
                      f'<body>{before}{opened} data-text="yes">{article}{closed}{after}</body>')
     return pages

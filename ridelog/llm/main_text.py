@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from functools import partial
 from html.parser import HTMLParser
 from math import exp, log1p
@@ -23,6 +24,8 @@ UNSEEN = frozenset("head title script style noscript template iframe object svg
 #: Elements that a new one of the listed kind closes, up to the named containers.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, {"html"})}
+#: Elements that say what the text in them is for.
+SECTIONS = frozenset("article main nav header footer aside form".split())
 
 
 class PageTree(HTMLParser):
@@ -32,6 +35,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.features, self.texts, self.marks = [-1], [["tag:html"]], [None], [None]
         self.open, self.unseen, self.link = [("html", 0)], 0, 0
+        self.opened, self.sections = Counter(), []
         self.run, self.letters, self.linked = [], 0, 0
         self.feed(html)
         self.close()
@@ -49,16 +53,24 @@ class PageTree(HTMLParser):
             kinds = [f"text:{min(4, size.bit_length() // 2)}", "text:sentence" if text[-1] in ".!?\"')" else "text:open"]
             if 2 * self.linked > self.letters:
                 kinds.append("text:links")
+            kinds.append(self.place("text"))
             self.parents.append(self.open[-1][1])
             self.features.append(kinds)
             self.texts.append(text)
             self.marks.append(None)
         self.run, self.letters, self.linked = [], 0, 0
 
+    def place(self, tag: str) -> str:
+        """An element or text with the two innermost sections that it stands in."""
+        return f"in:{' '.join(self.sections[-2:])}:{tag}"
+
     def leave(self, depth: int) -> None:
         """Close all open elements from a depth on."""
         for tag, _ in self.open[depth:]:
             self.unseen -= tag in UNSEEN
+            self.opened[tag] -= 1
+            if tag in SECTIONS:
+                self.sections.pop()
         del self.open[depth:]
         if self.link > depth:
             self.link = 0
@@ -76,13 +88,13 @@ class PageTree(HTMLParser):
         if self.open[-1][0] == "p" and tag not in UNSEEN:
             self.leave(len(self.open) - 1)
         closed, within = CLOSES.get(tag, ((), ()))
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in within or not closed:
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.opened[t] for t in closed) else ():
+            if self.open[depth][0] in within:
                 break
             if self.open[depth][0] in closed:
                 self.leave(depth)
                 break
-        kinds, given = [f"tag:{tag}"], dict(attrs)
+        kinds, given = [f"tag:{tag}", self.place(tag)] if tag in SECTIONS else [f"tag:{tag}"], dict(attrs)
         for name in ("class", "id", "role"):
             kinds += {f"name:{word}" for word in re.findall("[a-z]+", (given.get(name) or "").lower())}
         self.parents.append(self.open[-1][1])
@@ -90,6 +102,9 @@ class PageTree(HTMLParser):
         self.texts.append(None)
         self.marks.append(given.get("data-text"))
         self.open.append((tag, len(self.parents) - 1))
+        self.opened[tag] += 1
+        if tag in SECTIONS:
+            self.sections.append(tag)
         self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag, attrs):
@@ -101,7 +116,8 @@ class PageTree(HTMLParser):
         if tag in INLINE:
             return
         self.end_run()
-        for depth in range(len(self.open) - 1, 0, -1):
+        # An end tag without an open element is ignored, whatever the depth.
+        for depth in range(len(self.open) - 1, 0, -1) if self.opened[tag] else ():
             if self.open[depth][0] == tag:
                 self.leave(depth)
                 break
