@@ -15,6 +15,13 @@ from ridelog.operators.sequence import DEFAULT_BLOCK, dense_positions
 from ridelog.sources.log import COORDINATE, distinct_records, last_header
 
 
+def latest_per_partition(log: DataFrame) -> DataFrame:
+    """Latest record per (topic, key) in each partition, tombstones included: what a later compaction needs."""
+    latest = F.max_by(F.struct("offset", "value", "timestamp"), F.col("offset"))
+    return (log.where(F.col("key").isNotNull()).groupBy("topic", "key", "partition").agg(latest.alias("r"))
+            .select("topic", "key", "partition", "r.offset", "r.value", "r.timestamp"))
+
+
 def compact(log: DataFrame) -> DataFrame:
     """Latest record per (topic, key); keys whose latest record is a tombstone go.
 
@@ -22,14 +29,9 @@ def compact(log: DataFrame) -> DataFrame:
     record per key is found first, and partitions are then compared by record
     timestamp, then partition number.
     """
-    keyed = log.where(F.col("key").isNotNull()).select(
-        "topic", "key", "partition", "offset", "value", "timestamp")
-    rec = F.struct("offset", "partition", "value", "timestamp")
-    per_partition = keyed.groupBy("topic", "key", "partition").agg(
-        F.max_by(rec, F.col("offset")).alias("r"))
-    latest = per_partition.groupBy("topic", "key").agg(
-        F.max_by(F.col("r"), F.struct(F.col("r.timestamp"), F.col("partition"))).alias("r"))
-    return (latest.select("topic", "key", "r.partition", "r.offset", "r.value", "r.timestamp")
+    latest = F.max_by(F.struct("partition", "offset", "value", "timestamp"), F.struct("timestamp", "partition"))
+    return (latest_per_partition(log).groupBy("topic", "key").agg(latest.alias("r"))
+            .select("topic", "key", "r.partition", "r.offset", "r.value", "r.timestamp")
             .where(F.col("value").isNotNull()))
 
 

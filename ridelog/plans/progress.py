@@ -134,7 +134,7 @@ def stream_fan_out(spark: SparkSession, tables: str, out: str | None = None) ->
     """Three independent applications read the whole trip log, each with its
     own checkpoint and progress: an ingest job, a per-key compaction job and a
     partition-load audit. Returns each application's committed progress and
-    the rows it wrote."""
+    the rows it published; of the compaction, one per key over all batches."""
     use_utc(spark)
     out = out or scratch_path(spark, "fan-out")
     log_path = f"{tables.rstrip('/')}/trip_log.parquet"
@@ -144,7 +144,7 @@ def stream_fan_out(spark: SparkSession, tables: str, out: str | None = None) ->
 
     apps = {
         "ingest": lambda df: valid_events(validate_trip_log(df, "trip-events")),
-        "compaction": lambda df: logs.compact(df),
+        "compaction": logs.latest_per_partition,
         "audit": lambda df: distinct_records(df.select(*COORDINATE)).groupBy(
             "topic", "partition").agg(F.count(F.lit(1)).alias("records")),
     }
@@ -158,8 +158,9 @@ def stream_fan_out(spark: SparkSession, tables: str, out: str | None = None) ->
     frames = []
     for name in apps:
         prog = logs.group_positions(processors.read_progress(spark, f"{out}/{name}/progress"))
-        written = spark.read.parquet(f"{out}/{name}/output/batch_id=*").count()
-        frames.append(prog.withColumn("rows_written", F.lit(written)))
+        written = spark.read.parquet(f"{out}/{name}/output/batch_id=*")
+        rows = logs.compact(written) if name == "compaction" else written
+        frames.append(prog.withColumn("rows_written", F.lit(rows.count())))
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
@@ -227,6 +228,21 @@ def processed_ranges(spark: SparkSession, tables: str, out: str | None = None, t
     return write_table(join_ranges(found, still_open), f"{out}/ranges/v={version + 1}", mode="overwrite")
 
 
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
+
+COMMITTED = """
+c AS (SELECT topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS position FROM group_progress
+      WHERE group_id = 'fare-service' GROUP BY ALL),
+l AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM trip_log WHERE topic = 'trip-events')"""
+
+RESUMED_RECORDS_SQL = f"""
+WITH {COMMITTED}
+SELECT l.topic, l.partition, l."offset", key, value, timestamp FROM l LEFT JOIN c ON c.topic = l.topic AND c.partition = l.partition
+WHERE position IS NULL OR l."offset" >= position
+"""
+
+UNPROCESSED_SQL = f"SELECT topic, partition, \"offset\" FROM ({RESUMED_RECORDS_SQL})"
+
 PROCESSED_RANGES_SQL = f"""
 WITH ok AS (SELECT topic, partition, "offset" FROM ({trip_events.VALID_TRIP_EVENTS_SQL})),
 r AS (SELECT DISTINCT l.topic, l.partition, l."offset", ok."offset" IS NOT NULL AS finished

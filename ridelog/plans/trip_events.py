@@ -584,3 +584,10 @@ f AS (SELECT DISTINCT trip_id FROM m WHERE before > r)
 SELECT trip_id, list(r ORDER BY "partition", "offset") AS stored_ranks FROM v SEMI JOIN f USING (trip_id)
 GROUP BY trip_id
 """
+
+FIRST_EVENTS_SQL = f"""
+SELECT e.partition, e."offset", e.trip_id, e.event_type, l.key IS NOT NULL AS key_present, coalesce(octet_length(l.key), 0) AS key_bytes
+FROM ({VALID_TRIP_EVENTS_SQL}) e
+JOIN (SELECT DISTINCT ON (topic, partition, "offset") * FROM trip_log) l ON l.topic = e.topic AND l.partition = e.partition AND l."offset" = e."offset"
+ORDER BY e.partition, e."offset" LIMIT 10
+"""
