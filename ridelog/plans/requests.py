@@ -28,11 +28,11 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 def request_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Accepted (202) and rejected (422) receipts, one per landed line.
 
-    Receipts are written to ``receipts`` in the output folder, by call and rejections apart from accepted
-    ones, and the accepted events of this call are appended to the event log in ``events``.
+    Receipts are written to ``receipts`` in the output folder, rejections apart from accepted ones and each
+    call in a folder of its own; the accepted events of this call are appended to the event log in ``events``.
     """
     out, call = out or scratch_path(spark, "request-ingest"), uuid4().hex
-    written = write_table(R.ingest_requests(_lines(spark, tables)).withColumn("call", F.lit(call)), f"{out}/receipts", ("call", "status"), "append")
+    written = write_table(R.ingest_requests(_lines(spark, tables)).withColumn("call", F.lit(call)), f"{out}/receipts", ("status", "call"), "append")
     receipts = written.where(F.col("call") == call).drop("call")
     append_to_log(spark, R.event_records(receipts.where(F.col("status") == "accepted")), f"{out}/events", EVENT_TOPIC)
     return receipts
