@@ -2,18 +2,20 @@
 then an Avro body written with that schema.
 
 Frame headers are parsed with Spark expressions. Each row's writer schema is
-looked up in the schema registry (metadata, read once per job), and bodies are decoded in Arrow batches by a pandas UDF.
+looked up in the schema registry (metadata, read once per job), and bodies are decoded in Arrow batches.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType, IntegerType,
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import (BinaryType, DataType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -68,36 +70,28 @@ def registry_schemas(registry: DataFrame, subject: str) -> dict[int, str]:
     return {int(r["schema_id"]): r["definition"] for r in rows.toLocalIterator()}
 
 
-def _flat_name(path: tuple[str, ...]) -> str:
-    return "__".join(path)
+#: The furthest millisecond from the epoch that a timestamp can hold.
+LAST_MILLISECOND = ((1 << 63) - 1) // 1000
 
 
-def _leaves(struct: StructType, prefix=()) -> list[tuple[tuple[str, ...], DataType]]:
-    out = []
-    for f in struct.fields:
-        if isinstance(f.dataType, StructType):
-            out.extend(_leaves(f.dataType, prefix + (f.name,)))
-        else:
-            out.append((prefix + (f.name,), f.dataType))
-    return out
+def _sent_as(t: DataType) -> DataType:
+    """The type in which decoded values leave Python: times travel as epoch milliseconds."""
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _sent_as(f.dataType)) for f in t.fields])
+    return LongType() if isinstance(t, TimestampType) else t
 
 
-def _rebuild(struct: StructType, prefix=()) -> list[Column]:
-    cols = []
-    for f in struct.fields:
-        if isinstance(f.dataType, StructType):
-            cols.append(F.struct(*_rebuild(f.dataType, prefix + (f.name,))).alias(f.name))
-        else:
-            name = _flat_name(prefix + (f.name,))
-            value = F.col(f"_d.{name}")
-            if isinstance(f.dataType, DoubleType):
-                value = F.when(F.col(f"_d.{name}__nan"), float("nan")).otherwise(value)
-            cols.append(value.alias(f.name))
-    return cols
+def _received(value: Column, t: DataType) -> Column:
+    if isinstance(t, StructType):
+        return F.struct(*(_received(value[f.name], f.dataType).alias(f.name) for f in t.fields))
+    return F.timestamp_millis(value) if isinstance(t, TimestampType) else value
 
 
-#: The last millisecond that pandas times reach (year 2262).
-LAST_MILLISECOND = 9_223_372_036_854
+def _times(t: StructType, path: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    """Paths of the timestamp fields."""
+    return [p for f in t.fields for p in (
+        _times(f.dataType, (*path, f.name)) if isinstance(f.dataType, StructType)
+        else [(*path, f.name)] if isinstance(f.dataType, TimestampType) else [])]
 
 
 def _at(record, path: tuple[str, ...]):
@@ -114,89 +108,62 @@ def decode_bodies(records: DataFrame, schemas: dict[int, str], target: StructTyp
     Adds ``schema_id``, the decoded top-level target columns (fields missing
     from the writer schema are null) and ``decode_error``: null_value,
     short_frame, bad_magic, unknown_schema or bad_body, null when decoded.
+    Times are any that Spark can hold; others make a bad body.
     """
     ship_by_value(avro, sys.modules[__name__])
     parsed = {k: avro.parse_schema(v) for k, v in schemas.items()}
-    leaves = _leaves(target)
-    # pandas turns NaN into null on the way back, so NaN travels as a flag of its own.
-    doubles = [_flat_name(p) for p, t in leaves if isinstance(t, DoubleType)]
-    out_schema = StructType(
-        [StructField(_flat_name(p), t) for p, t in leaves] + [StructField("_bad", BooleanType())]
-        + [StructField(f"{name}__nan", BooleanType()) for name in doubles])
-    timestamp_paths = {p for p, t in leaves if t.typeName() == "timestamp"}
-
-    @F.pandas_udf(out_schema)
-    def decode_udf(sid: pd.Series, body: pd.Series) -> pd.DataFrame:
-        cols: dict[str, list] = {_flat_name(p): [] for p, _ in leaves}
-        bad = []
-        for s, b in zip(sid, body):
-            rec = None
-            if b is not None and not pd.isna(s) and int(s) in parsed:
-                try:
-                    rec = avro.decode(bytes(b), parsed[int(s)])
-                except (ValueError, UnicodeDecodeError, IndexError):
-                    rec = None
-            if rec is not None and any(abs(x) > LAST_MILLISECOND for p in timestamp_paths
-                                       if isinstance(x := _at(rec, p), int)):
+    times = _times(target)
+    sent = _sent_as(target)
+    arrow_type = to_arrow_type(sent)
+
+    def decode_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        decoders = {k: avro.decoder(s) for k, s in parsed.items()}
+        for ids, bodies in batches:
+            out = []
+            for sid, body in zip(ids.to_pylist(), bodies.to_pylist()):
                 rec = None
-            bad.append(rec is None)
-            for p, _ in leaves:
-                x = _at(rec, p)
-                if p in timestamp_paths and x is not None:
-                    x = pd.Timestamp(int(x), unit="ms", tz="UTC")
-                cols[_flat_name(p)].append(x)
-        frame_out = pd.DataFrame(cols)
-        frame_out["_bad"] = bad
-        for name in doubles:
-            frame_out[f"{name}__nan"] = [isinstance(x, float) and x != x for x in cols[name]]
-        return frame_out
+                if body is not None:
+                    try:
+                        rec = decoders[sid](body)
+                    except ValueError:
+                        pass
+                if rec is not None and any(abs(_at(rec, p) or 0) > LAST_MILLISECOND for p in times):
+                    rec = None
+                out.append(rec)
+            yield pa.array(out, arrow_type)
 
+    # Marked as not deterministic, so that filters on decoded fields stay above it and each body is decoded once.
+    decode_udf = F.arrow_udf(decode_batches, sent).asNondeterministic()
     v = F.col(value)
     sid = schema_id(v)
     known = sid.isin(*schemas.keys()) if schemas else F.lit(False)
     reason = (F.when(v.isNull(), "null_value").when(F.length(v) < 5, "short_frame")
               .when(magic_byte(v) != 0, "bad_magic").when(~known, "unknown_schema"))
-    staged = records.withColumn("schema_id", F.when(F.length(v) >= 5, sid)).withColumn(
-        "_reason", reason)
-    decodable = F.col("_reason").isNull()
+    staged = records.withColumn("schema_id", F.when(F.length(v) >= 5, sid)).withColumn("_reason", reason)
     # Rows that cannot decode reach the UDF as nulls and are skipped cheaply.
-    staged = staged.withColumn(
-        "_d", F.when(decodable, decode_udf(F.when(decodable, F.col("schema_id")),
-                                           F.when(decodable, F.expr(f"substring({value}, 6)")))))
-    out = staged.select(*records.columns, "schema_id", *_rebuild(target),
-                        F.coalesce(F.col("_reason"),
-                                   F.when(F.col("_d._bad"), F.lit("bad_body"))).alias("decode_error"))
-    return out
+    body = F.when(F.col("_reason").isNull(), F.expr(f"substring({value}, 6)"))
+    staged = staged.withColumn("_d", decode_udf(F.col("schema_id"), body))
+    return staged.select(*records.columns, "schema_id",
+                         *(_received(F.col("_d")[f.name], f.dataType).alias(f.name) for f in target.fields),
+                         F.coalesce("_reason", F.when(F.col("_d").isNull(), F.lit("bad_body"))).alias("decode_error"))
 
 
 def encode_bodies(df: DataFrame, definition: str, fields: list[str]) -> Column:
     """Avro body of each row's ``fields`` under the schema ``definition``.
 
-    Timestamps are written as epoch milliseconds. Nulls are marked beside the
-    values, as pandas cannot tell a null number from NaN.
+    Timestamps are written as epoch milliseconds.
     """
     ship_by_value(avro, sys.modules[__name__])
     schema = avro.parse_schema(definition)
 
-    @F.pandas_udf(BinaryType())
-    def encode_udf(rows: pd.DataFrame) -> pd.Series:
-        out = []
-        for rec in rows.to_dict("records"):
-            clean = {}
-            for k in fields:
-                x = rec[k]
-                if rec[f"{k}__null"]:
-                    x = None
-                elif isinstance(x, pd.Timestamp):
-                    x = int(x.value // 1_000_000)
-                elif x is pd.NaT:
-                    x = None
-                clean[k] = x
-            out.append(avro.encode(clean, schema))
-        return pd.Series(out)
-
-    return encode_udf(F.struct(*[F.col(f) for f in fields],
-                               *[F.col(f).isNull().alias(f"{f}__null") for f in fields]))
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = avro.encoder(schema)
+        for rows in batches:
+            yield pa.array([encode(row) for row in rows.to_pylist()], pa.binary())
+
+    types = dict(df.dtypes)
+    return F.arrow_udf(encode_batches, BinaryType())(F.struct(
+        *((F.unix_millis(f) if types[f] == "timestamp" else F.col(f)).alias(f) for f in fields)))
 
 
 ORDER_TARGET = StructType([

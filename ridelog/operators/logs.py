@@ -116,8 +116,8 @@ def unprocessed(log: DataFrame, progress: DataFrame, group_id: str, topic: str)
     """Distinct coordinates of ``topic`` not yet below the group's committed offset."""
     coords = log.where(F.col("topic") == topic).select(*COORDINATE).dropDuplicates(COORDINATE)
     pos = group_positions(progress.where(F.col("topic") == topic), group_id).drop("group_id")
-    processed = coords.join(pos, ["topic", "partition"]).where(F.col("offset") < F.col("position"))
-    return coords.join(processed.select(*COORDINATE), COORDINATE, "left_anti")
+    return (coords.join(pos, ["topic", "partition"], "left")
+            .where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(*COORDINATE))
 
 
 def commit_positions(processed: DataFrame, group_id: str) -> DataFrame:

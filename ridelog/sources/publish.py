@@ -41,4 +41,6 @@ def append_to_log(spark: SparkSession, records: DataFrame, folder: str, topic: s
                         now.alias("timestamp"), F.lit(0).alias("timestampType"),
                         F.array().cast("array<struct<key:string,value:binary>>").alias("headers")))
     appended.write.mode("append").parquet(folder)
-    return appended.select("key", "value", "topic", "partition", "offset", "timestamp")
+    written = spark.read.schema(ENVELOPE).parquet(folder).where(F.col("topic") == topic)
+    return (written.where(F.col("offset") >= F.coalesce(end_of[F.col("partition")], F.lit(0)))
+            .select("key", "value", "topic", "partition", "offset", "timestamp"))

@@ -49,9 +49,18 @@ def append_progress(processed: DataFrame, group_id: str, path: str, member: str
     ).write.mode("append").parquet(path)
 
 
+def checked_orders(records: DataFrame, schemas: dict[int, str]) -> DataFrame:
+    """Framed order records, decoded and checked against the order contract."""
+    return order_errors(FR.decode_bodies(records, schemas, FR.ORDER_TARGET))
+
+
 def derive_order_metrics(records: DataFrame, schemas: dict[int, str]) -> tuple[DataFrame, DataFrame]:
     """(metrics, quarantine) for a batch of framed order records."""
-    dec = order_errors(FR.decode_bodies(records, schemas, FR.ORDER_TARGET))
+    return split_orders(checked_orders(records, schemas))
+
+
+def split_orders(dec: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(metrics, quarantine) of checked orders."""
     ok = F.col("decode_error").isNull() & (F.size("errors") == 0)
     metrics = order_metric(dec.where(ok))
     quarantine = dec.where(~ok).select(
@@ -73,16 +82,17 @@ def order_metrics_stream(spark: SparkSession, log_path: str, schemas: dict[int,
                          topic: str = "orders") -> None:
     """Stream the order topic through decode, validation and derivation.
 
-    Each micro-batch writes its metric records and quarantine (overwriting
-    only its own batch folder), then appends the group's progress.
+    Each micro-batch is decoded once, writes its metric records and quarantine
+    (overwriting only its own batch folder), then appends the group's progress.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        recs = distinct_records(df)
-        metrics, quarantine = derive_order_metrics(recs, schemas)
+        recs = checked_orders(distinct_records(df), schemas).persist()
+        metrics, quarantine = split_orders(recs)
         publish_metrics(metrics, metric_definition).write.mode("overwrite").parquet(
             f"{out}/metrics/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         append_progress(recs, group_id, f"{out}/progress")
+        recs.unpersist()
 
     stream = read_log_stream(spark, log_path, topic).select(*COORDINATE, "key", "value")
     run_available(stream, f"{out}/_checkpoint", batch)

@@ -3,6 +3,7 @@
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelog.functions import avro
@@ -42,6 +43,24 @@ def test_avro_truncated_body_fails():
     raise AssertionError("a truncated body decoded")
 
 
+def test_avro_collections_unions_and_records_within_themselves():
+    s = avro.parse_schema({"type": "record", "name": "node", "fields": [
+        {"name": "tags", "type": {"type": "map", "values": "int"}}, {"name": "sizes", "type": {"type": "array", "items": "float"}},
+        {"name": "flag", "type": "boolean"}, {"name": "code", "type": {"type": "fixed", "name": "code", "size": 2}},
+        {"name": "next", "type": ["null", "node"]}]})
+    last = {"tags": {}, "sizes": [], "flag": False, "code": b"\x00\xff", "next": None}
+    first = {"tags": {"a": -1, "é": 2**31 - 1}, "sizes": [0.5, -2.0], "flag": True, "code": b"ab", "next": last}
+    assert avro.decode(avro.encode(first, s), s) == first
+
+
+def test_avro_numbers_at_their_bounds():
+    for n in (0, -1, 63, 64, 2**63 - 1, -2**63):
+        assert avro.decode(avro.encode(n, "long"), "long") == n
+    for body, schema in ((avro.encode(2**31, "long"), "int"), (b"\xff" * 10 + b"\x01", "long"), (b"\xff" * 9 + b"\x7f", "long"), (b"\x80", "long")):
+        with pytest.raises(ValueError):
+            avro.decode(body, schema)
+
+
 def test_frames_decode_by_writer_schema(spark):
     s1, s2 = avro.parse_schema(json.dumps(V1)), avro.parse_schema(json.dumps(V2))
     base = {"trip_id": "trip_1", "event_type": "trip_requested", "rider_id": "rider_1",
