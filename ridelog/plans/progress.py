@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from ridelog.operators import framed as FR
 from ridelog.operators import logs
 from ridelog.operators.ranges import join_ranges, outside_ranges
+from ridelog.operators.repartition import group_starts, repartition_log
 from ridelog.operators.sequence import dense_positions
 from ridelog.operators.trip_contract import validate_trip_log
+from ridelog.operators.workload import member_workload as _member_workload
 from ridelog.plans import framed as framed_plans
 from ridelog.plans import trip_events
 from ridelog.session import path_exists, scratch_path, use_utc
-from ridelog.sources.log import COORDINATE, distinct_records, read_log
+from ridelog.sources.log import COORDINATE, ENVELOPE, distinct_records, read_log
 from ridelog.sources.publish import append_to_log
 from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
@@ -51,6 +53,27 @@ def log_publish(spark: SparkSession, tables: str, partitions: int = 12,
     return append_to_log(spark, records, folder, topic, partitions)
 
 
+def topic_repartition(spark: SparkSession, tables: str, partitions: int = 24, topic: str = "trip-events",
+                      out: str | None = None) -> DataFrame:
+    """Move a topic to more partitions, and tell each consumer group where to start there.
+
+    Writes the new log (``log``) to a new output folder, then, once it is complete, the groups' progress in it
+    (``starts``). The old log and its commits stay as they are; a move that stopped is made again in another folder.
+    """
+    out = out or scratch_path(spark, "repartitioned-topic")
+    moved = write_table(repartition_log(_trip_log(spark, tables, topic).select(*ENVELOPE.names), partitions), f"{out}/log")
+    positions = logs.group_positions(read_table(spark, tables, "group_progress").where(F.col("topic") == topic))
+    return write_table(group_starts(moved, positions, partitions), f"{out}/starts")
+
+
+def member_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Records per group, day and member that arrived while the member held their partition, and those nobody held."""
+    columns = [*COORDINATE, "timestamp", "value"]
+    records = _trip_log(spark, tables).select(*columns).unionByName(
+        read_log(spark, f"{tables.rstrip('/')}/framed_log.parquet").select(*columns))
+    return _member_workload(records, read_table(spark, tables, "member_assignments"))
+
+
 def _first_pass(spark: SparkSession, tables: str, topic: str | None = None,
                 first_share: float = 2 / 3) -> DataFrame:
     """Coordinates of a group's first pass: the first two thirds of each
@@ -250,3 +273,32 @@ r AS (SELECT DISTINCT l.topic, l.partition, l."offset", ok."offset" IS NOT NULL
 n AS (SELECT *, count(*) FILTER (WHERE NOT finished) OVER (PARTITION BY topic, partition ORDER BY "offset") AS gap FROM r)
 SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records FROM n WHERE finished GROUP BY topic, partition, gap
 """
+
+GROUP_STARTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", key FROM trip_log WHERE topic = 'trip-events'),
+n AS (SELECT partition, "offset", CASE WHEN key IS NULL THEN partition % 24 ELSE {trip_events.sha256_mod_sql('sha256(key)', '24')} END AS np FROM r),
+o AS (SELECT *, row_number() OVER (PARTITION BY np ORDER BY "offset", partition) - 1 AS no FROM n),
+p AS (SELECT group_id, partition, max({{'at': committed_at, 'next': next_offset}}).next AS pos FROM group_progress WHERE topic = 'trip-events' GROUP BY ALL),
+g AS (SELECT DISTINCT group_id, i AS np FROM p, range(24) t(i)),
+c AS (SELECT g.group_id, g.np, no, coalesce("offset" < pos, false) AS done
+      FROM g LEFT JOIN o ON o.np = g.np LEFT JOIN p ON p.group_id = g.group_id AND p.partition = o.partition),
+s AS (SELECT group_id, np, count(no) AS records, coalesce(min(no) FILTER (WHERE NOT done), count(no)) AS start_offset FROM c GROUP BY ALL)
+SELECT group_id, np AS new_partition, records, start_offset,
+       (SELECT count(*) FROM c WHERE c.group_id = s.group_id AND c.np = s.np AND done AND no >= start_offset) AS reread
+FROM s
+"""
+
+MEMBER_WORKLOAD_SQL = """
+WITH l AS (SELECT topic, partition, "offset", "timestamp" AS ts, value FROM trip_log
+           UNION ALL SELECT topic, partition, "offset", "timestamp", value FROM framed_log),
+r AS (SELECT DISTINCT ON (topic, partition, "offset") *, coalesce(octet_length(value), 0) AS size FROM l),
+g AS (SELECT group_id, r.* FROM (SELECT DISTINCT group_id, topic FROM member_assignments) JOIN r USING (topic)),
+h AS (SELECT DISTINCT g.group_id, g.topic, g.partition, g."offset", ts, size, member_id
+      FROM g LEFT JOIN member_assignments a ON a.group_id = g.group_id AND a.topic = g.topic AND a.partition = g.partition
+                                            AND assigned_at <= ts AND (revoked_at IS NULL OR revoked_at > ts)),
+c AS (SELECT *, count(*) OVER (PARTITION BY group_id, topic, partition, "offset") AS holders FROM h),
+d AS (SELECT group_id, CAST(ts AS DATE) AS work_date, count(*) AS total FROM g GROUP BY ALL)
+SELECT group_id, work_date, member_id, count(*) AS records, CAST(sum(size) AS BIGINT) AS value_bytes,
+       count(*) FILTER (WHERE holders > 1) AS shared, count(*) / any_value(total) AS share
+FROM (SELECT *, CAST(ts AS DATE) AS work_date FROM c) JOIN d USING (group_id, work_date) GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from ridelog.functions.strict_json import ZONED_TIME, one_json
 from ridelog.functions.rules import full_match
 from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso, weekday_name
 from ridelog.operators import logs, trips
-from ridelog.operators.trip_contract import (STAGE_RANK, dead_letters, valid_events,
+from ridelog.operators.repairs import rejected_records, repair_records
+from ridelog.operators.trip_contract import (STAGE_RANK, TRIP_FIELDS, dead_letters, valid_events,
                                              validate_trip_log, violation_rows as _violations)
-from ridelog.session import scratch_path, use_utc
+from ridelog.session import path_exists, scratch_path, use_utc
 from ridelog.sources.log import COORDINATE, distinct_records, read_log
 from ridelog.sources.sinks import write_table
 from ridelog.sources.tables import read_table
@@ -40,6 +43,25 @@ def dead_letter_split(spark: SparkSession, tables: str) -> DataFrame:
     return dead_letters(validated(spark, tables))
 
 
+def dead_letter_redrive(spark: SparkSession, tables: str, topic: str = TRIP_TOPIC, out: str | None = None) -> DataFrame:
+    """Repair rejected trip records where one fix is safe, and say what became of each.
+
+    Repaired events are added to the event table ``events`` in the output folder, each coordinate once however
+    often the job runs. The others are kept in ``dead``, one folder per run, with the errors that remain.
+    """
+    out = out or scratch_path(spark, "redriven-letters")
+    rejected = write_table(rejected_records(_log(spark, tables), topic), scratch_path(spark, "rejected-records"))
+    checked = write_table(repair_records(rejected), scratch_path(spark, "repaired-records"))
+    recovered = checked.where("valid").select(*COORDINATE, *TRIP_FIELDS)
+    if path_exists(spark, f"{out}/events"):
+        known = spark.read.schema(recovered.schema).parquet(f"{out}/events").select(*COORDINATE)
+        recovered = recovered.join(known, COORDINATE, "left_anti")
+    recovered.write.mode("append").parquet(f"{out}/events")
+    checked.where("not valid").select(*COORDINATE, "value", "errors").write.parquet(f"{out}/dead/run={uuid4().hex}")
+    return checked.select(*COORDINATE, F.when(F.col("valid"), "recovered").otherwise("dead").alias("status"),
+                          F.when(F.col("valid"), F.col("fixes")).alias("fixes"), *TRIP_FIELDS)
+
+
 def violation_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Every failed contract rule, one row per (coordinate, location, type)."""
     return _violations(validated(spark, tables))
