@@ -15,24 +15,25 @@ from ridelog.llm import common
 from ridelog.llm.common import highest, id_residue, in_hash_order, sigmoid, slices, stored
 from ridelog.session import ship_by_value
 
-#: N-gram lengths in bytes, and the bits of their hashes.
+#: N-gram lengths in characters, and the bits of their hashes.
 GRAMS, HASH_BITS = (4, 5, 6), 22
 #: Labelled documents to learn from at most, and n-grams to keep (up to 65,536).
 SAMPLE_DOCUMENTS, SAMPLE_GRAMS = 20_000, 8_192
-#: Bytes of text that are hashed at a time.
-PART_BYTES = 1 << 20
-_GAP = bytes(max(GRAMS))
+#: Characters of text that are hashed at a time.
+PART_SIZE = 1 << 20
+_GAP = "\0" * max(GRAMS)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_ONE_SPACE = bytes(32 if b in common.SPACES or b in b".,;:!?\"'()" else b for b in range(256))
+_ONE_SPACE = np.array([32 if b in common.SPACES or b in b".,;:!?\"'()" else b for b in range(128)], dtype=np.uint32)
 
 
-def gram_hashes(parts: list[bytes]):
+def gram_hashes(parts: list[str]):
     """For each n-gram length: the hashes in a run of text parts, and the part and place of each.
 
-    Zero bytes between parts are longer than any n-gram; those that hold one are left out.
+    Zeros between parts are longer than any n-gram; those that hold one are left out.
     """
     ends = np.cumsum([len(p) + len(_GAP) for p in parts])
-    data = np.frombuffer(_GAP.join([*parts, b""]), dtype=np.uint8)
+    data = np.frombuffer(_GAP.join([*parts, ""]).encode("utf-32-le"), dtype=np.uint32)
+    data = np.where(data < 128, _ONE_SPACE[np.minimum(data, 127)], data)
     mixed = data.astype(np.uint64) + np.uint64(1)
     state = mixed
     for n in range(2, max(GRAMS) + 1):
@@ -51,12 +52,12 @@ def text_grams(texts: list[bytes], known: np.ndarray | None = None) -> tuple[np.
     """
     parts, owners = [], []
     for row, text in enumerate(texts):
-        text = b" " + text.lower().translate(_ONE_SPACE) + b" "
-        for at in range(0, len(text), PART_BYTES):
-            parts.append(text[at:at + PART_BYTES + max(GRAMS) - 1])
+        text = " " + text.decode("utf-8", "replace").lower() + " "
+        for at in range(0, len(text), PART_SIZE):
+            parts.append(text[at:at + PART_SIZE + max(GRAMS) - 1])
             owners.append(row)
     found = [np.empty(0, dtype=np.int64)]
-    for start, end in slices(parts, PART_BYTES):
+    for start, end in slices(parts, PART_SIZE):
         own = np.array(owners[start:end])
         for hashes, at, ends in gram_hashes(parts[start:end]):
             if known is not None:
@@ -72,7 +73,7 @@ def _gram_counts(batches):
     counts = np.zeros((2, 1 << HASH_BITS), dtype=np.int32)
     for batch in batches:
         texts, toxic = batch["text"].tolist(), batch["toxic"].to_numpy() == 1
-        for start, end in slices(texts, PART_BYTES):
+        for start, end in slices(texts, PART_SIZE):
             rows, grams = text_grams(texts[start:end])
             np.add.at(counts, (toxic[start:end][rows].astype(np.int64), grams), 1)
     for found in np.array_split(np.flatnonzero(counts.any(axis=0)), 16):
@@ -88,7 +89,7 @@ def _known(grams: np.ndarray) -> np.ndarray:
 def _feature_rows(batches, grams: np.ndarray):
     known = _known(grams)
     for batch in batches:
-        for start, end in slices(batch["text"].tolist(), PART_BYTES):
+        for start, end in slices(batch["text"].tolist(), PART_SIZE):
             part = batch.iloc[start:end]
             rows, features = text_grams(part["text"].tolist(), known)
             bounds = np.searchsorted(rows, np.arange(len(part) + 1))
@@ -150,7 +151,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
         for batch in batches:
             scores = [np.empty(0)]
             every = batch.tolist()
-            for start, end in slices(every, PART_BYTES):
+            for start, end in slices(every, PART_SIZE):
                 texts = every[start:end]
                 rows, features = text_grams(texts, known)
                 scores.append(sigmoid(np.bincount(rows, weights[features], len(texts)) + model["offset"]))
@@ -163,7 +164,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     """Score every document for toxicity.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic`` (0 or 1); other columns are
-    ignored, and only the text enters a score. Each character n-gram of 4 to 6 bytes that the model knows
+    ignored, and only the text enters a score. Each n-gram of 4 to 6 characters that the model knows
     counts once per text, wherever it stands. Null and empty texts get the score of a text without known
     n-grams; repeated rows are scored each.
 

@@ -242,10 +242,18 @@ def test_toxicity_learns_words_it_was_shown(spark):
 def test_text_grams_do_not_depend_on_cuts(monkeypatch):
     texts = [" ".join(words(80, i)).encode() for i in range(5)]
     whole = toxicity.text_grams(texts)
-    monkeypatch.setattr(toxicity, "PART_BYTES", 37)
+    monkeypatch.setattr(toxicity, "PART_SIZE", 37)
     assert all((a == b).all() for a, b in zip(whole, toxicity.text_grams(texts)))
 
 
+def test_text_grams_are_characters_in_any_script():
+    """A padded text of n characters has n - 1, n - 2 and n - 3 runs of 4, 5 and 6, however many bytes they take."""
+    for text in ("abcdefg", "злойтек", "罵詈雑言悪口屋", "😀😁😂😃😄😅😆"):
+        assert len(toxicity.text_grams([text.encode()])[1]) == 6 + 5 + 4
+    assert (toxicity.text_grams(["ЗЛОЙ, Ab".encode()])[1] == toxicity.text_grams(["злой  ab".encode()])[1]).all()
+    assert len(toxicity.text_grams([b"\xff\xfe broken", b""])[1]) > 0
+
+
 def test_phrases_equal_greedy_parsing():
     samples = {"a": "abcabdab ca", "b": "zzxy zyx"}
     model = language.parser_table(samples)
