@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.session import path_exists
+from ridelog.sources.tables import stream_parquet
 from ridelog.streaming.runner import run_available
 
 
@@ -61,10 +62,7 @@ def publish_sales(spark: SparkSession, activity: str, out: str, late_seconds: in
     closes once any row has a later event time. Copies of an event count once; they are remembered for an
     hour of received time.
     """
-    schema = spark.read.parquet(activity).schema
-    folder, name = activity.rsplit("/", 1) if activity.endswith(".parquet") else (activity, "*")
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
-    stream = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+    stream = stream_parquet(spark, activity, spark.read.parquet(activity).schema, max_files)
     events = stream.withWatermark("received_at", "1 hour").dropDuplicates(["event_id", "received_at"]).select(
         "event_id", "account_id", "event_time", "received_at", "event_type", "amount")
 

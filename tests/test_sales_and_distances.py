@@ -63,3 +63,15 @@ def test_distances_without_estimates(spark, tables, tmp_path):
     spark.read.parquet(f"{tables}/trip_estimates.parquet").limit(0).write.parquet(str(tmp_path / "trip_estimates.parquet"))
     got = fares.distance_model(spark, str(tmp_path))
     assert got.where("predicted_miles is null or held_out").count() == 0 and got.count() > 0
+
+
+def test_sales_of_a_table_in_several_files(spark, tmp_path):
+    """A table may be a folder of files, whose name ends like a file's."""
+    rows = [("a", "2026-07-01 10:10", "2026-07-01 10:11", 5.0), ("b", "2026-07-01 11:30", "2026-07-01 11:31", 7.0),
+            ("c", "2026-07-01 10:50", "2026-07-01 11:40", 2.0)]
+    activity = spark.createDataFrame(rows, "event_id string, event_time string, received_at string, amount double").select(
+        "event_id", F.lit("account").alias("account_id"), F.col("event_time").cast("timestamp"), F.col("received_at").cast("timestamp"),
+        F.lit("purchase").alias("event_type"), "amount")
+    activity.repartition(3, "event_id").write.parquet(str(tmp_path / "account_activity.parquet"))
+    got = {r.hour.hour: r[1:] for r in accounts.revised_hourly_sales(spark, str(tmp_path)).orderBy("hour").collect()}
+    assert got == {10: (1, 5.0, 1, 0, 2, 7.0), 11: (1, 7.0, 0, 0, 1, 7.0)}
