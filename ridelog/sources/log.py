@@ -12,6 +12,8 @@ from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType,
                                StringType, StructField, StructType,
                                TimestampType)
 
+from ridelog.sources.tables import stream_parquet
+
 COORDINATE = ["topic", "partition", "offset"]
 
 HEADER = StructType([StructField("key", StringType()), StructField("value", BinaryType())])
@@ -39,14 +41,7 @@ def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFr
 def read_log_stream(spark: SparkSession, path: str, topic: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed log folder (or one file) as a stream with the envelope schema."""
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        df = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        df = reader.parquet(path)
+    df = stream_parquet(spark, path, ENVELOPE, max_files_per_trigger)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df
