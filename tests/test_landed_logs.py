@@ -34,3 +34,24 @@ def landed(spark, tmp_path_factory):
 def test_completions_per_sliding_window(spark, landed):
     got = progress.sliding_window(spark, landed).select(F.date_format("window_start", "HH:mm"), "zone", "completions", "fare_total")
     assert sorted(map(tuple, got.collect())) == [(at, "north", 1, 12.5) for at in ("09:45", "10:00", "10:15", "10:30")]
+
+
+def test_order_metrics_are_published(spark, tmp_path):
+    """An order and its schemas, made up for this test."""
+    def record(name, fields):
+        return {"type": "record", "name": name, "fields": [{"name": n, "type": t} for n, t in fields]}
+
+    address = record("address", [("city", "string"), ("state", "string"), ("zipcode", "long")])
+    order = json.dumps(record("order", [("ordertime", "long"), ("orderid", "int"), ("itemid", "string"), ("orderunits", "double"), ("address", address)]))
+    metric = json.dumps(record("order_metric", [
+        ("source_topic", "string"), ("source_partition", "int"), ("source_offset", "long"), ("source_record_id", "string"), ("orderid", "int"),
+        ("itemid", "string"), ("orderunits", "double"), ("size_band", {"type": "enum", "name": "size_band", "symbols": ["standard", "large"]})]))
+    schemas = [(101, "orders-value", 1, "AVRO", order), (301, "order-metrics-value", 1, "AVRO", metric)]
+    spark.createDataFrame(schemas, "schema_id long, subject string, version int, schema_type string, definition string").write.parquet(
+        str(tmp_path / "schema_registry.parquet"))
+    orders = spark.createDataFrame([(n, 1, n, f"Item_{n}", n / 4, ("Town", "State", 1)) for n in range(4)],
+                                   "n long, ordertime long, orderid int, itemid string, orderunits double, address struct<city string, state string, zipcode long>")
+    values = orders.select("n", framed.frame(101, framed.encode_bodies(orders, order, orders.columns[1:])).alias("value")).collect()
+    land(spark, str(tmp_path), "framed_log", [("orders", r.n, None, r.value) for r in values])
+    got = progress.stream_order_processor(spark, str(tmp_path)).select("source_offset", "itemid", "size_band")
+    assert sorted(map(tuple, got.collect())) == [(0, "Item_0", "standard"), (1, "Item_1", "standard"), (2, "Item_2", "large"), (3, "Item_3", "large")]
