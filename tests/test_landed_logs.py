@@ -55,3 +55,8 @@ def test_order_metrics_are_published(spark, tmp_path):
     land(spark, str(tmp_path), "framed_log", [("orders", r.n, None, r.value) for r in values])
     got = progress.stream_order_processor(spark, str(tmp_path)).select("source_offset", "itemid", "size_band")
     assert sorted(map(tuple, got.collect())) == [(0, "Item_0", "standard"), (1, "Item_1", "standard"), (2, "Item_2", "large"), (3, "Item_3", "large")]
+
+
+def test_trip_state_holds_the_last_event(spark, landed):
+    got = progress.stream_upsert(spark, landed).select("trip_id", "last_event_type", "driver_id", "fare", "events")
+    assert list(map(tuple, got.collect())) == [("trip_0000000001", "trip_completed", "driver_0000001", 12.5, 4)]
