@@ -60,3 +60,8 @@ def test_order_metrics_are_published(spark, tmp_path):
 def test_trip_state_holds_the_last_event(spark, landed):
     got = progress.stream_upsert(spark, landed).select("trip_id", "last_event_type", "driver_id", "fare", "events")
     assert list(map(tuple, got.collect())) == [("trip_0000000001", "trip_completed", "driver_0000001", 12.5, 4)]
+
+
+def test_requests_per_window(spark, landed):
+    got = progress.tumbling_window(spark, landed).select(F.date_format("window_start", "HH:mm"), "zone", "requests", "riders")
+    assert list(map(tuple, got.collect())) == [("10:00", "north", 1, 1)]
