@@ -166,16 +166,19 @@ def input_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def utc_normalize(spark: SparkSession, tables: str) -> DataFrame:
-    """Zoned event-time text rendered as UTC ISO text ending in Z."""
-    recs = distinct_records(_log(spark, tables, TRIP_TOPIC).select(*COORDINATE, "value"))
+    """Zoned event-time text rendered as UTC ISO text ending in Z.
+
+    Each value is parsed in the task that reads it, in steps that use what the one before found, and only
+    the times are shuffled to collapse copies. The filter comes last: further down it would parse values again.
+    """
     text = F.col("value").cast("string")
-    v = one_json(F.when(F.is_valid_utf8(text), text))
-    t = F.when(F.schema_of_variant(F.try_variant_get(v, "$.event_time", "variant")) == "STRING",
-               F.try_variant_get(v, "$.event_time", "string"))
-    ts = F.when(full_match(t, ZONED_TIME), F.try_to_timestamp(t))
-    return (recs.where(F.schema_of_variant(v).startswith("OBJECT"))
-            .select("partition", "offset", t.alias("event_time_text"), ts.alias("_ts"))
-            .where(F.col("_ts").isNotNull())
+    steps = _log(spark, tables, TRIP_TOPIC).select(*COORDINATE, F.when(F.is_valid_utf8(text), text).alias("_text"))
+    steps = steps.select(*COORDINATE, one_json(F.col("_text")).alias("_v"))
+    steps = steps.select(*COORDINATE, F.try_variant_get("_v", "$.event_time", "variant").alias("_time"))
+    steps = steps.select(*COORDINATE, F.when(F.schema_of_variant("_time") == "STRING", F.try_variant_get("_time", "$", "string"))
+                         .alias("event_time_text"))
+    zoned = F.when(full_match(F.col("event_time_text"), ZONED_TIME), F.try_to_timestamp("event_time_text"))
+    return (distinct_records(steps.select(*COORDINATE, "event_time_text", zoned.alias("_ts"))).where(F.col("_ts").isNotNull())
             .select("partition", "offset", "event_time_text", utc_iso(F.col("_ts")).alias("utc_text")))
 
 

@@ -65,3 +65,14 @@ def test_trip_state_holds_the_last_event(spark, landed):
 def test_requests_per_window(spark, landed):
     got = progress.tumbling_window(spark, landed).select(F.date_format("window_start", "HH:mm"), "zone", "requests", "riders")
     assert list(map(tuple, got.collect())) == [("10:00", "north", 1, 1)]
+
+
+def test_times_are_read_from_values_parsed_once(spark, tmp_path):
+    """Only zoned times of whole objects count, and no filter repeats the parsing. The broken values are made up for this test."""
+    values = ['{"event_time": "2026-07-16T17:05:00-07:00"}', '{"event_time": "2026-07-16T17:05:00.250Z"}', '{"event_time": "2026-07-16T17:05:00"}',
+              '{"event_time": "2026-07-16T17:05:00Z"} {}', '["2026-07-16T17:05:00Z"]', '{"event_time": 5}', '{"event_time": null}', "{}", "{"]
+    records = [("trip-events", n, None, v.encode()) for n, v in enumerate(values)]
+    land(spark, str(tmp_path), "trip_log", [*records, records[0], ("trip-events", len(values), None, b"\xff"), ("trip-events", len(values) + 1, None, None)])
+    got = trip_events.utc_normalize(spark, str(tmp_path))
+    assert sorted(map(tuple, got.select("offset", "utc_text").collect())) == [(0, "2026-07-17T00:05:00Z"), (1, "2026-07-16T17:05:00.250Z")]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") <= 3
