@@ -174,8 +174,7 @@ def stream_fan_out(spark: SparkSession, tables: str, out: str | None = None) ->
     for name, job in apps.items():
         def batch(df, batch_id, name=name, job=job):
             job(df).write.mode("overwrite").parquet(f"{out}/{name}/output/batch_id={batch_id}")
-            processors.append_progress(distinct_records(df.select(*COORDINATE)), name,
-                                       f"{out}/{name}/progress")
+            processors.append_progress(df, name, f"{out}/{name}/progress")
         run_available(read_log_stream(spark, log_path), f"{out}/{name}/_checkpoint", batch,
                       name=f"fan-out-{name}-{abs(hash(out)) % 10**8}")
     frames = []

@@ -36,6 +36,11 @@ def test_completions_per_sliding_window(spark, landed):
     assert sorted(map(tuple, got.collect())) == [(at, "north", 1, 12.5) for at in ("09:45", "10:00", "10:15", "10:30")]
 
 
+def test_every_application_reads_the_whole_log(spark, landed):
+    got = {r.application: (r.next_offset, r.rows_written) for r in progress.stream_fan_out(spark, landed).collect()}
+    assert got == {"ingest": (4, 4), "compaction": (4, 1), "audit": (4, 1)}
+
+
 def test_order_metrics_are_published(spark, tmp_path):
     """An order and its schemas, made up for this test."""
     def record(name, fields):
