log_publish: records are made once before they are numbered

Symptom: log_publish used 2,722 CPU seconds per GB of log, nearly all in two stages that did the same work.
Evidence: Numbering needs the records and their count per block, and the plan read the log and checked every record once for each; 3.05 million rows were read for 0.99 million published.
Fix: append_to_log writes the routed records to scratch space once and numbers what it wrote; the count per block then reads three narrow columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1905 -> 1311 s, shuffle 1.72 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.12 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 9188 -> 4272 s, shuffle 7.13 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 6.45 GB, longest task 118 -> 146 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 2093 -> 1162 s, shuffle 1.72 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.12 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.hashing import sha256_mod
 from ridelog.operators.sequence import dense_positions
-from ridelog.session import path_exists
+from ridelog.session import path_exists, scratch_path
 from ridelog.sources.log import ENVELOPE
+from ridelog.sources.sinks import write_table
 
 
 def _existing_ends(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -26,8 +27,9 @@ def append_to_log(spark: SparkSession, records: DataFrame, folder: str, topic: s
     after each partition's current end, in (source_partition, source_offset)
     order. The folder is only ever appended to. Returns the appended rows.
     """
-    routed = records.withColumn("partition", sha256_mod(F.col("key"), partitions)).withColumn(
-        "_blk", F.floor(F.col("source_offset") / block))
+    # Numbering reads the records twice, so they are written first and made only once.
+    routed = write_table(records.withColumn("partition", sha256_mod(F.col("key"), partitions)).withColumn(
+        "_blk", F.floor(F.col("source_offset") / block)), scratch_path(spark, "routed-records"))
     numbered = dense_positions(routed, ["partition"], ["source_partition", "source_offset"],
                                ["source_partition", "_blk"], out="_pos")
     # One row per partition, read before writing so the result stays fixed.

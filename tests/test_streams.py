@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,16 @@ def test_appending_twice_gives_copies_at_new_offsets(spark, tables):
     assert per.where(F.col("m") != F.col("n") - 1).count() == 0
 
 
+def test_appended_records_are_made_once(spark):
+    """Keys that differ each time they are made still get dense offsets, and no record is lost."""
+    from ridelog.sources.publish import append_to_log
+    key = F.udf(lambda: uuid4().bytes, "binary").asNondeterministic()
+    records = spark.range(500).select(F.lit(0).alias("source_partition"), F.col("id").alias("source_offset"), key().alias("key"), F.lit(b"").alias("value"))
+    per = append_to_log(spark, records, fresh("log"), "t", 4, block=50).groupBy("partition").agg(
+        F.count("*").alias("n"), F.count_distinct("offset").alias("d"), F.max("offset").alias("m")).collect()
+    assert sum(r["n"] for r in per) == 500 and all(r["n"] == r["d"] == r["m"] + 1 for r in per)
+
+
 def test_json_publish_parses_back(spark, tables):
     recs = trip_events.json_publish(spark, tables)
     ev = trip_events.trip_event_ingest(spark, tables)
