log_publish: records are checked and routed by compiled code, and values parsed once

Symptom: With each record checked only once, log_publish still used 1,468 CPU seconds per GB of log, most of it in the trip contract.
Evidence: Spark interprets lambdas, and the contract's rules all stood inside a filter over an array, as the steps of the key hash stood inside an aggregate. Each value was also parsed three times to find text after the JSON object.
Fix: Failed rules are joined from lists of none or one, and the hash is folded in plain expressions. The parsed value is kept as a column, and only text with a closing bracket is parsed again. The same contract serves all trip, order and request jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1905 -> 1311 s, shuffle 1.72 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.12 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 9188 -> 4272 s, shuffle 7.13 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 6.45 GB, longest task 118 -> 146 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 2093 -> 1162 s, shuffle 1.72 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.12 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -15,11 +15,7 @@ def sha256_mod(data: Column, n: int | Column) -> Column:
     digest = F.sha2(data, 256)
     modulus = n if isinstance(n, Column) else F.lit(n)
     modulus = modulus.cast("bigint")
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(7)),
-        F.lit(0).cast("bigint"),
-        lambda acc, i: F.pmod(
-            acc * F.lit(4294967296)
-            + F.conv(F.substring(digest, i * 8 + 1, 8), 16, 10).cast("bigint"),
-            modulus),
-    ).cast("int")
+    rest = F.lit(0).cast("bigint")
+    for at in range(1, 65, 8):
+        rest = F.pmod(rest * F.lit(4294967296) + F.conv(F.substring(digest, at, 8), 16, 10).cast("bigint"), modulus)
+    return rest.cast("int")

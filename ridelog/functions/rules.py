@@ -34,10 +34,12 @@ def fail_if(cond: Column, location: str | Column, vtype: str, message: str | Col
 
 
 def collect_errors(*checks: Column) -> Column:
-    """Array of the violations that fired, in rule order."""
-    if not checks:
-        return empty_errors()
-    return F.array_compact(F.array(*checks)).cast(ArrayType(VIOLATION))
+    """Array of the violations that fired, in rule order.
+
+    Lists of none or one are joined, as Spark interprets whatever stands inside a filter over an array
+    row by row instead of compiling it.
+    """
+    return F.concat(empty_errors(), *[F.when(c.isNotNull(), F.array(c)).otherwise(empty_errors()) for c in checks]).cast(ArrayType(VIOLATION))
 
 
 def full_match(col: Column, pattern: str) -> Column:

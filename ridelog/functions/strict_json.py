@@ -61,15 +61,22 @@ def _path(name: str) -> str:
     return f"$['{name}']"
 
 
-def one_json(text: Column) -> Column:
+def listed_json(text: Column) -> Column:
+    """The variant of an array built around the text, or null."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def one_json(text: Column, listed: Column | None = None) -> Column:
     """The variant value of text that is exactly one JSON value, else null.
 
     Spark's parser ignores what follows a value. Text after it breaks at least one of an array and an
-    object built around the text, or gives the array a second element.
+    object built around the text, or gives the array a second element. Only text with a closing bracket
+    can end the array early, so other text is not parsed a second time. ``listed`` is a column that already
+    holds :func:`listed_json` of the text.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    listed = listed_json(text) if listed is None else listed
     named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    alone = (~text.contains("]") | named.isNotNull()) & F.try_variant_get(listed, "$[1]", "variant").isNull()
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
@@ -144,7 +151,7 @@ def _stages(contract: JsonContract, whole_location: str, prefix: str):
     key = (id(sc), contract, whole_location, prefix)
     if key in _STAGE_CACHE:
         return _STAGE_CACHE[key]
-    parse = [F.when(F.col("_utf8"), one_json(F.col("_text"))).alias("_v"),
+    parse = [F.when(F.col("_utf8"), one_json(F.col("_text"), F.col("_listed"))).alias("_v"),
              F.when(F.col("_utf8"), F.json_object_keys("_text")).alias("_keys")]
     typed_cols = []
     for rule in contract.fields:
@@ -195,6 +202,7 @@ def apply_strict(df: DataFrame, text: Column, contract: JsonContract,
     parse, typed_cols, obj, whole, field_errors, values, final = _stages(
         contract, whole_location, prefix)
     stage1 = df.select(*keep, text.alias("_text"), null_c.alias("_null"), utf8_c.alias("_utf8"))
+    stage1 = stage1.withColumn("_listed", F.when(F.col("_utf8"), listed_json(F.col("_text"))))
     stage1 = stage1.select(*keep, "_null", "_utf8", *parse)
     stage2 = stage1.select(*keep, "_null", "_utf8", "_keys", obj, *typed_cols)
     stage3 = stage2.select(*keep, whole, field_errors, *values)

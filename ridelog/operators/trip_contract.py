@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.functions.rules import empty_errors, violation
+from ridelog.functions.rules import collect_errors, violation
 from ridelog.functions.strict_json import FieldRule, JsonContract, apply_strict
 from ridelog.sources.log import COORDINATE, distinct_records, last_header
 
@@ -88,7 +88,7 @@ def _trip_stage(contract: JsonContract):
         errors = (
             F.when(F.col("_whole_error").isNotNull(), F.array(F.col("_whole_error")))
             .when(F.size("_field_errors") > 0, F.col("_field_errors"))
-            .otherwise(F.coalesce(F.array_compact(F.array(life)), empty_errors()))
+            .otherwise(collect_errors(life))
         ).alias("errors")
         valid = F.size("errors") == 0
         names = [f.name for f in contract.fields]

@@ -5,6 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ridelog.functions.rules import collect_errors, fail_if
+from ridelog.functions.strict_json import one_json
 from ridelog.operators import trip_contract as contract
 from ridelog.operators.trip_contract import (dead_letters, trip_contract, valid_events,
                                              validate_trip_log, violation_rows)
@@ -97,6 +99,26 @@ def test_text_after_the_object_is_refused(spark, tail):
     assert {r["offset"]: r["valid"] for r in v.collect()} == {0: False, 1: True}
 
 
+def test_errors_are_listed_by_compiled_code(spark):
+    """Failed rules come in rule order, a rule that is null has not failed, and no lambda runs row by row."""
+    rows = spark.createDataFrame([(0, 0), (1, 0), (1, 1), (None, 1)], "a int, b int")
+    listed = rows.select(collect_errors(fail_if(F.col("a") == 1, "a", "range", "one"), fail_if(F.col("b") == 1, "b", "range", "one")).alias("errors"))
+    assert [[e["location"] for e in r["errors"]] for r in listed.collect()] == [[], ["a"], ["a", "b"], ["b"]]
+    assert "lambda" not in listed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_value_is_parsed_once_as_a_list(spark):
+    plan = validate_trip_log(log_of(spark, [json.dumps(MATCH)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(concat([,") == 1
+
+
+@pytest.mark.parametrize("text,value", [
+    ('{"a":[1]}', '{"a":[1]}'), (" [1] ", "[1]"), ('"]"', '"]"'), ("1", "1"), ("null", "null"), ('{"a":1}]', None), ('{"a":1}]}', None), ('{"a":1},', None),
+    ("1,2", None), ("[1]]", None), ("1],[2", None), ("", None), (" ", None), ('{"a":1,"a":2}', None), ('"a', None), (None, None)])
+def test_one_json_value_and_nothing_else(spark, text, value):
+    assert spark.createDataFrame([(text,)], "t string").select(F.to_json(one_json(F.col("t")))).first()[0] == value
+
+
 def test_absent_field_is_a_bad_field(spark):
     v = validate_trip_log(log_of(spark, [json.dumps(without(MATCH, "zone")), None]), contract=SHORT_IDS)
     assert {r["offset"]: r["category"] for r in dead_letters(v).collect()} == {0: "bad_field", 1: "missing_value"}
