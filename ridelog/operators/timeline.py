driver_double_booking: trips are found once for the whole sweep

Symptom: driver_double_booking wrote 111 MB and read 164 MB of shuffle for 46 MB of log.
Evidence: The running count of open trips reads its moments twice, and the plan checked the log and built the trips again for each; two equal stages took 44 s of task time each.
Fix: double_bookings writes the moments at which a driver's trips begin and end to scratch space, and the running count works on those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1510 -> 786 s, shuffle 1.24 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4208 -> 2967 s, shuffle 6.40 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.98 GB, longest task 91 -> 68 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1532 -> 819 s, shuffle 1.24 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.timefmt import seconds_between
 from ridelog.operators.sequence import running_sum
+from ridelog.session import scratch_path
+from ridelog.sources.sinks import write_table
 
 
 def trip_timeline(events: DataFrame) -> DataFrame:
@@ -43,6 +45,8 @@ def double_bookings(timeline: DataFrame, block_seconds: int = 86_400) -> DataFra
         F.struct(F.unix_micros("completed_at").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("trip")))).alias("e")).select("driver_id", "e.*")
     moments = (ends.groupBy("driver_id", "at").agg(F.sum("change").alias("change"), F.sum("trip").alias("begun"))
                .withColumn("_block", F.floor(F.col("at") / (block_seconds * 1_000_000))))
+    # The running count reads the moments twice, so they are written first and the trips are found only once.
+    moments = write_table(moments, scratch_path(timeline.sparkSession, "driver-moments"))
     swept = running_sum(moments, ["driver_id"], ["at"], ["_block"], "change", "open")
     before, now = F.col("open") - F.col("change") >= 2, F.col("open") >= 2
     # Decimal, as the sum of many times since 1970 outgrows a long.

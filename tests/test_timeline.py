@@ -50,6 +50,12 @@ def test_double_bookings_match_a_count_per_second(spark):
     assert {(*r[:4], r[4].astimezone(dt.timezone.utc)) for r in got} == expected and len(got) == len(expected)
 
 
+def test_double_bookings_read_the_log_once(spark, tables):
+    """The sweep works on moments that were written, so it does not check the log again."""
+    found = timeline.driver_double_booking(spark, tables)
+    assert found.inputFiles() and not [f for f in found.inputFiles() if "trip_log" in f]
+
+
 def test_retry_chains_cross_blocks(spark):
     r = random.Random(9)
     rows = [(i, "run", r.choice(["hot", "hot", "b", "B"]), at(r.randint(0, 3000)), r.choice(["failed", "failed", "delivered", None, "lost"]),
