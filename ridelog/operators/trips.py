lifecycle_order_audit: events are ranked once, and shuffled again only for many flagged trips

Symptom: lifecycle_order_audit wrote 84 MB and read 137 MB of shuffle for 46 MB of log.
Evidence: Finding the flagged trips and listing their stages each checked the whole log, and the second step shuffled every event by trip to keep the 10,389 flagged trips.
Fix: Ranked events and flagged trips are written to scratch space. The log is checked once, and Spark knows the size of the flagged trips before it plans the join: below its broadcast limit the events stay where they are, above it the join shuffles as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 757 s, shuffle 0.95 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.49 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 285 -> 117 MB; at 6 GB of input CPU 3666 -> 2699 s, shuffle 3.02 -> 2.20 GB, spill 0.16 -> 0.00 GB, read 1.47 -> 2.70 GB, longest task 102 -> 67 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 1374 -> 761 s, shuffle 0.95 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.49 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 117 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.strict_json import one_json
 from ridelog.functions.timefmt import seconds_between, utc_date, utc_iso
+from ridelog.sources.sinks import write_table
 
 JSON_FIELD_ORDER = ["trip_id", "event_type", "rider_id", "event_time", "zone", "driver_id", "fare"]
 
@@ -82,15 +83,19 @@ def inspect_first(validated: DataFrame, n: int) -> DataFrame:
     return first
 
 
-def out_of_order_trips(events: DataFrame, stage_rank: dict[str, int]) -> DataFrame:
+def out_of_order_trips(events: DataFrame, stage_rank: dict[str, int], path: str) -> DataFrame:
     """Trips where, in (partition, offset) order, a stage follows a later one.
 
     Detection is an aggregation (skew-safe): for ranks a > b, the trip is out
     of order when the first a-event is stored before the last b-event. Only
     flagged trips are then gathered to list their ranks in stored order.
+
+    Ranked events and flagged trips are written under ``path``: the events are
+    made once for both steps, and Spark knows the size of the flagged trips
+    before it joins them, so all events are shuffled again only if those are many.
     """
     rank = F.create_map(*[x for k, v in stage_rank.items() for x in (F.lit(k), F.lit(v))])
-    ranked = events.select("trip_id", "partition", "offset", rank[F.col("event_type")].alias("rank"))
+    ranked = write_table(events.select("trip_id", "partition", "offset", rank[F.col("event_type")].alias("rank")), f"{path}/ranked")
     pos = F.struct("partition", "offset")
     ranks = sorted(stage_rank.values())
     aggs = []
@@ -103,7 +108,7 @@ def out_of_order_trips(events: DataFrame, stage_rank: dict[str, int]) -> DataFra
         for b in ranks:
             if a > b:
                 cond = cond | F.coalesce(F.col(f"first_{a}") < F.col(f"last_{b}"), F.lit(False))
-    flagged = spans.where(cond).select("trip_id")
+    flagged = write_table(spans.where(cond).select("trip_id"), f"{path}/flagged")
     return (ranked.join(flagged, "trip_id", "left_semi")
             .groupBy("trip_id")
             .agg(F.sort_array(F.collect_list(F.struct("partition", "offset", "rank"))).alias("_r"))

@@ -151,7 +151,7 @@ def source_inspect(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
 
 def lifecycle_order_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Trips whose stages were stored out of lifecycle order."""
-    return trips.out_of_order_trips(valid_events(validated(spark, tables)), STAGE_RANK)
+    return trips.out_of_order_trips(valid_events(validated(spark, tables)), STAGE_RANK, scratch_path(spark, "lifecycle-order"))
 
 
 def input_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelog.operators import timeline as T
 from ridelog.operators.deliveries import retry_chains
+from ridelog.operators.trips import out_of_order_trips
 from ridelog.plans import benchmarks, timeline
 from ridelog.sources.dated_table import read_dated, write_changed_dates
 from tests.conftest import tables_dir
@@ -56,6 +57,16 @@ def test_double_bookings_read_the_log_once(spark, tables):
     assert found.inputFiles() and not [f for f in found.inputFiles() if "trip_log" in f]
 
 
+def test_stored_order_is_found_from_one_pass(spark, tmp_path):
+    """Copies of a rank, ranks on several partitions and trips with one stage; the input is made once."""
+    stored = {"a": [(0, 1, "x"), (0, 2, "y")], "b": [(0, 3, "y"), (1, 0, "x"), (1, 1, "y")], "c": [(0, 4, "x"), (0, 5, "x")], "d": [(1, 9, "x"), (0, 9, "y")]}
+    events = spark.createDataFrame([(t, *e) for t, rows in stored.items() for e in rows], "trip_id string, partition int, offset long, event_type string")
+    events.write.parquet(f"{tmp_path}/events")
+    found = out_of_order_trips(spark.read.parquet(f"{tmp_path}/events"), {"x": 1, "y": 2}, f"{tmp_path}/out")
+    assert sorted((r["trip_id"], r["stored_ranks"]) for r in found.collect()) == [("b", [2, 1, 2]), ("d", [2, 1])]
+    assert not [f for f in found.inputFiles() if "/events/" in f]
+
+
 def test_retry_chains_cross_blocks(spark):
     r = random.Random(9)
     rows = [(i, "run", r.choice(["hot", "hot", "b", "B"]), at(r.randint(0, 3000)), r.choice(["failed", "failed", "delivered", None, "lost"]),
